@@ -51,7 +51,7 @@ def as_long(text: Column) -> Column:
 
 def as_date(text: Column) -> Column:
     """ISO yyyy-MM-dd only; other layouts (such as 13/03/2025) do not convert."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def as_decimal(text: Column, precision: int = 5, scale: int = 2) -> Column:

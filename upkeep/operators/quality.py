@@ -8,6 +8,7 @@ references are anti joins against the parent's ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -142,20 +143,22 @@ def next_id(table: DataFrame) -> Column:
     return F.coalesce(F.max("id"), F.lit(0)) + 1
 
 
-def assign_ids(batch: DataFrame, start: int | DataFrame, order: str = "seq", name: str = "id",
-               buckets: int = 64) -> DataFrame:
+def assign_ids(batch: DataFrame, start: int | DataFrame, order: str | Sequence[str] = "seq",
+               name: str = "id", buckets: int = 64) -> DataFrame:
     """Dense ids start, start+1, ... in `order`, independent of partitioning.
 
     `start` is a number or a one-row frame with column `start`.  Rows are cut
-    into quantile ranges of `order`; each range is numbered on its own and
-    offset by the sizes of the ranges before it.
+    into quantile ranges of the first order column; each range is numbered on
+    its own and offset by the sizes of the ranges before it.
     """
-    bucket = quantile_bucket(batch, order, buckets)
+    order_cols = [order] if isinstance(order, str) else list(order)
+    bucket = quantile_bucket(batch, order_cols[0], buckets)
+    sort = [F.col(c) for c in order_cols]
     if isinstance(start, DataFrame):
         with_start = beside(batch, start.select(F.col("start").alias("_start")))
-        out = positions(with_start, [], [F.col(order)], bucket, name=name, start=F.col("_start"))
+        out = positions(with_start, [], sort, bucket, name=name, start=F.col("_start"))
         return out.drop("_start")
-    return positions(batch, [], [F.col(order)], bucket, name=name, start=start)
+    return positions(batch, [], sort, bucket, name=name, start=start)
 
 
 def start_after(table: DataFrame) -> DataFrame:

@@ -81,3 +81,35 @@ def beside(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.join(F.broadcast(f.withColumn("_one", F.lit(1))), "_one")
     return out.drop("_one")
+
+
+def last_before(df: DataFrame, group: Sequence[str], order: str, bucket: Column,
+                fields: Sequence[str]) -> DataFrame:
+    """For each row, the latest earlier value of each field within its group.
+
+    A field `f` is "set" on rows where column `f_set` is true, with value `f`.
+    Adds `prev_f`, a struct `<v>` holding the value set by the closest earlier
+    row of the group in `order` (`v` may be NULL when NULL was set), or NULL
+    when no earlier row set it.
+
+    This is a segmented scan: rows are bucketed along `order` (buckets
+    non-decreasing in it), scanned inside each bucket, and each bucket's last
+    set value is carried forward over the small table of buckets, so no task
+    holds a whole group.
+    """
+    b = df.withColumn("_bucket", bucket)
+    keys = [*group, "_bucket"]
+    inside = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    tagged = {f: F.when(F.col(f"{f}_set"), F.struct(F.col(order).alias("o"), F.col(f).alias("v")))
+              for f in fields}
+    for f, t in tagged.items():
+        b = b.withColumn(f"_in_{f}", F.last(t, ignorenulls=True).over(inside))
+    per_bucket = b.groupBy(*keys).agg(*[F.max(t).alias(f"_last_{f}") for f, t in tagged.items()])
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, *[F.last(f"_last_{f}", ignorenulls=True).over(earlier).alias(f"_carry_{f}")
+                                       for f in fields])
+    out = b.join(carry, keys, "inner")
+    for f in fields:
+        prev = F.coalesce(F.col(f"_in_{f}"), F.col(f"_carry_{f}"))
+        out = out.withColumn(f"prev_{f}", F.when(prev.isNotNull(), F.struct(prev["v"].alias("v"))))
+    return out.drop("_bucket", *[f"_in_{f}" for f in fields], *[f"_carry_{f}" for f in fields])
