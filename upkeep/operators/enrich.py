@@ -40,7 +40,7 @@ def request_cards(m: Model, requests: DataFrame | None = None) -> DataFrame:
         "*",
         initials("assignee_name").alias("initials"),
         first_name("assignee_name").alias("first_name"),
-        F.coalesce(capitalize("priority"), F.lit("Medium")).alias("priority_label"),
+        F.coalesce(capitalize(blank_to_null("priority")), F.lit("Medium")).alias("priority_label"),
         F.coalesce(short_date("scheduled_date"), F.lit("-")).alias("date_label"))
 
 
