@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from upkeep.schema import FEEDS, SCHEMAS, TABLES, column_names
 
 
+# Timestamps in text formats: ISO-8601 without zone, to the microsecond.
+TEXT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# NULL in CSV files, as in PostgreSQL's COPY text format.
+CSV_NULL = "\\N"
+
+
 def table_path(path: str, name: str, fmt: str = "parquet") -> str:
     ext = {"parquet": "parquet", "json": "json", "csv": "csv"}[fmt]
     return f"{path.rstrip('/')}/{name}.{ext}"
@@ -17,16 +23,17 @@ def table_path(path: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table or feed with its declared schema; no inference, no repair.
 
-    Parquet, JSON lines and CSV give identical rows: CSV keeps empty strings
-    apart from NULL by quoting them, and columns are selected in declared order.
+    Parquet, JSON lines and CSV give identical rows: in CSV, NULL is written
+    as \\N and an empty string as "", and surrounding spaces are kept.
     """
     schema = SCHEMAS[name]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true").option(
-            "escape", '"').option("nullValue", None).option("emptyValue", "")
+        reader = (reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+                  .option("nullValue", CSV_NULL).option("emptyValue", "")
+                  .option("timestampNTZFormat", TEXT_TIMESTAMP))
     elif fmt == "json":
-        reader = reader.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+        reader = reader.option("timestampNTZFormat", TEXT_TIMESTAMP)
     return reader.format(fmt).load(table_path(path, name, fmt)).select(*column_names(name))
 
 

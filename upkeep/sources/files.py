@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from upkeep.model import Model, table_path
+from upkeep.model import CSV_NULL, TEXT_TIMESTAMP, Model, table_path
 from upkeep.schema import SCHEMAS, TABLES, column_names
 
 
@@ -29,12 +29,14 @@ def loaded_summary(m: Model) -> DataFrame:
 def write_model(m: Model, path: str, fmt: str = "parquet", tables: tuple[str, ...] = TABLES) -> None:
     """Write tables as `<path>/<table>.<fmt>` in a form `load_tables` reads back exactly.
 
-    CSV quotes every text value, so an empty string stays apart from NULL.
+    CSV quotes every value, writes NULL as \\N and keeps surrounding spaces.
     """
     for t in tables:
-        writer = m.table(t).write
+        writer = m.table(t).write.option("timestampNTZFormat", TEXT_TIMESTAMP)
         if fmt == "csv":
-            writer = writer.option("header", "true").option("quoteAll", "true").option("escape", '"')
+            writer = (writer.option("header", "true").option("quoteAll", "true").option("escape", '"')
+                      .option("nullValue", CSV_NULL).option("ignoreLeadingWhiteSpace", "false")
+                      .option("ignoreTrailingWhiteSpace", "false"))
         elif fmt == "json":
             writer = writer.option("ignoreNullFields", "false")
         writer.format(fmt).save(table_path(path, t, fmt))
@@ -63,7 +65,8 @@ def read_requests_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def board_json_lines(board: DataFrame) -> DataFrame:
     """(id, line): each board row as a JSON object with every key present, NULL as null."""
-    return board.select("id", F.to_json(F.struct(*board.columns), {"ignoreNullFields": "false"}).alias("line"))
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": TEXT_TIMESTAMP}
+    return board.select("id", F.to_json(F.struct(*board.columns), options).alias("line"))
 
 
 def export_json_lines(board: DataFrame, folder: str) -> DataFrame:
