@@ -24,6 +24,7 @@ from upkeep.functions.text import uri_component
 from upkeep.model import Model
 from upkeep.operators.quality import assign_ids, start_after
 from upkeep.operators.ranking import last_before, quantile_bucket
+from upkeep.operators.views import join_key
 from upkeep.schema import CATEGORIES, COLUMNS, PRIORITIES, ROLES, SCRAP_NOTE, STAGES, STATUSES, TYPES, \
     column_names
 from upkeep.session import checkpoint_root
@@ -60,8 +61,8 @@ def kind(reason: str = "reason") -> Column:
 
 def exists_in(df: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
     """Left join a `flag` that is true when `df[column]` is an id of `parent`."""
-    ids = parent.select(F.col("id").alias(column), F.lit(True).alias(flag))
-    return df.join(ids, column, "left")
+    ids = parent.select(F.col("id").alias("_key"), F.lit(True).alias(flag))
+    return df.withColumn("_key", join_key(column, df.columns[0])).join(ids, "_key", "left").drop("_key")
 
 
 def pinned(df: DataFrame) -> DataFrame:

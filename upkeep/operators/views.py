@@ -45,10 +45,25 @@ def calendar_order() -> tuple[Column, ...]:
     return F.col("scheduled_date").asc_nulls_last(), F.col("priority").desc_nulls_first(), F.col("id").asc()
 
 
+# NULL references are spread over this many negative keys in shuffled joins.
+NULL_SPREAD = 4096
+
+
+def join_key(column: str, spread: str) -> Column:
+    """`column` as a join key, with NULLs spread over negative values that match no id.
+
+    A NULL reference never matches, but in a shuffled join all NULLs would
+    hash to one task; hashing another column of the row spreads them.
+    """
+    salt = F.pmod(F.xxhash64(F.col(spread)), F.lit(NULL_SPREAD))
+    return F.coalesce(F.col(column), -1 - salt)
+
+
 def lookup(df: DataFrame, fk: str, dim: DataFrame, **columns: str) -> DataFrame:
-    """Left join `dim` on `dim.id == df[fk]`, adding `out=dim_column` pairs."""
-    side = dim.select(F.col("id").alias(fk), *[F.col(src).alias(out) for out, src in columns.items()])
-    return df.join(side, on=fk, how="left")
+    """Left join `dim` on `dim.id == df[fk]`, adding `out=dim_column` pairs (ids are unique)."""
+    side = dim.select(F.col("id").alias("_key"), *[F.col(src).alias(out) for out, src in columns.items()])
+    keyed = df.withColumn("_key", join_key(fk, df.columns[0]))
+    return keyed.join(side, on="_key", how="left").drop("_key")
 
 
 def _filters(df: DataFrame, **equals: object) -> DataFrame:
