@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from upkeep.functions.predicates import blank_to_null, zero_to_null
 from upkeep.model import Model
-from upkeep.operators.ranking import beside, positions, quantile_bucket
+from upkeep.operators.ranking import positions, quantile_bucket
 from upkeep.schema import DEFAULTS, ENUMS, FOREIGN_KEYS, MAX_LENGTH, REQUIRED, TABLES, UNIQUE
 
 VIOLATION = "table_name string, row_id bigint, column_name string, rule string"
@@ -107,17 +107,25 @@ def check_bounds(m: Model) -> DataFrame:
     return _union([_explode_flags(m.table(t), t, _length_flags(t) + extra.get(t, []), "rule") for t in tables])
 
 
+def _row_rules(table: str) -> list[tuple[str, Column, Column]]:
+    """Required, domain and length flags of one table, as (column, condition, rule)."""
+    flags = [(c, F.col(c).isNull(), F.lit("required")) for c in REQUIRED.get(table, ())]
+    flags += [(c, F.col(c).isNotNull() & ~F.col(c).isin(*vals), F.lit("domain"))
+              for (t, c), vals in ENUMS.items() if t == table]
+    return flags + _length_flags(table)
+
+
 def integrity_audit(m: Model) -> DataFrame:
-    """Every required, domain, unique, reference and length violation of the seven tables."""
+    """Every required, domain, unique, reference and length violation of the seven tables.
+
+    Row-local rules (required, domain, length) take one scan per table; unique
+    keys are partial-aggregate counts joined back; references are anti joins.
+    """
+    local = [_explode_flags(m.table(t), t, _row_rules(t), "rule") for t in TABLES if _row_rules(t)]
     unique = check_unique(m, include_ids=False).select(
         "table_name", "row_id", F.col("key_name").alias("column_name"), F.lit("unique").alias("rule"))
-    return _union([
-        check_required(m),
-        check_domains(m).select("table_name", "row_id", "column_name", F.lit("domain").alias("rule")),
-        unique,
-        check_foreign_keys(m).select("table_name", "row_id", "column_name", F.lit("foreign_key").alias("rule")),
-        check_lengths(m),
-    ])
+    refs = check_foreign_keys(m).select("table_name", "row_id", "column_name", F.lit("foreign_key").alias("rule"))
+    return _union([*local, unique, refs])
 
 
 def apply_defaults(batch: DataFrame) -> DataFrame:
@@ -147,7 +155,8 @@ def assign_ids(batch: DataFrame, start: int | DataFrame, order: str | Sequence[s
                name: str = "id", buckets: int = 64) -> DataFrame:
     """Dense ids start, start+1, ... in `order`, independent of partitioning.
 
-    `start` is a number or a one-row frame with column `start`.  Rows are cut
+    `start` is a number or a one-row frame with column `start` (read as one
+    scalar on the driver).  Rows are cut
     into quantile ranges of the first order column; each range is numbered on
     its own and offset by the sizes of the ranges before it.
     """
@@ -155,9 +164,7 @@ def assign_ids(batch: DataFrame, start: int | DataFrame, order: str | Sequence[s
     bucket = quantile_bucket(batch, order_cols[0], buckets)
     sort = [F.col(c) for c in order_cols]
     if isinstance(start, DataFrame):
-        with_start = beside(batch, start.select(F.col("start").alias("_start")))
-        out = positions(with_start, [], sort, bucket, name=name, start=F.col("_start"))
-        return out.drop("_start")
+        start = int(start.first()["start"])
     return positions(batch, [], sort, bucket, name=name, start=start)
 
 

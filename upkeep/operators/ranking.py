@@ -72,15 +72,16 @@ def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
 
 
 def beside(*frames: DataFrame) -> DataFrame:
-    """Place frames side by side when all but the first hold one row.
+    """One row holding the columns of several one-row frames (such as global aggregates).
 
-    An equi-join on a constant key: each one-row frame is broadcast to the
-    first frame's rows, never a product of two large frames.
+    The rows are unioned (missing columns NULL) and folded by one global
+    aggregate, so no join, and no product of frames, is planned.
     """
-    out = frames[0].withColumn("_one", F.lit(1))
+    stacked = frames[0]
     for f in frames[1:]:
-        out = out.join(F.broadcast(f.withColumn("_one", F.lit(1))), "_one")
-    return out.drop("_one")
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    cols = [c for f in frames for c in f.columns]
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
 
 
 def last_before(df: DataFrame, group: Sequence[str], order: str, bucket: Column,

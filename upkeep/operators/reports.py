@@ -77,7 +77,8 @@ def stage_counts(m: Model) -> DataFrame:
 
 def lanes(spark: SparkSession) -> DataFrame:
     """The four board lanes, in board order."""
-    return spark.createDataFrame([(s, i) for i, s in enumerate(STAGES)], "stage string, lane int")
+    return spark.range(1).select(F.posexplode(F.array(*[F.lit(s) for s in STAGES])).alias("lane", "stage")) \
+        .select("stage", "lane")
 
 
 def kanban_counts(requests: DataFrame) -> DataFrame:
@@ -160,7 +161,8 @@ def calendar_grid(m: Model, months: Sequence[tuple[int, int]], as_of: dt.date) -
     """
     spark = m.requests.sparkSession
     firsts = [dt.date(y, mo, 1) for y, mo in months]
-    grid = (spark.createDataFrame([(f"{d:%Y-%m}", d) for d in firsts], "month string, first date")
+    grid = (spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in firsts])).alias("first"))
+            .withColumn("month", F.date_format("first", "yyyy-MM"))
             .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(41))))
             .withColumn("date", F.date_add(F.date_sub("first", F.dayofweek("first") - 1), F.col("cell")))
             .withColumn("in_month", F.trunc("date", "month") == F.col("first"))
