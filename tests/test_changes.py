@@ -345,3 +345,22 @@ def test_patch_requests_equals_sequential_replay(spark):
     assert {k for k, v in after.items() if v == "scrapped" and status[k] != "scrapped"} == \
         {k for k in scrapped if status[k] != "scrapped"}
     assert ch.model.request_notes.count() == model.request_notes.count() + notes
+
+
+def test_change_log_windows_keep_cross_feed_order(spark, m):
+    import tempfile
+    from upkeep.plans.change_log import replay
+
+    t1, t2 = RECEIVED, RECEIVED + dt.timedelta(days=1)
+    intake = frame(spark, "request_intake", [(1, 1, "Fix press", None, None, 2, None, None, None, None, t1)])
+    moves = frame(spark, "stage_moves", [(2, 5, 3, "repaired", None, t2)])
+    api = frame(spark, "api_calls", [
+        (3, "DELETE", "/requests/:id", 2, None, 1, None, t1),
+        (4, "POST", "/requests/:id/notes", 2, None, 1, '{"note": "too late"}', t2),
+        (5, "POST", "/requests/:id/notes", 5, None, 3, '{"note": "on the new request"}', t2)])
+    out = tempfile.mkdtemp(prefix="log-", dir="/tmp")
+    final, rejects = replay(spark, m, intake, moves, api, out, [t1 + dt.timedelta(hours=12)])
+    assert {(r.job, r.seq, r.reason) for r in rejects.collect()} == {("add_notes", 4, "unknown_request")}
+    reqs = {r.id: r for r in final.requests.collect()}
+    assert 2 not in reqs and reqs[5].stage == "repaired" and reqs[5].team_id == 2
+    assert [r.note for r in final.request_notes.where(F.col("request_id") == 5).collect()] == ["on the new request"]
