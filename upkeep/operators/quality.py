@@ -152,7 +152,7 @@ def next_id(table: DataFrame) -> Column:
 
 
 def assign_ids(batch: DataFrame, start: int | DataFrame, order: str | Sequence[str] = "seq",
-               name: str = "id", buckets: int = 64) -> DataFrame:
+               name: str = "id", buckets: int | None = None) -> DataFrame:
     """Dense ids start, start+1, ... in `order`, independent of partitioning.
 
     `start` is a number or a one-row frame with column `start` (read as one

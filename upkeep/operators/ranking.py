@@ -52,11 +52,26 @@ def range_bucket(c: Column, bounds: Sequence[float]) -> Column:
     return node(0, len(uniq)) if uniq else F.lit(0)
 
 
-def quantile_bucket(df: DataFrame, column: str, buckets: int = 64) -> Column:
+MAX_BUCKETS = 1024
+
+
+def default_buckets(df: DataFrame) -> int:
+    """Buckets for a global ranking: four per shuffle partition, between 64 and MAX_BUCKETS.
+
+    Shuffle partitions are sized to the data on a cluster, so the rows per
+    bucket stay bounded as the data grows; the cap keeps the bucket
+    expression small.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(64, min(MAX_BUCKETS, 4 * parts))
+
+
+def quantile_bucket(df: DataFrame, column: str, buckets: int | None = None) -> Column:
     """A bucket over `column` from approximate quantiles, so buckets hold similar row counts.
 
     Only the `buckets - 1` boundaries reach the driver.
     """
+    buckets = default_buckets(df) if buckets is None else buckets
     if buckets <= 1:
         return F.lit(0)
     probs = [i / buckets for i in range(1, buckets)]
