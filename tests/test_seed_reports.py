@@ -94,3 +94,14 @@ def test_team_detail_members(m):
 def test_users_assignable_vs_technicians(m):
     assert sorted(r.id for r in V.users_assignable(m).collect()) == [1, 2, 3, 4]
     assert sorted(r.id for r in V.users_technicians(m).collect()) == [2, 3, 4]
+
+
+def test_single_key_lookups(spark, m):
+    keys = spark.createDataFrame([(2,), (2,), (99,)], "id bigint")
+    assert [r.id for r in V.request_detail(m, keys).collect()] == [2]
+    assert [r.id for r in V.request_note_history(m, ids=keys).collect()] == [1]
+    assert [r.id for r in V.team_detail(m, keys).collect()] == [2]
+    assert [(r.team_id, r.id) for r in V.team_roster(m, keys).collect()] == [(2, 3)]
+    assert [r.id for r in V.equipment_history(m, spark.createDataFrame([(3,)], "id bigint")).collect()] == [2]
+    assert [r.id for r in V.users_lookup(m, keys).collect()] == [2]
+    assert [r.id for r in V.equipment_detail(m, keys).collect()] == [2]

@@ -153,10 +153,17 @@ def equipment_detail(m: Model, ids: DataFrame) -> DataFrame:
     return equipment_catalog(narrowed)
 
 
-def equipment_history(m: Model) -> DataFrame:
-    """Requests of existing assets, any stage, with team and assignee names."""
-    df = m.requests.join(m.equipment.select(F.col("id").alias("equipment_id")), "equipment_id",
-                         "left_semi")
+def only(df: DataFrame, column: str, ids: DataFrame | None) -> DataFrame:
+    """Rows whose `column` is among `ids.id` (a semi join), or all rows when `ids` is None."""
+    if ids is None:
+        return df
+    return df.join(ids.select(F.col("id").alias(column)), column, "left_semi")
+
+
+def equipment_history(m: Model, ids: DataFrame | None = None) -> DataFrame:
+    """Requests of existing assets (all, or those in `ids.id`), any stage, with team and assignee names."""
+    assets = only(m.equipment.select(F.col("id").alias("equipment_id")), "equipment_id", ids)
+    df = m.requests.join(assets, "equipment_id", "left_semi")
     df = lookup(df, "team_id", m.teams, team_name="name")
     return lookup(df, "assigned_to", m.users, assigned_to_name="name")
 
@@ -176,18 +183,19 @@ def requests_overdue(requests: DataFrame, as_of: dt.date) -> DataFrame:
     return requests.withColumn("is_overdue", is_overdue(as_of))
 
 
-def request_board(m: Model, as_of: dt.date, requests: DataFrame | None = None) -> DataFrame:
-    """Every request with asset, team, assignee and creator names and the overdue flag."""
+def request_board(m: Model, as_of: dt.date | None, requests: DataFrame | None = None) -> DataFrame:
+    """Every request with asset, team, assignee and creator names, and the overdue flag on `as_of`."""
     df = requests if requests is not None else m.requests
     df = lookup(df, "equipment_id", m.equipment, equipment_name="name", equipment_category="category")
     df = lookup(df, "team_id", m.teams, team_name="name")
     df = lookup(df, "assigned_to", m.users, assigned_to_name="name", assigned_to_avatar="avatar")
     df = lookup(df, "created_by", m.users, created_by_name="name")
-    return df.withColumn("is_overdue", is_overdue(as_of))
+    return df if as_of is None else df.withColumn("is_overdue", is_overdue(as_of))
 
 
-def request_note_history(m: Model, notes: DataFrame | None = None) -> DataFrame:
-    df = notes if notes is not None else m.request_notes
+def request_note_history(m: Model, notes: DataFrame | None = None, ids: DataFrame | None = None) -> DataFrame:
+    """Notes (of the requests in `ids.id`, or all) with their author's name."""
+    df = only(notes if notes is not None else m.request_notes, "request_id", ids)
     return lookup(df.select("id", "request_id", "user_id", "note", "created_at"), "user_id", m.users,
                   user_name="name").select("id", "request_id", "user_id", "note", "created_at", "user_name")
 
@@ -200,18 +208,19 @@ def _sorted_list(values: list[Column], sort_key: list[Column], out: list[str],
     return F.transform(arr, lambda e: F.struct(*[e["v"][c].alias(c) for c in out]))
 
 
-def request_detail(m: Model) -> DataFrame:
-    """Each request with names and its notes nested, newest first; [] when none.
+def request_detail(m: Model, ids: DataFrame | None = None) -> DataFrame:
+    """Each request (or those in `ids.id`) with names and its notes nested, newest first; [] when none.
 
     The notes are grouped by request_id before the join (partial aggregation
     map-side), so the join is one-to-one.
     """
-    notes = request_note_history(m)
+    m = m.with_tables(requests=only(m.requests, "id", ids))
+    notes = request_note_history(m, ids=ids)
     key = [F.col("created_at").alias("t"), F.col("id").alias("i")]
     out = ["id", "user_id", "user_name", "note", "created_at"]
     nested = notes.groupBy("request_id").agg(
         _sorted_list([F.col(c) for c in out], key, out, descending=True).alias("notes"))
-    board = request_board(m, dt.date(1970, 1, 1))
+    board = request_board(m, None)
     empty = F.array().cast("array<struct<id:bigint,user_id:bigint,user_name:string,note:string,"
                            "created_at:timestamp_ntz>>")
     return (board.join(nested.withColumnRenamed("request_id", "id"), "id", "left")
@@ -250,26 +259,28 @@ def calendar_range(m: Model, start: dt.date, end: dt.date, as_of: dt.date) -> Da
 
 # --- teams -----------------------------------------------------------------
 
-def memberships(m: Model) -> DataFrame:
-    """Distinct (team_id, user_id) pairs whose team and user both exist."""
-    return (m.team_members.select("team_id", "user_id").dropDuplicates(["team_id", "user_id"])
+def memberships(m: Model, ids: DataFrame | None = None) -> DataFrame:
+    """Distinct (team_id, user_id) pairs whose team and user both exist (teams in `ids.id`, or all)."""
+    members = only(m.team_members, "team_id", ids)
+    return (members.select("team_id", "user_id").dropDuplicates(["team_id", "user_id"])
             .join(m.teams.select(F.col("id").alias("team_id")), "team_id", "left_semi")
             .join(m.users.select(F.col("id").alias("user_id")), "user_id", "left_semi"))
 
 
-def team_roster(m: Model) -> DataFrame:
+def team_roster(m: Model, ids: DataFrame | None = None) -> DataFrame:
+    """Members of every team (or of the teams in `ids.id`)."""
     users = m.users.select(F.col("id").alias("user_id"), "name", "email", "avatar", "role")
-    return (memberships(m).join(users, "user_id", "inner")
+    return (memberships(m, ids).join(users, "user_id", "inner")
             .select("team_id", F.col("user_id").alias("id"), "name", "email", "avatar", "role"))
 
 
-def team_detail(m: Model) -> DataFrame:
-    """Each team with its members nested, by name (NULL last) then id; [] when none."""
-    roster = team_roster(m)
+def team_detail(m: Model, ids: DataFrame | None = None) -> DataFrame:
+    """Each team (or those in `ids.id`) with its members nested, by name (NULL last) then id; [] when none."""
+    roster = team_roster(m, ids)
     key = [F.col("name").isNull().alias("n0"), F.col("name").alias("n"), F.col("id").alias("i")]
     out = ["id", "name", "email", "avatar", "role"]
     nested = roster.groupBy("team_id").agg(_sorted_list([F.col(c) for c in out], key, out).alias("members"))
     empty = F.array().cast("array<struct<id:bigint,name:string,email:string,avatar:string,role:string>>")
-    return (m.teams.select("id", "name", "description")
+    return (only(m.teams, "id", ids).select("id", "name", "description")
             .join(nested.withColumnRenamed("team_id", "id"), "id", "left")
             .withColumn("members", F.coalesce("members", empty)))
