@@ -24,7 +24,7 @@ from upkeep.functions.text import uri_component
 from upkeep.model import Model
 from upkeep.operators.quality import assign_ids, start_after
 from upkeep.operators.ranking import last_before, quantile_bucket
-from upkeep.operators.views import join_key
+from upkeep.operators.views import join_key, left_join
 from upkeep.schema import CATEGORIES, COLUMNS, PRIORITIES, ROLES, SCRAP_NOTE, STAGES, STATUSES, TYPES, \
     column_names
 from upkeep.session import checkpoint_root
@@ -97,7 +97,7 @@ def last_per_key(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
 def _null_out(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     hit = ids.select(F.col("id").alias(column), F.lit(True).alias("_hit"))
     cols = df.columns
-    out = df.join(hit, column, "left")
+    out = left_join(df, hit, column)
     return out.select(*[F.when(F.col("_hit"), F.lit(None)).otherwise(F.col(c)).alias(c) if c == column
                         else F.col(c) for c in cols])
 
@@ -133,7 +133,7 @@ def create_requests(m: Model, intake: DataFrame) -> Change:
     asset = m.equipment.select(F.col("id").alias("equipment_id"), F.col("team_id").alias("_asset_team"),
                                F.col("default_technician_id").alias("_asset_tech"),
                                F.col("status").alias("_asset_status"), F.lit(True).alias("_asset_found"))
-    d = b.join(asset, "equipment_id", "left").select(
+    d = left_join(b, asset, "equipment_id").select(
         "*", F.coalesce("given_team_id", "_asset_team").alias("team_id"),
         F.coalesce("given_assigned_to", "_asset_tech").alias("assigned_to"),
         F.col("actor_id").alias("created_by"))
@@ -282,7 +282,7 @@ def patch_requests(m: Model, api_calls: DataFrame) -> Change:
     snap = m.requests.select(F.col("id").alias("request_id"), F.col("equipment_id").alias("_snap_asset"),
                              F.col("stage").alias("_snap_stage"), F.lit(True).alias("_known"))
     target = m.equipment.select(F.col("id").alias("equipment_id"), F.col("status").alias("_target_status"))
-    d = d.join(snap, "request_id", "left").join(target, "equipment_id", "left")
+    d = left_join(left_join(d, snap, "request_id"), target, "equipment_id")
     d = pinned(d.withColumn("reason", first_reason(
         (F.col("_m").isNull(), "malformed"),
         (F.col("_known").isNull(), "unknown_request"),
@@ -388,7 +388,7 @@ def create_equipment(m: Model, api_calls: DataFrame) -> Change:
     d = d.withColumn("category", F.coalesce(blank_to_null("category"), F.lit("other")))
     taken = (m.equipment.where(F.col("serial_number").isNotNull() & (F.col("serial_number") != ""))
              .select("serial_number").distinct().withColumn("_taken", F.lit(True)))
-    d = d.join(taken, "serial_number", "left")
+    d = left_join(d, taken, "serial_number")
     d = d.withColumn("_pre", first_reason(
         (F.col("_m").isNull(), "malformed"),
         (F.col("name").isNull() | (F.col("name") == ""), "missing_name"),
@@ -396,7 +396,7 @@ def create_equipment(m: Model, api_calls: DataFrame) -> Change:
         (F.col("_taken").isNotNull(), "duplicate_serial")))
     first = (d.where(F.col("_pre").isNull() & F.col("serial_number").isNotNull() & (F.col("serial_number") != ""))
              .groupBy("serial_number").agg(F.min("seq").alias("_first")))
-    d = d.join(first, "serial_number", "left").withColumn("reason", F.coalesce(
+    d = left_join(d, first, "serial_number").withColumn("reason", F.coalesce(
         F.col("_pre"), F.when(F.col("_first").isNotNull() & (F.col("_first") < F.col("seq")),
                               F.lit("duplicate_serial"))))
     d = pinned(d)
@@ -419,7 +419,7 @@ def replace_equipment(m: Model, api_calls: DataFrame) -> Change:
     d = _decode_fields(c, EQUIPMENT_FIELDS, {"category": CATEGORIES, "status": STATUSES})
     holders = (m.equipment.where(F.col("serial_number").isNotNull())
                .groupBy("serial_number").agg(F.min("id").alias("_h1"), F.max("id").alias("_h2")))
-    d = d.join(holders, "serial_number", "left")
+    d = left_join(d, holders, "serial_number")
     held_by_other = F.col("_h1").isNotNull() & ((F.col("_h1") != F.col("id")) | (F.col("_h2") != F.col("id")))
     d = pinned(d.withColumn("reason", first_reason(
         (F.col("_m").isNull(), "malformed"),
@@ -531,7 +531,7 @@ def add_members(m: Model, api_calls: DataFrame) -> Change:
     d = exists_in(d, "team_id", m.teams, "_team_found")
     d = exists_in(d, "user_id", m.users, "_user_found")
     existing = m.team_members.select("team_id", "user_id").distinct().withColumn("_member", F.lit(True))
-    d = d.join(existing, ["team_id", "user_id"], "left")
+    d = left_join(d, existing, ["team_id", "user_id"])
     d = d.withColumn("_pre", first_reason(
         (F.col("_m").isNull(), "malformed"),
         (F.col("_team_found").isNull(), "unknown_team"),
@@ -539,7 +539,7 @@ def add_members(m: Model, api_calls: DataFrame) -> Change:
         (F.col("_member").isNotNull(), "already_member")))
     first = (d.where(F.col("_pre").isNull()).groupBy("team_id", "user_id")
              .agg(F.min("seq").alias("_first")))
-    d = pinned(d.join(first, ["team_id", "user_id"], "left").withColumn("reason", F.coalesce(
+    d = pinned(left_join(d, first, ["team_id", "user_id"]).withColumn("reason", F.coalesce(
         F.col("_pre"), F.when(F.col("_first") < F.col("seq"), F.lit("already_member")))))
     accepted = with_new_ids(d.where(F.col("reason").isNull()), m.team_members)
     team_members = rows_of("team_members", m.team_members).unionByName(rows_of(
@@ -606,14 +606,14 @@ def register_users(m: Model, api_calls: DataFrame, avatar_base: str) -> Change:
     d = c.select("*", *[v.alias(f) for f, v in raw.items() if f != "role"],
                  F.coalesce(blank_to_null(raw["role"]), F.lit("user")).alias("role"))
     stored = m.users.where(F.col("email").isNotNull()).select("email").distinct().withColumn("_stored", F.lit(True))
-    d = d.join(stored, "email", "left")
+    d = left_join(d, stored, "email")
     missing = reduce(lambda a, b: a | b, [F.col(f).isNull() | (F.col(f) == "")
                                           for f in ("name", "email", "password_hash")])
     d = d.withColumn("_pre", first_reason((F.col("_m").isNull(), "malformed"), (missing, "missing_fields"),
                                           (F.col("_stored").isNotNull(), "email_taken")))
     valid_role = F.col("role").isin(*ROLES)
     first = (d.where(F.col("_pre").isNull() & valid_role).groupBy("email").agg(F.min("seq").alias("_first")))
-    d = pinned(d.join(first, "email", "left").withColumn("reason", F.coalesce(
+    d = pinned(left_join(d, first, "email").withColumn("reason", F.coalesce(
         F.col("_pre"),
         F.when(F.col("_first") < F.col("seq"), F.lit("email_taken")),
         F.when(~valid_role, F.lit("invalid_value")))))
@@ -634,7 +634,7 @@ def replace_users(m: Model, api_calls: DataFrame) -> Change:
     d = c.select("*", *[J.raw(F.col("_m"), f).alias(f) for f in ("name", "email", "role", "avatar")])
     holders = (m.users.where(F.col("email").isNotNull()).groupBy("email")
                .agg(F.min("id").alias("_h1"), F.max("id").alias("_h2")))
-    d = d.join(holders, "email", "left")
+    d = left_join(d, holders, "email")
     bad = (F.col("name").isNull() | (F.col("name") == "") | F.col("email").isNull() | (F.col("email") == "")
            | (F.col("role").isNotNull() & ~F.col("role").isin(*ROLES)))
     other = F.col("_h1").isNotNull() & ((F.col("_h1") != F.col("id")) | (F.col("_h2") != F.col("id")))

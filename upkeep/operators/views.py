@@ -59,6 +59,23 @@ def join_key(column: str, spread: str) -> Column:
     return F.coalesce(F.col(column), -1 - salt)
 
 
+def left_join(df: DataFrame, side: DataFrame, keys: str | list[str], spread: str | None = None) -> DataFrame:
+    """`df` left join `side` on equal `keys`, with rows holding a NULL key spread over tasks.
+
+    A NULL key never matches, so such rows only need to pass through; a salt
+    taken from another column of the row (`spread`, default the first
+    column) sends them to many tasks instead of the one a NULL hashes to.
+    """
+    ks = [keys] if isinstance(keys, str) else list(keys)
+    spread = spread or df.columns[0]
+    missing = F.lit(False)
+    for k in ks:
+        missing = missing | F.col(k).isNull()
+    salt = F.when(missing, F.pmod(F.xxhash64(F.col(spread)), F.lit(NULL_SPREAD))).otherwise(F.lit(0))
+    joined = df.withColumn("_salt", salt).join(side.withColumn("_salt", F.lit(0)), [*ks, "_salt"], "left")
+    return joined.drop("_salt")
+
+
 def lookup(df: DataFrame, fk: str, dim: DataFrame, **columns: str) -> DataFrame:
     """Left join `dim` on `dim.id == df[fk]`, adding `out=dim_column` pairs (ids are unique)."""
     side = dim.select(F.col("id").alias("_key"), *[F.col(src).alias(out) for out, src in columns.items()])
@@ -238,7 +255,7 @@ def calendar_events(m: Model, as_of: dt.date, requests: DataFrame | None = None)
                             F.col("id").alias("equipment_id"), F.col("name").alias("equipment_name"))
     tm = m.teams.select(F.col("id").alias("request_team_id"), F.col("id").alias("team_id"),
                         F.col("name").alias("team_name"))
-    df = df.join(eq, "request_equipment_id", "left").join(tm, "request_team_id", "left")
+    df = left_join(left_join(df, eq, "request_equipment_id"), tm, "request_team_id")
     df = lookup(df, "assigned_to", m.users, assigned_to_name="name")
     return df.withColumn("is_overdue", is_overdue(as_of)).select(*CALENDAR_COLUMNS)
 

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from upkeep.functions.predicates import blank_to_null, zero_to_null
 from upkeep.operators.changes import first_reason, kind
 from upkeep.operators.reports import kanban_counts
+from upkeep.operators.views import left_join
 from upkeep.schema import SCHEMAS, STAGES
 
 
@@ -48,7 +49,7 @@ def intake_decisions(batch: DataFrame, equipment: DataFrame) -> DataFrame:
     b = batch.select("seq", "subject", zero_to_null("equipment_id").alias("equipment_id"),
                      zero_to_null("team_id").alias("_team"), zero_to_null("assigned_to").alias("_assignee"),
                      blank_to_null("type").alias("_type"), blank_to_null("priority").alias("_priority"))
-    d = b.join(asset, "equipment_id", "left").withColumn("reason", first_reason(
+    d = left_join(b, asset, "equipment_id").withColumn("reason", first_reason(
         (F.col("subject").isNull() | (F.col("subject") == "") | F.col("equipment_id").isNull(), "missing_fields"),
         (F.col("_asset_found").isNull(), "unknown_equipment"),
         (F.col("_asset_status") == "scrapped", "scrapped_equipment")))
