@@ -45,3 +45,24 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_null_keys_are_salted_in_shuffled_joins(spark):
+    from pyspark.sql import functions as F
+
+    from upkeep.model import Model
+    from upkeep.operators.views import left_join, lookup
+
+    m = Model.load(spark, data_dir("sf0.001"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        side = m.equipment.select("serial_number", F.col("id").alias("other"))
+        text = left_join(m.equipment.select("id", "serial_number"), side, "serial_number") \
+            ._jdf.queryExecution().sparkPlan().toString()
+        assert "hashpartitioning(serial_number" not in text or "_salt" in text
+        assert "SortMergeJoin [serial_number" in text and "_salt" in text.split("SortMergeJoin")[1].split("\n")[0]
+        text = lookup(m.requests, "assigned_to", m.users, name="name")._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin [_key" in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -67,12 +67,17 @@ def left_join(df: DataFrame, side: DataFrame, keys: str | list[str], spread: str
     column) sends them to many tasks instead of the one a NULL hashes to.
     """
     ks = [keys] if isinstance(keys, str) else list(keys)
-    spread = spread or df.columns[0]
-    missing = F.lit(False)
-    for k in ks:
-        missing = missing | F.col(k).isNull()
-    salt = F.when(missing, F.pmod(F.xxhash64(F.col(spread)), F.lit(NULL_SPREAD))).otherwise(F.lit(0))
-    joined = df.withColumn("_salt", salt).join(side.withColumn("_salt", F.lit(0)), [*ks, "_salt"], "left")
+
+    def salted(frame: DataFrame, by: str) -> DataFrame:
+        # Computed the same way on both sides, so the salt stays a shuffle key
+        # (a constant on one side would be folded into a filter).
+        missing = F.lit(False)
+        for k in ks:
+            missing = missing | F.col(k).isNull()
+        salt = F.when(missing, F.pmod(F.xxhash64(F.col(by)), F.lit(NULL_SPREAD))).otherwise(F.lit(0))
+        return frame.withColumn("_salt", salt)
+
+    joined = salted(df, spread or df.columns[0]).join(salted(side, side.columns[0]), [*ks, "_salt"], "left")
     return joined.drop("_salt")
 
 
