@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from upkeep.functions.predicates import in_month, is_board_stage, is_open, is_overdue
 from upkeep.functions.text import stage_label
 from upkeep.model import Model
-from upkeep.operators.ranking import beside, positions, top_n
+from upkeep.operators.ranking import beside, positions, quantile_bucket, top_n
 from upkeep.operators.views import lookup, memberships
 from upkeep.schema import STAGES
 
@@ -232,10 +232,13 @@ def kanban_lanes(requests: DataFrame) -> DataFrame:
     """Position within each of the four lanes, newest first (created_at, then larger id).
 
     A lane holds about a quarter of all requests, so lanes are ranked in
-    buckets of one creation day each.
+    buckets: approximate quantile ranges of the creation time, which stay
+    balanced even when one day holds a large share of the requests.
     """
-    df = requests.where(is_board_stage() & F.col("created_at").isNotNull())
-    day = F.datediff(F.col("created_at").cast("date"), F.lit(dt.date(1970, 1, 1)))
-    ranked = positions(df, ["stage"], [F.col("created_at").desc(), F.col("id").desc()], -day)
+    df = requests.where(is_board_stage() & F.col("created_at").isNotNull()).withColumn(
+        "_age", F.timestamp_diff("MICROSECOND", F.col("created_at"), F.lit(dt.datetime(9999, 12, 31))))
+    ranked = positions(df, ["stage"], [F.col("created_at").desc(), F.col("id").desc()],
+                       quantile_bucket(df, "_age"))
     return ranked.select("stage", F.col("position").cast("bigint").alias("position"),
-                         F.col("id").alias("request_id"), *[c for c in df.columns if c not in ("stage", "id")])
+                         F.col("id").alias("request_id"),
+                         *[c for c in df.columns if c not in ("stage", "id", "_age")])
