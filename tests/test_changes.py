@@ -364,3 +364,37 @@ def test_change_log_windows_keep_cross_feed_order(spark, m):
     reqs = {r.id: r for r in final.requests.collect()}
     assert 2 not in reqs and reqs[5].stage == "repaired" and reqs[5].team_id == 2
     assert [r.note for r in final.request_notes.where(F.col("request_id") == 5).collect()] == ["on the new request"]
+
+
+def test_no_orphans_after_any_delete(spark, m):
+    from upkeep.operators.quality import check_foreign_keys, check_required, check_unique
+
+    assert check_foreign_keys(m).count() == 0
+    # The seed holds one user without a name; deletes must add nothing to that.
+    required = {tuple(r) for r in check_required(m).collect()}
+    for job, key in ((C.delete_users, 2), (C.delete_teams, 1), (C.delete_equipment, 3),
+                     (C.delete_requests, 2), (C.delete_departments, 1)):
+        after = job(m, spark.createDataFrame([(key,)], "id bigint")).model
+        assert check_foreign_keys(after).count() == 0, job.__name__
+        assert {tuple(r) for r in check_required(after).collect()} <= required, job.__name__
+        assert check_unique(after).count() == 0, job.__name__
+
+
+def test_inserts_keep_the_tables_valid(spark, m):
+    from upkeep.operators.quality import integrity_audit
+
+    intake = frame(spark, "request_intake", [
+        (1, 1, "Fix press", None, None, 2, None, None, None, None, RECEIVED),
+        (2, 5, "Fix laptop", "d", "preventive", 3, None, 4, None, "high", RECEIVED)])
+    after = C.create_requests(m, intake).model
+    api = calls(spark, [
+        (3, "POST", "/equipment", None, '{"name": "Drill", "serial_number": "SN-9", "team_id": 2}'),
+        (4, "POST", "/teams", None, '{"name": "Welders", "memberIds": [1, 2]}'),
+        (5, "POST", "/requests/:id/notes", 5, '{"note": "New note"}'),
+        (6, "POST", "/auth/register", None, '{"name": "Nia", "email": "nia@x.test", "password_hash": "h"}'),
+        (7, "POST", "/departments", None, '{"name": "Yard"}')])
+    for job in (C.create_equipment, C.create_teams, C.add_notes, C.create_departments):
+        after = job(after, api).model
+    after = C.register_users(after, api, "https://img.test/a?n=").model
+    assert {(r.table_name, r.row_id, r.rule) for r in integrity_audit(after).collect()} == {("users", 5, "required")}
+    assert after.requests.count() == 6 and after.teams.count() == 4 and after.team_members.count() == 5
