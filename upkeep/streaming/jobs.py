@@ -14,15 +14,17 @@ so no unbounded de-duplication state is kept in the stream.
   replayed batch is idempotent); the per-request result is the same
   aggregate as the batch job over all accepted moves, so arrival order across
   micro-batches does not matter.
-* `stream_kanban_counts`: a streaming aggregation keeps each request's latest
-  valid move (`max(struct(seq, stage))`, late arrivals included) in the state
-  store; after every micro-batch the four lane counts are refreshed.
+* `stream_kanban_counts`: a per-request state keeps each request's latest
+  valid move (late arrivals included) and emits the lane change it causes;
+  after every micro-batch the four counts are the previous counts plus that
+  batch's changes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from upkeep.functions.predicates import blank_to_null, zero_to_null
@@ -128,29 +130,80 @@ def stage_change_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 # --- lane counts ---------------------------------------------------------------------
 
+TRANSITION = "request_id long, old_stage string, new_stage string"
+LATEST_STATE = "seq long, stage string"
+
+
+def _lane_transitions(key, batches, state):
+    """Per request: its latest valid move so far (state), and the change of stage it causes.
+
+    Runs once per request and micro-batch on that batch's moves of the
+    request; a late or repeated move (seq not above the state's) changes
+    nothing.  The first move of a request starts from its stored stage.
+    """
+    import pandas as pd
+
+    best_seq, best_stage, stored = None, None, None
+    for pdf in batches:
+        if len(pdf):
+            i = pdf["seq"].idxmax()
+            if best_seq is None or pdf.at[i, "seq"] > best_seq:
+                best_seq, best_stage = int(pdf.at[i, "seq"]), pdf.at[i, "stage"]
+            stored = pdf["stored_stage"].iloc[0]
+    if best_seq is None:
+        return
+    if state.exists:
+        old_seq, old_stage = state.get
+    else:
+        old_seq, old_stage = None, (None if pd.isna(stored) else stored)
+    if old_seq is not None and best_seq <= old_seq:
+        return
+    state.update((best_seq, best_stage))
+    if old_stage != best_stage:
+        yield pd.DataFrame({"request_id": [key[0]], "old_stage": [old_stage], "new_stage": [best_stage]})
+
+
 def stream_kanban_counts(spark: SparkSession, source: str, requests: DataFrame, out: str, checkpoint: str,
                          files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    known = requests.select(F.col("id").alias("request_id"))
+    """Four lane counts, updated after every micro-batch from that batch's changes only.
+
+    The counts start from the stored stages; each micro-batch adds the lane
+    transitions it caused to the previous batch's counts, so its cost follows
+    the batch, not the history.  Each batch's counts are written to a folder
+    named by batch id, overwritten on retry.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    stored = requests.select(F.col("id").alias("request_id"), F.col("stage").alias("stored_stage"))
     valid = (feed_stream(spark, source, "stage_moves", files_per_trigger)
              .where(F.col("stage").isin(*STAGES))
-             .join(known, "request_id", "left_semi"))
-    latest = valid.groupBy("request_id").agg(F.max(F.struct("seq", "stage")).alias("last"))
-
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        changed.select("request_id", "last").write.mode("overwrite").parquet(f"{out}/latest/batch_id={batch_id}")
-        counts = lane_counts(spark, out, requests)
+             .join(stored, "request_id", "inner")
+             .select("request_id", "seq", "stage", "stored_stage"))
+    transitions = valid.groupBy("request_id").applyInPandasWithState(
+        _lane_transitions, TRANSITION, LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
+
+    def apply_deltas(changes: DataFrame, batch_id: int) -> None:
+        previous = (f"{out}/counts/batch_id={batch_id - 1}" if batch_id > 0 else None)
+        base = (spark.read.parquet(previous) if previous else kanban_counts(requests).select("stage", "count"))
+        moved_in = changes.groupBy(F.col("new_stage").alias("stage")).agg(F.count(F.lit(1)).alias("_in"))
+        moved_out = changes.groupBy(F.col("old_stage").alias("stage")).agg(F.count(F.lit(1)).alias("_out"))
+        counts = (base.join(moved_in, "stage", "left").join(moved_out, "stage", "left")
+                  .select("stage", (F.col("count") + F.coalesce("_in", F.lit(0))
+                                    - F.coalesce("_out", F.lit(0))).cast("bigint").alias("count")))
         counts.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
 
-    writer = (latest.writeStream.outputMode("update").foreachBatch(refresh)
+    writer = (transitions.writeStream.outputMode("update").foreachBatch(apply_deltas)
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def lane_counts(spark: SparkSession, out: str, requests: DataFrame) -> DataFrame:
-    """Four lane counts from each request's latest valid move, else its stored stage."""
-    latest = (spark.read.parquet(f"{out}/latest").groupBy("request_id")
-              .agg(F.max("last").alias("last")))
-    current = (requests.select(F.col("id").alias("request_id"), F.col("stage").alias("_stored"))
-               .join(latest, "request_id", "left")
-               .select(F.coalesce(F.col("last.stage"), F.col("_stored")).alias("stage")))
-    return kanban_counts(current).select("stage", "count")
+    """The counts after the last finished micro-batch (the stored stages before any)."""
+    try:
+        written = spark.read.parquet(f"{out}/counts")
+    except AnalysisException:
+        written = None
+    if written is None or not written.take(1):
+        return kanban_counts(requests).select("stage", "count")
+    last = written.agg(F.max("batch_id")).first()[0]
+    return written.where(F.col("batch_id") == last).select("stage", "count")
