@@ -55,16 +55,36 @@ def report_by_category(m: Model) -> DataFrame:
             .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols]))
 
 
+def stage_facts(requests: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per stored stage: requests, overdue ones and ones completed in the month of `as_of`.
+
+    One tiny aggregate serves the request KPIs and the stage counts, so a
+    dashboard scans the requests once for both.
+    """
+    return requests.groupBy("stage").agg(
+        F.count(F.lit(1)).alias("count"),
+        _count_if(is_overdue(as_of)).alias("overdue"),
+        _count_if(in_month("completed_date", as_of)).alias("completed_in_month"))
+
+
+def _request_kpis() -> list[Column]:
+    """The request KPIs as aggregates over `stage_facts` rows."""
+    def total(c: str, cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0)).cast("bigint")
+
+    return [total("count", is_open()).alias("active_requests"),
+            total("overdue", F.lit(True)).alias("overdue_requests"),
+            total("completed_in_month", F.col("stage") == "repaired").alias("completed_this_month")]
+
+
+def _total_equipment(m: Model) -> DataFrame:
+    return m.equipment.agg(
+        _count_if(F.col("status").isNotNull() & (F.col("status") != "scrapped")).alias("total_equipment"))
+
+
 def kpis(m: Model, as_of: dt.date) -> DataFrame:
     """One row: total_equipment, active_requests, overdue_requests, completed_this_month."""
-    req = m.requests.agg(
-        _count_if(is_open()).alias("active_requests"),
-        _count_if(is_overdue(as_of)).alias("overdue_requests"),
-        _count_if((F.col("stage") == "repaired") & in_month("completed_date", as_of))
-        .alias("completed_this_month"))
-    eq = m.equipment.agg(
-        _count_if(F.col("status").isNotNull() & (F.col("status") != "scrapped")).alias("total_equipment"))
-    return beside(eq, req)
+    return beside(_total_equipment(m), stage_facts(m.requests, as_of).agg(*_request_kpis()))
 
 
 def kpi(m: Model, as_of: dt.date, name: str) -> DataFrame:
@@ -89,6 +109,12 @@ def kanban_counts(requests: DataFrame) -> DataFrame:
             .select("stage", _zero("count"), "lane"))
 
 
+def assets_of(equipment: DataFrame, top: DataFrame) -> DataFrame:
+    """The assets named by a top-n frame: its n ids are broadcast (a bound of n rows),
+    so the asset table is filtered where it is read instead of shuffled for n lookups."""
+    return equipment.join(F.broadcast(top.select(F.col("equipment_id").alias("id"))), "id", "left_semi")
+
+
 def recent_requests(m: Model, n: int = 5) -> DataFrame:
     """The n newest requests (created_at, then larger id) with their asset name.
 
@@ -97,7 +123,7 @@ def recent_requests(m: Model, n: int = 5) -> DataFrame:
     """
     top = (m.requests.select("id", "subject", "stage", "type", "created_at", "equipment_id")
            .orderBy(F.col("created_at").desc_nulls_last(), F.col("id").desc()).limit(n))
-    top = lookup(top, "equipment_id", m.equipment, equipment_name="name")
+    top = lookup(top, "equipment_id", assets_of(m.equipment, top), equipment_name="name")
     rank = F.row_number().over(Window.orderBy(F.col("created_at").desc_nulls_last(), F.col("id").desc()))
     return top.select(rank.alias("rank"), "id", "subject", "stage", "type", "created_at", "equipment_name")
 
@@ -110,20 +136,23 @@ def urgent_alerts(m: Model, as_of: dt.date, n: int = 5) -> DataFrame:
             .select("id", "subject", "priority", "stage", "scheduled_date", "created_at", "equipment_id",
                     overdue.alias("is_overdue")))
     order = (F.col("created_at").desc_nulls_last(), F.col("id").desc())
-    top = lookup(cand.orderBy(*order).limit(n), "equipment_id", m.equipment, equipment_name="name")
+    top = cand.orderBy(*order).limit(n)
+    top = lookup(top, "equipment_id", assets_of(m.equipment, top), equipment_name="name")
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "id", "subject", "priority",
                       "stage", "scheduled_date", "created_at", "is_overdue", "equipment_name")
 
 
 def dashboard(m: Model, as_of: dt.date, n: int = 5) -> DataFrame:
     """One row: the four KPIs, stage counts (stage ascending, NULL first) and the n newest."""
-    stages = stage_counts(m).agg(F.sort_array(F.collect_list(F.struct("stage", "count"))).alias("stage_counts"))
+    # KPIs and stage counts come from one aggregate, so the requests are scanned once for both.
+    req = stage_facts(m.requests, as_of).agg(
+        *_request_kpis(), F.sort_array(F.collect_list(F.struct("stage", "count"))).alias("stage_counts"))
     recent = recent_requests(m, n).agg(F.sort_array(F.collect_list(
         F.struct("rank", "id", "subject", "stage", "type", "created_at", "equipment_name"))).alias("r"))
     recent = recent.select(F.transform("r", lambda e: F.struct(
         *[e[c].alias(c) for c in ("id", "subject", "stage", "type", "created_at", "equipment_name")]))
         .alias("recent"))
-    return beside(kpis(m, as_of), stages, recent).select(
+    return beside(_total_equipment(m), req, recent).select(
         "total_equipment", "active_requests", "overdue_requests", "completed_this_month",
         "stage_counts", "recent")
 
