@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.seed import T0, frame, seed_model
+from tests.seed import frame, seed_model
 from upkeep.model import Model, read_feed
 from upkeep.operators import changes as C
 from upkeep.operators import reports as R

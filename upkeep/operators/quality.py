@@ -19,9 +19,6 @@ from upkeep.model import Model
 from upkeep.operators.ranking import positions, quantile_bucket
 from upkeep.schema import DEFAULTS, ENUMS, FOREIGN_KEYS, MAX_LENGTH, REQUIRED, TABLES, UNIQUE
 
-VIOLATION = "table_name string, row_id bigint, column_name string, rule string"
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
