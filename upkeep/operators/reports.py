@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from upkeep.functions.dates import ntz
 from upkeep.functions.predicates import in_month, is_board_stage, is_open, is_overdue
 from upkeep.functions.text import stage_label
 from upkeep.model import Model
@@ -265,7 +266,7 @@ def kanban_lanes(requests: DataFrame) -> DataFrame:
     balanced even when one day holds a large share of the requests.
     """
     df = requests.where(is_board_stage() & F.col("created_at").isNotNull()).withColumn(
-        "_age", F.timestamp_diff("MICROSECOND", F.col("created_at"), F.lit(dt.datetime(9999, 12, 31))))
+        "_age", F.timestamp_diff("MICROSECOND", F.col("created_at"), ntz(dt.datetime(9999, 12, 31))))
     ranked = positions(df, ["stage"], [F.col("created_at").desc(), F.col("id").desc()],
                        quantile_bucket(df, "_age"))
     return ranked.select("stage", F.col("position").cast("bigint").alias("position"),
