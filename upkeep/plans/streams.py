@@ -2,7 +2,8 @@
 
 Outputs and checkpoints go under `out` (default: a new folder under the
 checkpoint root); running again with the same `out` resumes from the
-checkpoint and processes only files that arrived since.
+checkpoint and processes only files that arrived since.  `files_per_trigger`
+caps the files per micro-batch, which bounds the work of each batch.
 """
 
 from __future__ import annotations
@@ -19,25 +20,28 @@ def feed_location(path: str, feed: str) -> str:
     return f"{path.rstrip('/')}/{feed}.parquet*"
 
 
-def stream_request_intake(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def stream_request_intake(spark: SparkSession, path: str, out: str | None = None,
+                          files_per_trigger: int | None = None) -> DataFrame:
     root = out or new_folder(spark, "stream_request_intake")
     m = Model.load(spark, path)
     S.stream_request_intake(spark, feed_location(path, "request_intake"), m.equipment, f"{root}/results",
-                            f"{root}/checkpoint").awaitTermination()
+                            f"{root}/checkpoint", files_per_trigger).awaitTermination()
     return S.intake_results(spark, f"{root}/results")
 
 
-def stream_stage_changes(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def stream_stage_changes(spark: SparkSession, path: str, out: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
     root = out or new_folder(spark, "stream_stage_changes")
     m = Model.load(spark, path)
     S.stream_stage_changes(spark, feed_location(path, "stage_moves"), m.requests, root,
-                           f"{root}/checkpoint").awaitTermination()
+                           f"{root}/checkpoint", files_per_trigger).awaitTermination()
     return S.stage_change_results(spark, root, m.requests, m.equipment)
 
 
-def stream_kanban_counts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def stream_kanban_counts(spark: SparkSession, path: str, out: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
     root = out or new_folder(spark, "stream_kanban_counts")
     m = Model.load(spark, path)
     S.stream_kanban_counts(spark, feed_location(path, "stage_moves"), m.requests, root,
-                           f"{root}/checkpoint").awaitTermination()
+                           f"{root}/checkpoint", files_per_trigger).awaitTermination()
     return S.lane_counts(spark, root, m.requests)
