@@ -4,8 +4,9 @@ Every view is a lazy DataFrame.  Name lookups are left joins of a fact with a
 two-column projection of a dimension whose key is unique, so they never fan
 out; Spark broadcasts the small dimensions on its own size check
 (`spark.sql.autoBroadcastJoinThreshold`, re-checked by AQE at run time) and
-falls back to a shuffled join beyond it.  Single-row lookups of the original
-application become `left_semi` joins with a frame of keys.
+falls back to a shuffled join beyond it, where rows with a NULL key are spread
+over many tasks instead of one.  Single-row lookups become `left_semi` joins
+with a frame of keys.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ CALENDAR_COLUMNS = (
 )
 
 
-
 # Sort orders of the list views; ties end on the unique id.
 def newest_first() -> tuple[Column, ...]:
     return F.col("created_at").desc_nulls_last(), F.col("id").desc()
