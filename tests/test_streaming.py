@@ -53,10 +53,16 @@ def test_intake_stream_equals_batch_rules(spark):
     model = Model.load(spark, folder)
     source, chunks = split_feed(spark, folder, "request_intake", 3)
     out = tempfile.mkdtemp(prefix="intake-out-", dir="/tmp")
-    for i, c in enumerate(chunks):
+    drop_into(chunks[0], source, 0)
+    S.stream_request_intake(spark, f"{source}/*", model.equipment, f"{out}/results", f"{out}/ck",
+                            files_per_trigger=1).awaitTermination()
+    # Stopped; more files arrive, and the stream resumes from its checkpoint.
+    for i, c in enumerate(chunks[1:], start=1):
         drop_into(c, source, i)
     S.stream_request_intake(spark, f"{source}/*", model.equipment, f"{out}/results", f"{out}/ck",
                             files_per_trigger=1).awaitTermination()
+    appended = spark.read.parquet(f"{out}/results").count()
+    assert appended == sum(c.count() for c in chunks)
     got = S.intake_results(spark, f"{out}/results")
     want = S.intake_decisions(read_feed(spark, folder, "request_intake"), model.equipment)
     assert canonical_rows(got.collect()) == canonical_rows(want.collect())
@@ -72,7 +78,10 @@ def test_kanban_counts_stream_equals_latest_moves(spark):
     model = Model.load(spark, folder)
     source, chunks = split_feed(spark, folder, "stage_moves", 3)
     out = tempfile.mkdtemp(prefix="lanes-out-", dir="/tmp")
-    for i, c in enumerate(chunks):
+    drop_into(chunks[0], source, 0)
+    S.stream_kanban_counts(spark, f"{source}/*", model.requests, out, f"{out}/ck",
+                           files_per_trigger=1).awaitTermination()
+    for i, c in enumerate(chunks[1:], start=1):
         drop_into(c, source, i)
     S.stream_kanban_counts(spark, f"{source}/*", model.requests, out, f"{out}/ck",
                            files_per_trigger=1).awaitTermination()
