@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.conftest import canonical_rows, data_dir
@@ -13,13 +15,19 @@ from upkeep.operators.reports import kanban_counts
 from upkeep.streaming import jobs as S
 
 
-def split_feed(spark, folder: str, feed: str, parts: int) -> tuple[str, list]:
-    """Write the feed as `parts` files in arrival order, plus a redelivered copy of some rows."""
+def split_feed(spark, folder: str, feed: str, parts: int, late: bool = False) -> tuple[str, list]:
+    """Split the feed into `parts` files in arrival order, plus a redelivered copy of some rows.
+
+    With `late`, the files arrive newest first, so most moves reach the
+    stream after moves with larger seq.
+    """
     rows = read_table(spark, folder, feed)
     ordered = rows.orderBy("seq").collect()
     size = len(ordered) // parts + 1
     chunks = [ordered[i:i + size] for i in range(0, len(ordered), size)]
     chunks[-1] = chunks[-1] + chunks[0][:5]
+    if late:
+        chunks.reverse()
     target = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
     return target, [spark.createDataFrame(c, rows.schema) for c in chunks]
 
@@ -28,10 +36,11 @@ def drop_into(df, folder: str, i: int) -> None:
     df.coalesce(1).write.parquet(f"{folder}/part-{i:03d}")
 
 
-def test_stage_changes_stream_equals_batch_across_restart(spark):
+@pytest.mark.parametrize("late", [False, True])
+def test_stage_changes_stream_equals_batch_across_restart(spark, late):
     folder = data_dir("odd")
     model = Model.load(spark, folder)
-    source, chunks = split_feed(spark, folder, "stage_moves", 4)
+    source, chunks = split_feed(spark, folder, "stage_moves", 4, late)
     out = tempfile.mkdtemp(prefix="stage-out-", dir="/tmp")
     ck = f"{out}/checkpoint"
     for i, c in enumerate(chunks[:2]):
@@ -73,10 +82,11 @@ def test_intake_stream_equals_batch_rules(spark):
     assert batch_ok <= stream_ok
 
 
-def test_kanban_counts_stream_equals_latest_moves(spark):
+@pytest.mark.parametrize("late", [False, True])
+def test_kanban_counts_stream_equals_latest_moves(spark, late):
     folder = data_dir("odd")
     model = Model.load(spark, folder)
-    source, chunks = split_feed(spark, folder, "stage_moves", 3)
+    source, chunks = split_feed(spark, folder, "stage_moves", 3, late)
     out = tempfile.mkdtemp(prefix="lanes-out-", dir="/tmp")
     drop_into(chunks[0], source, 0)
     S.stream_kanban_counts(spark, f"{source}/*", model.requests, out, f"{out}/ck",
