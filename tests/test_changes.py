@@ -79,7 +79,8 @@ def test_move_stage_scrap_repair_and_rejects(spark, m):
     assert {r.seq: r.reason for r in ch.rejects.collect()} == {13: "unknown_request", 14: "invalid_stage",
                                                                15: "invalid_stage"}
     after = ch.model
-    assert R.kpis(after, AS_OF).first().total_equipment == 3
+    kpis = R.kpis(after, AS_OF).first()
+    assert (kpis.total_equipment, kpis.overdue_requests) == (3, 0)
     notes = after.request_notes.where(F.col("note") == SCRAP_NOTE).collect()
     assert [(n.id, n.request_id, n.user_id) for n in notes] == [(3, 2, 4)]
 

@@ -142,16 +142,19 @@ def equipment_selectable(equipment: DataFrame) -> DataFrame:
     return equipment.where(~F.col("status").eqNullSafe("scrapped"))
 
 
-def open_request_counts(m: Model) -> DataFrame:
-    """(equipment_id, open_requests) for every asset, 0 when none.
+def open_counts_by_asset(requests: DataFrame) -> DataFrame:
+    """(equipment_id, open_requests) for assets with open requests.
 
-    Aggregated before the join, so the hot asset is pre-combined map-side
-    and the join sees one row per asset.
+    A partial aggregate: the hot asset is pre-combined map-side, so joins
+    downstream see one row per asset.
     """
-    counts = (m.requests.where(is_open()).groupBy("equipment_id")
-              .agg(F.count(F.lit(1)).alias("open_requests")))
+    return requests.where(is_open()).groupBy("equipment_id").agg(F.count(F.lit(1)).alias("open_requests"))
+
+
+def open_request_counts(m: Model) -> DataFrame:
+    """(equipment_id, open_requests) for every asset, 0 when none."""
     return (m.equipment.select(F.col("id").alias("equipment_id"))
-            .join(counts, on="equipment_id", how="left")
+            .join(open_counts_by_asset(m.requests), on="equipment_id", how="left")
             .select("equipment_id", F.coalesce("open_requests", F.lit(0)).alias("open_requests")))
 
 
@@ -161,9 +164,9 @@ def equipment_catalog(m: Model) -> DataFrame:
     df = lookup(df, "team_id", m.teams, team_name="name")
     df = lookup(df, "assigned_to", m.users, assigned_to_name="name")
     df = lookup(df, "default_technician_id", m.users, technician_name="name")
-    counts = open_request_counts(m).withColumnRenamed("equipment_id", "id")
+    counts = open_counts_by_asset(m.requests).withColumnRenamed("equipment_id", "id")
     return df.join(counts, on="id", how="left").withColumn(
-        "open_requests", F.coalesce("open_requests", F.lit(0)))
+        "open_requests", F.coalesce("open_requests", F.lit(0).cast("bigint")))
 
 
 def equipment_detail(m: Model, ids: DataFrame) -> DataFrame:
