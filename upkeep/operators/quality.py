@@ -32,7 +32,7 @@ def _explode_flags(df: DataFrame, table: str, flags: list[tuple[str, Column, Col
     """
     hits = F.array(*[F.when(cond, F.struct(F.lit(c).alias("column_name"), v.cast("string").alias(value_name)))
                      for c, cond, v in flags])
-    return (df.select(F.col("id").alias("row_id"), F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("h"))
+    return (df.select(F.col("id").alias("row_id"), F.explode(hits).alias("h")).where(F.col("h").isNotNull())
             .select(F.lit(table).alias("table_name"), "row_id", "h.column_name", F.col(f"h.{value_name}")))
 
 
