@@ -52,15 +52,16 @@ def range_bucket(c: Column, bounds: Sequence[float]) -> Column:
     return node(0, len(uniq)) if uniq else F.lit(0)
 
 
-MAX_BUCKETS = 1024
+# Largest number of ranges: the bucket expression is a balanced CASE tree, and
+# trees of about a thousand ranges no longer compile to one generated method.
+MAX_BUCKETS = 256
 
 
 def default_buckets(df: DataFrame) -> int:
     """Buckets for a global ranking: four per shuffle partition, between 64 and MAX_BUCKETS.
 
     Shuffle partitions are sized to the data on a cluster, so the rows per
-    bucket stay bounded as the data grows; the cap keeps the bucket
-    expression small.
+    bucket grow slowly with the data; each bucket is one sorted task.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(64, min(MAX_BUCKETS, 4 * parts))
