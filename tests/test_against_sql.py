@@ -49,6 +49,9 @@ CASES = [
     (reports.kanban_lanes, reports.KANBAN_LANES_SQL),
     (enrich.equipment_warranty, enrich.EQUIPMENT_WARRANTY_SQL),
     (enrich.user_profiles, enrich.USER_PROFILES_SQL),
+    (enrich.equipment_cards, enrich.EQUIPMENT_CARDS_SQL),
+    (enrich.calendar_labels, enrich.CALENDAR_LABELS_SQL),
+    (reports.calendar_grid, reports.CALENDAR_GRID_SQL),
     (quality.check_required, quality.CHECK_REQUIRED_SQL),
     (quality.check_domains, quality.CHECK_DOMAINS_SQL),
     (quality.check_unique, quality.CHECK_UNIQUE_SQL),

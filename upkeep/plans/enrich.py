@@ -45,6 +45,25 @@ def equipment_cards(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> D
     return E.equipment_cards(Model.load(spark, path), as_of)
 
 
+EQUIPMENT_CARDS_SQL = """
+SELECT e.id,
+  coalesce(nullif(e.serial_number, ''), 'No Serial') AS serial_label,
+  coalesce(nullif(e.location, ''), '-') AS location_label,
+  coalesce(upper(substr(nullif(e.category, ''), 1, 1)) || substr(nullif(e.category, ''), 2), 'Other')
+    AS category_label,
+  e.id IN (SELECT equipment_id FROM requests
+           WHERE stage IS NOT NULL AND stage NOT IN ('repaired', 'scrap')) AS has_open,
+  CASE WHEN e.warranty_expiry IS NULL THEN '-'
+       WHEN e.warranty_expiry - DATE '2025-06-30' < 0 THEN 'Expired'
+       WHEN e.warranty_expiry - DATE '2025-06-30' < 30
+         THEN CAST(e.warranty_expiry - DATE '2025-06-30' AS VARCHAR) || 'd left'
+       ELSE strftime(e.warranty_expiry, '%b ') || CAST(day(e.warranty_expiry) AS VARCHAR)
+            || strftime(e.warranty_expiry, ', %Y') END AS warranty_label,
+  CASE WHEN e.status = 'scrapped' THEN e.name || ' (Scrapped)' ELSE e.name END AS picker_label
+FROM equipment e
+"""
+
+
 # Fallback avatar address of users without a picture.
 AVATAR_BASE = "https://img.example.net/fallback/"
 
@@ -65,6 +84,16 @@ def calendar_labels(spark: SparkSession, path: str) -> DataFrame:
     return E.calendar_labels(Model.load(spark, path).requests)
 
 
+CALENDAR_LABELS_SQL = """
+SELECT id, strftime(scheduled_date, '%Y-%m-%d') AS date_key, strftime(scheduled_date, '%B %Y') AS month_title,
+       strftime(scheduled_date, '%A, %B ') || CAST(day(scheduled_date) AS VARCHAR)
+         || strftime(scheduled_date, ', %Y') AS day_title,
+       CASE stage WHEN 'new' THEN 'New' WHEN 'in_progress' THEN 'In Progress' WHEN 'repaired' THEN 'Repaired'
+                  WHEN 'scrap' THEN 'Scrapped' ELSE stage END AS stage_label
+FROM requests WHERE scheduled_date IS NOT NULL
+"""
+
+
 def signup_submissions(spark: SparkSession, path: str) -> DataFrame:
     """Sign-up calls of the api_calls feed as (seq, name, email) text; bad bodies give NULLs."""
     calls = read_feed(spark, path, "api_calls").where(

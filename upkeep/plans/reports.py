@@ -206,6 +206,29 @@ def calendar_grid(spark: SparkSession, path: str,
     return R.calendar_grid(Model.load(spark, path), months, as_of).orderBy("month", "cell")
 
 
+CALENDAR_GRID_SQL = """
+WITH months(month, first) AS (VALUES ('2025-02', DATE '2025-02-01'), ('2025-06', DATE '2025-06-01')),
+cells AS (
+  SELECT month, first, CAST(c AS INTEGER) AS cell,
+         CAST(first - CAST(dayofweek(first) AS INTEGER) + CAST(c AS INTEGER) AS DATE) AS date
+  FROM months, range(0, 42) t(c)),
+days AS (
+  SELECT scheduled_date, count(*) AS events,
+         bool_or(coalesce(stage IS NOT NULL AND stage NOT IN ('repaired', 'scrap')
+                          AND scheduled_date < DATE '2025-06-30', false)) AS has_overdue
+  FROM requests WHERE scheduled_date IS NOT NULL GROUP BY scheduled_date)
+SELECT c.month, c.cell, c.date, date_trunc('month', c.date) = c.first AS in_month,
+       date_trunc('month', c.date) = c.first AND c.date = DATE '2025-06-30' AS is_today,
+       CAST(CASE WHEN date_trunc('month', c.date) = c.first THEN coalesce(d.events, 0) ELSE 0 END AS BIGINT)
+         AS events,
+       CASE WHEN date_trunc('month', c.date) = c.first THEN coalesce(d.has_overdue, false) ELSE false END
+         AS has_overdue,
+       CAST(CASE WHEN date_trunc('month', c.date) = c.first THEN greatest(coalesce(d.events, 0) - 3, 0) ELSE 0 END
+         AS BIGINT) AS overflow
+FROM cells c LEFT JOIN days d ON d.scheduled_date = c.date
+"""
+
+
 def equipment_top_open(spark: SparkSession, path: str, n: int = 3) -> DataFrame:
     return R.equipment_top_open(Model.load(spark, path), n)
 
