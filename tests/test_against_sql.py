@@ -50,6 +50,7 @@ CASES = [
     (enrich.equipment_warranty, enrich.EQUIPMENT_WARRANTY_SQL),
     (enrich.user_profiles, enrich.USER_PROFILES_SQL),
     (enrich.equipment_cards, enrich.EQUIPMENT_CARDS_SQL),
+    (enrich.activity_feed, enrich.ACTIVITY_FEED_SQL),
     (enrich.calendar_labels, enrich.CALENDAR_LABELS_SQL),
     (reports.calendar_grid, reports.CALENDAR_GRID_SQL),
     (quality.check_required, quality.CHECK_REQUIRED_SQL),

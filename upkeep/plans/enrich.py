@@ -36,6 +36,24 @@ def activity_feed(spark: SparkSession, path: str, now: dt.datetime = NOW) -> Dat
     return E.activity_feed(Model.load(spark, path), now)
 
 
+_ELAPSED_US = "(epoch_us(TIMESTAMP '2025-06-30 12:00:00') - epoch_us(r.created_at))"
+
+ACTIVITY_FEED_SQL = f"""
+SELECT r.id, r.subject,
+  CASE WHEN r.created_at IS NULL THEN '-'
+       WHEN {_ELAPSED_US} // 60000000 < 1 THEN 'Just now'
+       WHEN {_ELAPSED_US} // 60000000 < 60 THEN CAST({_ELAPSED_US} // 60000000 AS VARCHAR) || 'm ago'
+       WHEN {_ELAPSED_US} // 3600000000 < 24 THEN CAST({_ELAPSED_US} // 3600000000 AS VARCHAR) || 'h ago'
+       WHEN {_ELAPSED_US} // 86400000000 < 7 THEN CAST({_ELAPSED_US} // 86400000000 AS VARCHAR) || 'd ago'
+       ELSE strftime(r.created_at, '%b ') || CAST(day(r.created_at) AS VARCHAR) || strftime(r.created_at, ', %Y')
+  END AS age,
+  CASE r.stage WHEN 'new' THEN 'New' WHEN 'in_progress' THEN 'In Progress' WHEN 'repaired' THEN 'Repaired'
+               WHEN 'scrap' THEN 'Scrapped' ELSE r.stage END AS stage_label,
+  coalesce(e.name, 'Unknown Equipment') AS equipment_name
+FROM requests r LEFT JOIN equipment e ON e.id = r.equipment_id
+"""
+
+
 def request_cards(spark: SparkSession, path: str) -> DataFrame:
     return E.request_cards(Model.load(spark, path)).select(
         "id", "initials", "first_name", "priority_label", "date_label")
