@@ -8,6 +8,8 @@ session's checkpoint root; pass `out` to choose it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,20 @@ AVATAR_BASE = "https://img.example.net/avatar?name="
 
 
 def persist(spark: SparkSession, change: C.Change, label: str, out: str | None = None) -> DataFrame:
-    """Write changed tables, rejects and summary under one new folder; return the summary."""
+    """Write changed tables, rejects and summary under one new folder; return the summary.
+
+    The writes are independent Spark jobs, submitted together so small ones
+    share the cluster instead of queueing behind each other.
+    """
     target = out or new_folder(spark, label)
-    for t in change.changed:
-        change.model.table(t).write.parquet(f"{target}/{t}")
+    outputs = {t: change.model.table(t) for t in change.changed}
     if change.rejects is not None:
-        change.rejects.write.parquet(f"{target}/rejects")
-    change.summary.write.parquet(f"{target}/summary")
+        outputs["rejects"] = change.rejects
+    outputs["summary"] = change.summary
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        done = [pool.submit(df.write.parquet, f"{target}/{name}") for name, df in outputs.items()]
+        for f in done:
+            f.result()
     return spark.read.parquet(f"{target}/summary")
 
 
