@@ -8,16 +8,19 @@ references are anti joins against the parent's ids.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from upkeep.functions.dates import ntz
 from upkeep.functions.predicates import blank_to_null, zero_to_null
 from upkeep.model import Model
 from upkeep.operators.ranking import positions, quantile_bucket
-from upkeep.schema import DEFAULTS, ENUMS, FOREIGN_KEYS, MAX_LENGTH, REQUIRED, TABLES, UNIQUE
+from upkeep.schema import COLUMNS, DEFAULTS, ENUMS, FOREIGN_KEYS, MAX_LENGTH, REQUIRED, TABLES, UNIQUE
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -125,22 +128,42 @@ def integrity_audit(m: Model) -> DataFrame:
     return _union([*local, unique, refs])
 
 
-def apply_defaults(batch: DataFrame) -> DataFrame:
-    """Insert defaults of the request intake: '' and id 0 are missing, enums defaulted, stage new."""
-    return batch.select(
-        "seq",
-        blank_to_null("subject").alias("subject"),
-        blank_to_null("description").alias("description"),
-        F.coalesce(blank_to_null("type"), F.lit(DEFAULTS[("requests", "type")])).alias("type"),
-        F.coalesce(blank_to_null("priority"), F.lit(DEFAULTS[("requests", "priority")])).alias("priority"),
-        F.lit(DEFAULTS[("requests", "stage")]).alias("stage"),
-        zero_to_null("equipment_id").alias("equipment_id"),
-        zero_to_null("team_id").alias("team_id"),
-        zero_to_null("assigned_to").alias("assigned_to"),
-        F.col("received_at").alias("created_at"),
-        F.col("received_at").alias("updated_at"),
-        *[c for c in batch.columns if c in ("actor_id", "scheduled_date", "received_at")],
-    )
+def apply_defaults(batch: DataFrame, table: str = "requests", now: dt.datetime | None = None) -> DataFrame:
+    """Insert defaults for rows bound for `table`, from the schema.
+
+    Empty text becomes NULL and id 0 becomes NULL, as the write routes treat
+    them as missing; enum columns get their default when missing (also when
+    the batch lacks the column); created_at and updated_at are the row's
+    received_at, or `now`.  Other batch columns pass through unchanged.
+    """
+    present = set(batch.columns)
+    if "received_at" in present:
+        stamp = F.col("received_at")
+    elif now is not None:
+        stamp = ntz(now)
+    else:
+        raise ValueError("apply_defaults needs a received_at column or `now`")
+    out: list[Column] = []
+    for name, type_ in COLUMNS[table]:
+        default = DEFAULTS.get((table, name))
+        if name == "id":
+            continue
+        if name in ("created_at", "updated_at"):
+            expr = stamp
+        elif name not in present:
+            if default is None:
+                continue
+            expr = F.lit(default)
+        elif isinstance(type_, T.StringType):
+            expr = blank_to_null(name)
+            expr = expr if default is None else F.coalesce(expr, F.lit(default))
+        elif isinstance(type_, T.LongType):
+            expr = zero_to_null(name)
+        else:
+            expr = F.col(name)
+        out.append(expr.alias(name))
+    made = {c for c, _ in COLUMNS[table]}
+    return batch.select(*[c for c in batch.columns if c not in made], *out)
 
 
 def next_id(table: DataFrame) -> Column:
