@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from upkeep.functions.dates import ntz
 from upkeep.functions.predicates import in_month, is_board_stage, is_open, is_overdue
-from upkeep.functions.text import stage_label
 from upkeep.model import Model
 from upkeep.operators.ranking import beside, positions, quantile_bucket, top_n
 from upkeep.operators.views import lookup, memberships
