@@ -3,7 +3,7 @@
     python -m upkeep report_by_team /data/maintenance --show 20
     python -m upkeep request_board /data/maintenance --out /data/reports/board
 
-The job runs on the session that `spark-submit` or the environment provides.
+The job runs on the session the environment provides (`spark-defaults.conf`).
 Its result is shown (`--show N`) or written as Parquet to a new folder (`--out`).
 """
 
