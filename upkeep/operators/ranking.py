@@ -25,7 +25,9 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], buck
     """Add 1-based (or `start`-based) dense positions within `group` following `order`.
 
     `bucket` must be non-decreasing along `order` within a group (ascending
-    bucket order = sort order).  Group columns must not be NULL.
+    bucket order = sort order).  Group columns must not be NULL.  Without
+    groups, the running sum is a window over the whole count table, which
+    holds one row per bucket (at most MAX_BUCKETS for quantile buckets).
     """
     b = df.withColumn("_bucket", bucket)
     keys = [*group, "_bucket"]
