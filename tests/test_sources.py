@@ -83,3 +83,16 @@ def test_resolve_natural_keys(spark):
            for r in payloads.resolve_natural_keys(batch, teams, users).collect()}
     assert got == {1: (3, 1, "ok"), 2: (None, 1, "ambiguous"), 3: (3, None, "ambiguous"),
                    4: (None, 1, "missing"), 5: (None, 2, "missing"), 6: (None, None, "ambiguous")}
+
+
+def test_jdbc_ranges_and_cast(spark):
+    from upkeep.sources.jdbc import cast_to_schema, range_options
+
+    assert range_options(1, 100, 4) == {"partitionColumn": "id", "lowerBound": "1", "upperBound": "101",
+                                        "numPartitions": "4"}
+    assert range_options(None, None, 4) == {} and range_options(1, 9, 1) == {}
+    # A frame shaped like a database read: upper-case names and narrower types.
+    raw = spark.createDataFrame([(7, "Yard", dt.datetime(2024, 1, 2, 3, 4, 5))],
+                                "ID int, NAME string, CREATED_AT timestamp_ntz")
+    out = cast_to_schema(raw, "departments")
+    assert out.schema == SCHEMAS["departments"] and out.first() == (7, "Yard", dt.datetime(2024, 1, 2, 3, 4, 5))
