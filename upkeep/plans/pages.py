@@ -21,11 +21,15 @@ from upkeep.operators import views as V
 def kanban_board(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Every card of the four lanes: lane, position, lane count and the card's display fields."""
     m = Model.load(spark, path)
-    board = V.request_board(m, as_of)
-    cards = E.request_cards(m, board)
-    lanes = R.kanban_lanes(cards)
+    # Positions are ranked on the narrow request rows; the card fields join by id afterwards.
+    lanes = R.kanban_lanes(m.requests.select("id", "stage", "created_at")).select("stage", "position",
+                                                                                  "request_id")
+    cards = E.request_cards(m, V.request_board(m, as_of)).select(
+        F.col("id").alias("request_id"), "subject", "type", "priority", "priority_label", "initials",
+        "first_name", "date_label", "equipment_name", "team_name", "is_overdue")
+    # Exactly four lane rows, so broadcasting them is bounded.
     counts = R.kanban_counts(m.requests).select("stage", F.col("count").alias("lane_count"), "lane")
-    return lanes.join(F.broadcast(counts), "stage").select(
+    return lanes.join(cards, "request_id").join(F.broadcast(counts), "stage").select(
         "lane", "stage", "lane_count", "position", "request_id", "subject", "type", "priority",
         "priority_label", "initials", "first_name", "date_label", "equipment_name", "team_name",
         "is_overdue").orderBy("lane", "position")
