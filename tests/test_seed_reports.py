@@ -105,3 +105,18 @@ def test_single_key_lookups(spark, m):
     assert [r.id for r in V.equipment_history(m, spark.createDataFrame([(3,)], "id bigint")).collect()] == [2]
     assert [r.id for r in V.users_lookup(m, keys).collect()] == [2]
     assert [r.id for r in V.equipment_detail(m, keys).collect()] == [2]
+
+
+def test_calendar_grid_leap_february_and_sunday_start(m):
+    rows = R.calendar_grid(m, [(2024, 2), (2024, 9)], AS_OF).collect()
+    feb = sorted((r for r in rows if r.month == "2024-02"), key=lambda r: r.cell)
+    sep = sorted((r for r in rows if r.month == "2024-09"), key=lambda r: r.cell)
+    assert len(feb) == len(sep) == 42
+    assert feb[0].date == dt.date(2024, 1, 28) and sum(r.in_month for r in feb) == 29
+    assert sep[0].date == dt.date(2024, 9, 1) and sep[0].in_month and sum(r.in_month for r in sep) == 30
+    assert not any(r.is_today for r in rows)
+
+
+def test_calendar_range_includes_both_ends(m):
+    got = V.calendar_range(m, dt.date(2024, 12, 22), dt.date(2024, 12, 30), AS_OF)
+    assert sorted(r.id for r in got.collect()) == [2, 3]
