@@ -120,3 +120,27 @@ def test_calendar_grid_leap_february_and_sunday_start(m):
 def test_calendar_range_includes_both_ends(m):
     got = V.calendar_range(m, dt.date(2024, 12, 22), dt.date(2024, 12, 30), AS_OF)
     assert sorted(r.id for r in got.collect()) == [2, 3]
+
+
+def test_overdue_band_and_month_edges(spark, m):
+    from tests.seed import frame
+
+    yesterday, today = AS_OF - dt.timedelta(days=1), AS_OF
+    base = dt.datetime(2024, 12, 1)
+
+    def req(i, stage, scheduled, team, completed=None):
+        return (i, f"r{i}", None, "corrective", 1, team, None, stage, "medium", scheduled, completed, None, 1,
+                base, base)
+
+    reqs = [req(10, "new", yesterday, 1), req(11, "new", today, 1), req(12, "new", None, 1),
+            req(13, "repaired", yesterday, 1, dt.date(2025, 1, 10)), req(14, None, yesterday, 1),
+            req(15, "repaired", None, 2, dt.date(2024, 1, 10))]
+    reqs += [req(20 + k, "in_progress", None, 2) for k in range(3)]
+    reqs += [req(30 + k, "done", None, 3) for k in range(6)]
+    model = m.with_tables(requests=frame(spark, "requests", reqs))
+    flags = {r.id: r.is_overdue for r in V.requests_overdue(model.requests, AS_OF).collect()}
+    assert (flags[10], flags[11], flags[12], flags[13], flags[14]) == (True, False, False, False, False)
+    bands = {r.team_id: (r.open_requests, r.band) for r in R.team_workload(model).collect()}
+    assert bands == {1: (3, "medium"), 2: (3, "medium"), 3: (6, "high")}
+    kpis = R.kpis(model, AS_OF).first()
+    assert (kpis.overdue_requests, kpis.completed_this_month) == (1, 1)
