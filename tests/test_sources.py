@@ -96,3 +96,23 @@ def test_jdbc_ranges_and_cast(spark):
                                 "ID int, NAME string, CREATED_AT timestamp_ntz")
     out = cast_to_schema(raw, "departments")
     assert out.schema == SCHEMAS["departments"] and out.first() == (7, "Yard", dt.datetime(2024, 1, 2, 3, 4, 5))
+
+
+def test_source_jobs_on_the_odd_tables(spark):
+    from upkeep.plans import sources as P
+
+    folder = data_dir("odd")
+    requests = Model.load(spark, folder).requests.count()
+    lines = P.export_json(spark, folder).collect()
+    assert len(lines) == requests
+    for row in lines[:500]:
+        obj = json.loads(row.line)
+        assert len(obj) == 22 and obj["id"] == row.id and obj["is_overdue"] in (True, False)
+    parts = P.write_tables(spark, folder).collect()
+    assert sum(r.rows for r in parts) == requests
+    payloads = P.ingest_payloads(spark, folder).collect()
+    for r in payloads:
+        assert r.ok == (r.error is None)
+        assert r.set_fields == sorted(r.set_fields, key=lambda k: k.encode())
+        assert set(r.null_fields) <= set(r.set_fields)
+        assert r.ok or (r.set_fields == [] and r.null_fields == [])
