@@ -26,3 +26,21 @@ def test_teams_overview_matches_workload_and_preview(spark):
         assert len(r.asset_preview) == min(r.assets, 5)
         assert r.more_assets == max(r.assets - 5, 0)
         assert [a.rank for a in r.asset_preview] == list(range(1, len(r.asset_preview) + 1))
+
+
+def test_nested_details_equal_their_flat_lists(spark):
+    from upkeep.plans import views
+
+    folder = data_dir("odd")
+    roster = {}
+    for r in views.team_roster(spark, folder).collect():
+        roster.setdefault(r.team_id, []).append((r.id, r.name, r.email, r.avatar, r.role))
+    for t in views.team_detail(spark, folder).collect():
+        want = sorted(roster.get(t.id, []), key=lambda u: (u[1] is None, (u[1] or "").encode(), u[0]))
+        assert [tuple(u) for u in t.members] == want
+    notes = {}
+    for n in views.request_note_history(spark, folder).collect():
+        notes.setdefault(n.request_id, []).append((n.id, n.user_id, n.user_name, n.note, n.created_at))
+    for r in views.request_detail(spark, folder).collect():
+        want = sorted(notes.get(r.id, []), key=lambda n: (n[4], n[0]), reverse=True)
+        assert [tuple(n) for n in r.notes] == want
