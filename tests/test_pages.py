@@ -44,3 +44,15 @@ def test_nested_details_equal_their_flat_lists(spark):
     for r in views.request_detail(spark, folder).collect():
         want = sorted(notes.get(r.id, []), key=lambda n: (n[4], n[0]), reverse=True)
         assert [tuple(n) for n in r.notes] == want
+
+
+def test_dashboard_equals_its_parts(spark):
+    folder = data_dir("odd")
+    d = reports.dashboard(spark, folder).first()
+    for name in ("total_equipment", "active_requests", "overdue_requests", "completed_this_month"):
+        assert d[name] == getattr(reports, f"kpi_{name}")(spark, folder).first().value
+    stages = sorted(((r.stage, r["count"]) for r in reports.stage_counts(spark, folder).collect()),
+                    key=lambda s: (s[0] is not None, (s[0] or "").encode()))
+    assert [(s.stage, s["count"]) for s in d.stage_counts] == stages
+    recent = [r.id for r in reports.recent_requests(spark, folder).orderBy("rank").collect()]
+    assert [r.id for r in d.recent] == recent
