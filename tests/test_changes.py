@@ -325,3 +325,24 @@ def test_inserts_keep_the_tables_valid(spark, m):
     after = C.register_users(after, api, "https://img.test/a?n=").model
     assert {(r.table_name, r.row_id, r.rule) for r in integrity_audit(after).collect()} == {("users", 5, "required")}
     assert after.requests.count() == 6 and after.teams.count() == 4 and after.team_members.count() == 5
+
+
+def test_scrap_cascade_agrees_with_move_stage(spark):
+    folder = data_dir("odd")
+    model = Model.load(spark, folder)
+    moves = read_feed(spark, folder, "stage_moves")
+    cascade = C.scrap_cascade(model, moves).summary.collect()
+    moved = C.move_stage(model, moves)
+    before = {r.id for r in model.equipment.collect()}
+    notes_added = moved.model.request_notes.count() - model.request_notes.count()
+    # Every scrap move adds a note; the summary counts only moves whose asset exists.
+    assets_of = {r.id: r.equipment_id for r in model.requests.collect()}
+    orphan_moves = {r.seq for r in moves.where(F.col("stage") == "scrap").collect()
+                    if r.request_id in assets_of and assets_of[r.request_id] not in before}
+    assert sum(r.notes_added for r in cascade) == notes_added - len(orphan_moves)
+    scrapped_ids = {r.equipment_id for r in cascade}
+    assert scrapped_ids <= before
+    after = {r.id: r.status for r in moved.model.equipment.collect()}
+    assert all(after[i] == "scrapped" for i in scrapped_ids)
+    flagged = {r.request_id for r in moved.summary.collect() if r.asset_scrapped}
+    assert {assets_of[i] for i in flagged} == scrapped_ids
