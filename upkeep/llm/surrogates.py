@@ -23,7 +23,7 @@ TITLES = {
 #: Java patterns, tried in this order at each place.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]{1,64}@[A-Za-z0-9](?:[A-Za-z0-9-]{0,62}\.)+[A-Za-z]{2,24}\b",
-    "secret": r"(?<![A-Za-z0-9])(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,128}(?![A-Za-z0-9])",
+    "secret": r"(?<![A-Za-z0-9])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9])",
     "card": r"(?<![0-9A-Za-z])[3-6][0-9]{3}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])",
@@ -42,9 +42,11 @@ DIGITS = ("phone", "card", "ssn")
 
 
 def kind_of(mention: Column) -> Column:
+    """The kind of a mention; null for numbers that only look like a card's."""
     kind = F.lit("name")
     for name, pattern in reversed(list(PATTERNS.items())[:-1]):
-        kind = F.when(mention.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
+        found = F.when(F.luhn_check(F.regexp_replace(mention, "[ -]", "")), name) if name == "card" else F.lit(name)
+        kind = F.when(mention.rlike(f"^(?:{pattern})$"), found).otherwise(kind)
     return kind
 
 
@@ -140,7 +142,7 @@ def _written() -> Column:
         F.when(kind.isin(*DIGITS), F.expr(digits))
         .when(kind == "name", F.concat(_title(mention), F.col("surrogate")))
         .when((kind == "iban") & mention.contains(" "), spaced)
-        .when((kind == "email") & (mention == F.upper(mention)), F.upper("surrogate"))
+        .when(kind.isin("email", "secret") & (mention == F.upper(mention)), F.upper("surrogate"))
         .otherwise(F.col("surrogate"))
     )
 
@@ -162,12 +164,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, count:
     for g in ("f", "m"):
         gender = F.when(_title(F.col("mention")).rlike(f"^(?:{TITLES[g]})\\b"), g).otherwise(gender)
     found = stored(spark, found.withColumn("gender", gender), "mentions")
-    surrogates = assign(spark, found.groupBy("kind", "identity").agg(F.min("gender").alias("gender")), key)
-    written = found.join(surrogates, ["kind", "identity"]).select("row", F.struct("place", _written().alias("text")).alias("new"))
-    written = written.groupBy("row").agg(F.array_sort(F.collect_list("new")).alias("new")).select(F.col("row").alias(row), F.col("new.text").alias(free_name(marked, "new")))
-    new = written.columns[1]
+    surrogates = assign(spark, found.where("kind is not null").groupBy("kind", "identity").agg(F.min("gender").alias("gender")), key)
+    written = found.join(surrogates, ["kind", "identity"], "left").select("row", F.struct("place", F.coalesce(_written(), "mention").alias("text"), "kind").alias("new"))
+    new, replaced = free_name(marked, "new"), free_name(marked, "replaced")
+    written = written.groupBy(F.col("row").alias(row)).agg(F.array_sort(F.collect_list("new")).alias(new), F.count("new.kind").alias(replaced))
     # Pieces between the mentions and their surrogates alternate.
     pieces = F.split("text", ANY, -1)
-    text = F.when(F.col(new).isNull(), F.col("text")).otherwise(F.array_join(F.zip_with(pieces, F.col(new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""))
+    text = F.when(F.col(new).isNull(), F.col("text")).otherwise(F.array_join(F.zip_with(pieces, F.col(new)["text"], lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""))
     done = marked.join(written, row, "left").withColumn("text", text)
-    return done.select(*docs.columns, *([F.size(mentions).alias(count)] if count else []))
+    return done.select(*docs.columns, *([F.coalesce(replaced, F.lit(0)).alias(count)] if count else []))
