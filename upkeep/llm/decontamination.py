@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm.texts import annotated, free_name, record_batch, utf8
+from upkeep.llm.texts import annotated, free_name, record_batch, slices, utf8
 
 WINDOW, SHINGLE = 13, 3
 #: Benchmark items that are searched for at once; more take further passes inside the same tasks.
@@ -144,7 +144,7 @@ def _rarity(docs: DataFrame, groups: list) -> list[dict[int, dict[int, int]]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = {(g, size): w.value.shingles(size) for g, w in enumerate(groups) for size in w.value.sizes}
         totals = {key: np.zeros(len(codes) + 1, np.int64) for key, codes in wanted.items()}
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch["text"].to_pylist()
             for g, shared in enumerate(groups):
                 numbers, _ = shared.value.numbered(texts)

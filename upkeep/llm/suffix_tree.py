@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm.texts import record_batch, row_numbers, stored, utf8
+from upkeep.llm.texts import record_batch, row_numbers, slices, stored, utf8
 
 DEPTH, BITS = 3, 10
 #: Words that contexts are made of.
@@ -35,7 +35,7 @@ GAIN = 3.0
 #: Entries of the broadcast table of frequent words.
 FREQUENT = 100_000
 #: Distinct words that a task holds before it passes its counts on.
-HELD = 1_000_000
+HELD = 400_000
 #: The token that closes every text; no word holds white space.
 END = b"\n"
 RARE, BORDER = FREQUENT, FREQUENT + 1
@@ -90,7 +90,7 @@ def _contexts(codes: np.ndarray, size: int) -> np.ndarray:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of runs of 1 to DEPTH + 1 words of the alphabet, by task."""
     totals = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * (DEPTH + 1)
-    for batch in batches:
+    for batch in slices(batches):
         codes, _ = _joined(batch["codes"].to_pylist())
         for size in range(DEPTH + 1):
             context = _contexts(codes, size)
@@ -106,6 +106,18 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield record_batch(GRAMS, (np.full(len(keys), size, np.int32), keys, counts))
 
 
+def _most_frequent(types: DataFrame) -> DataFrame:
+    """At most FREQUENT words: all that occur often enough, by a threshold from a histogram of their counts."""
+    types = types.where("learned > 0").select("word", "learned", F.floor(F.log("learned") * 32).alias("size"))
+    least, words = 1 << 62, 0
+    for size, n in types.groupBy("size").count().orderBy(F.desc("size")).collect():
+        words += n
+        if words > FREQUENT:
+            break
+        least = size
+    return types.where(F.col("size") >= least).select("word", "learned")
+
+
 @dataclass
 class SuffixTree:
     """Contexts by length, and for each the log10 probability of every next word of the alphabet.
@@ -181,7 +193,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
     unseen = discount * v / n if n else 1.0
     floor = float(np.log10(n + 0.1 * (v + 1)))
 
-    frequent = types.orderBy(F.desc("learned"), "word").limit(FREQUENT).toPandas()
+    frequent = _most_frequent(types).toPandas().sort_values(["learned", "word"], ascending=[False, True])
     learned = frequent["learned"].to_numpy()
     own = np.where(learned > 0, np.maximum(learned - discount, 0.1) / max(n, 1), unseen)
     index = spark.sparkContext.broadcast({bytes(w): i for i, w in enumerate(frequent["word"])})
@@ -211,9 +223,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, log_own, base, known = model.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches):
             codes, starts = _joined(batch["codes"].to_pylist())
             state = tree.longest(codes)
             p = np.where(codes < ALPHABET, tree.log_p[state, np.minimum(codes, ALPHABET - 1)], log_own[codes] + tree.others[state])

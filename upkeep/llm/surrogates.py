@@ -45,7 +45,7 @@ def kind_of(mention: Column) -> Column:
     """The kind of a mention; null for numbers that only look like a card's."""
     kind = F.lit("name")
     for name, pattern in reversed(list(PATTERNS.items())[:-1]):
-        found = F.when(F.luhn_check(F.regexp_replace(mention, "[ -]", "")), name) if name == "card" else F.lit(name)
+        found = F.when(F.call_function("luhn_check", F.regexp_replace(mention, "[ -]", "")), name) if name == "card" else F.lit(name)
         kind = F.when(mention.rlike(f"^(?:{pattern})$"), found).otherwise(kind)
     return kind
 

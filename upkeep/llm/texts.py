@@ -50,6 +50,13 @@ def record_batch(schema: pa.Schema, columns: Iterable) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(columns, schema)], schema=schema)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The batches cut into smaller ones, for work that needs several arrays as long as all their texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def parts_for(rows: int, per_part: int, least: int) -> int:
     return max(1, least, math.ceil(rows / per_part))
 
@@ -63,11 +70,10 @@ def annotated(docs: DataFrame, name: str, kind: str, results: pa.StructType, mak
     columns = docs.columns
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                made = list(zip(*make(batch[text].to_pylist())))
-                found = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(made, results)], fields=list(results))
-                yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), found], [*columns, name])
+        for batch in slices(batches):
+            made = list(zip(*make(batch[text].to_pylist())))
+            found = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(made, results)], fields=list(results))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), found], [*columns, name])
 
     schema = StructType([*docs.schema.fields, *StructType.fromDDL(f"`{name}` {kind}").fields])
     return docs.withColumn(text, utf8()).mapInArrow(add, schema)
