@@ -56,3 +56,15 @@ def test_dashboard_equals_its_parts(spark):
     assert [(s.stage, s["count"]) for s in d.stage_counts] == stages
     recent = [r.id for r in reports.recent_requests(spark, folder).orderBy("rank").collect()]
     assert [r.id for r in d.recent] == recent
+
+
+def test_teams_overview_lists_the_members(spark):
+    from tests.conftest import data_dir
+    from upkeep.plans import pages, views
+
+    folder = data_dir("sf0.001")
+    listed = {r.team_id: sorted(m.id for m in r.member_list) for r in pages.teams_overview(spark, folder).collect()}
+    roster = {}
+    for r in views.team_roster(spark, folder).collect():
+        roster.setdefault(r.team_id, []).append(r.id)
+    assert {t: m for t, m in listed.items() if m} == {t: sorted(m) for t, m in roster.items()}

@@ -66,3 +66,23 @@ def test_null_keys_are_salted_in_shuffled_joins(spark):
         assert "SortMergeJoin [_key" in text
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_feed_filters_reach_the_scan(spark, capsys):
+    from tests.conftest import data_dir
+    from upkeep.model import read_feed
+    from upkeep.operators import changes
+
+    changes.calls(read_feed(spark, data_dir("sf0.001"), "api_calls"), "PUT", "/requests/:id").explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "EqualTo(method,PUT)" in pushed and "EqualTo(route,/requests/:id)" in pushed
+
+
+def test_a_request_without_a_creation_time_comes_last_in_its_lane(spark):
+    import datetime as dt
+
+    from upkeep.operators.reports import kanban_lanes
+
+    rows = [(1, "new", dt.datetime(2025, 1, 1)), (2, "new", None), (3, "new", dt.datetime(2025, 2, 1)), (4, "new", None)]
+    lanes = kanban_lanes(spark.createDataFrame(rows, "id bigint, stage string, created_at timestamp_ntz"))
+    assert [r.request_id for r in lanes.orderBy("position").collect()] == [3, 1, 4, 2]

@@ -20,11 +20,12 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_body(body: str | Column = "body") -> Column:
-    """The body as a key → JSON text map; NULL unless it is one complete JSON object."""
+    """The body as a key → JSON text map; NULL unless it is one complete JSON object without repeated keys."""
     b = col(body)
-    m = F.from_json(b, BODY_MAP)
-    complete = F.rtrim(b).endswith("}")
-    return F.when(complete & m.isNotNull(), m)
+    # The parsers stop at the end of the first value, so what follows it is only noticed inside brackets of both kinds.
+    kind = F.schema_of_variant(F.try_parse_json(F.concat(F.lit('{"x":'), b, F.lit("}"))))
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    return F.when(kind.startswith("OBJECT<x: OBJECT<") & alone, F.from_json(b, BODY_MAP))
 
 
 def has_key(m: Column, key: str) -> Column:

@@ -62,7 +62,11 @@ class Model:
 
 
 def read_feed(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read a change feed, keeping one row per seq (redelivered copies are equal)."""
+    """Read a change feed as delivered: a row may come again as an equal copy with the same seq.
+
+    Jobs drop the copies after they have filtered, so filters reach the scan and
+    only the rows that a job needs are shuffled.
+    """
     if name not in FEEDS:
         raise ValueError(f"unknown feed {name!r}")
-    return read_table(spark, path, name, fmt).dropDuplicates(["seq"])
+    return read_table(spark, path, name, fmt)

@@ -228,7 +228,7 @@ def move_stage(m: Model, moves: DataFrame) -> Change:
 
 def scrap_cascade(m: Model, moves: DataFrame) -> Change:
     """Scrap the stored asset of every request moved to 'scrap', one note per move."""
-    ev = (moves.dropDuplicates(["seq"]).where(F.col("stage") == "scrap")
+    ev = (moves.where(F.col("stage") == "scrap").dropDuplicates(["seq"])
           .join(m.requests.select(F.col("id").alias("request_id"), F.col("equipment_id").alias("equipment_id")),
                 "request_id", "inner"))
     ev = pinned(ev)

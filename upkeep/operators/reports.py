@@ -258,15 +258,15 @@ def calendar_day_agenda(requests: DataFrame, id_block: int = 1 << 16) -> DataFra
 
 
 def kanban_lanes(requests: DataFrame) -> DataFrame:
-    """Position within each of the four lanes, newest first (created_at, then larger id).
+    """Position within each of the four lanes, newest first (created_at, then larger id); unknown times come last.
 
     A lane holds about a quarter of all requests, so lanes are ranked in
     buckets: approximate quantile ranges of the creation time, which stay
     balanced even when one day holds a large share of the requests.
     """
-    df = requests.where(is_board_stage() & F.col("created_at").isNotNull()).withColumn(
+    df = requests.where(is_board_stage()).withColumn(
         "_age", F.timestamp_diff("MICROSECOND", F.col("created_at"), ntz(dt.datetime(9999, 12, 31))))
-    ranked = positions(df, ["stage"], [F.col("created_at").desc(), F.col("id").desc()],
+    ranked = positions(df, ["stage"], [F.col("created_at").desc_nulls_last(), F.col("id").desc()],
                        quantile_bucket(df, "_age"))
     return ranked.select("stage", F.col("position").cast("bigint").alias("position"),
                          F.col("id").alias("request_id"),

@@ -115,7 +115,7 @@ FROM requests WHERE scheduled_date IS NOT NULL
 def signup_submissions(spark: SparkSession, path: str) -> DataFrame:
     """Sign-up calls of the api_calls feed as (seq, name, email) text; bad bodies give NULLs."""
     calls = read_feed(spark, path, "api_calls").where(
-        (F.col("method") == "POST") & (F.col("route") == "/auth/register"))
+        (F.col("method") == "POST") & (F.col("route") == "/auth/register")).dropDuplicates(["seq"])
     body = parse_body("body")
     return calls.select("seq", raw(body, "name").alias("name"), raw(body, "email").alias("email"))
 

@@ -36,17 +36,17 @@ def kanban_board(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> Data
 
 
 def teams_overview(spark: SparkSession, path: str, preview: int = 5) -> DataFrame:
-    """Each team with member count, workload band, its first assets by name and the remainder."""
+    """Each team with its members by name, workload band, first assets by name and the remainder."""
     m = Model.load(spark, path)
     load = R.team_workload(m)
     first = R.team_equipment_preview(m, preview)
     nested = first.groupBy("team_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "equipment_id", "name", "category", "status")))
         .alias("asset_preview"), F.max("more").alias("more_assets"))
-    desc = m.teams.select(F.col("id").alias("team_id"), "description")
+    desc = V.team_detail(m).select(F.col("id").alias("team_id"), "description", F.col("members").alias("member_list"))
     empty = F.array().cast("array<struct<rank:int,equipment_id:bigint,name:string,category:string,status:string>>")
     return (load.join(desc, "team_id", "left").join(nested, "team_id", "left")
-            .select("team_id", "name", "description", "members", "assets", "open_requests", "band",
+            .select("team_id", "name", "description", "members", "member_list", "assets", "open_requests", "band",
                     F.coalesce("asset_preview", empty).alias("asset_preview"),
                     F.coalesce("more_assets", F.lit(0).cast("bigint")).alias("more_assets"))
             .orderBy(F.col("name").asc_nulls_last(), "team_id"))

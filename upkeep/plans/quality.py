@@ -37,7 +37,7 @@ def integrity_audit(spark: SparkSession, path: str, out: str | None = None) -> D
 
 
 def apply_defaults(spark: SparkSession, path: str) -> DataFrame:
-    return Q.apply_defaults(read_feed(spark, path, "request_intake")).select(
+    return Q.apply_defaults(read_feed(spark, path, "request_intake").dropDuplicates(["seq"])).select(
         "seq", "subject", "description", "type", "priority", "stage", "equipment_id", "team_id",
         "assigned_to", "created_at", "updated_at")
 
@@ -45,7 +45,7 @@ def apply_defaults(spark: SparkSession, path: str) -> DataFrame:
 def assign_ids(spark: SparkSession, path: str) -> DataFrame:
     """Ids for the intake batch, dense from the highest request id + 1 in seq order."""
     m = Model.load(spark, path)
-    batch = read_feed(spark, path, "request_intake").select("seq")
+    batch = read_feed(spark, path, "request_intake").select("seq").distinct()
     return Q.assign_ids(batch, Q.start_after(m.requests)).select("seq", "id")
 
 
