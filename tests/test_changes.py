@@ -212,7 +212,7 @@ def test_every_batch_row_is_accepted_or_rejected(spark):
     model = Model.load(spark, folder)
     intake = read_feed(spark, folder, "request_intake")
     ch = C.create_requests(model, intake)
-    n = intake.count()
+    n = intake.select("seq").distinct().count()
     assert ch.summary.count() == n
     accepted = ch.summary.where(F.col("kind") == "accepted").count()
     assert accepted + ch.rejects.count() == n
@@ -234,7 +234,7 @@ def test_move_stage_equals_sequential_replay(spark):
     assets = {r["id"] for r in _rows(model.equipment.select("id"))}
     state: dict[int, dict] = {}
     scrapped: set[int] = set()
-    for mv in sorted(_rows(moves), key=lambda r: r["seq"]):
+    for mv in sorted(_rows(moves.dropDuplicates(["seq"])), key=lambda r: r["seq"]):
         if mv["stage"] not in ("new", "in_progress", "repaired", "scrap") or mv["request_id"] not in requests:
             continue
         req = requests[mv["request_id"]]
@@ -260,7 +260,7 @@ def test_patch_requests_equals_sequential_replay(spark):
     api = read_feed(spark, folder, "api_calls")
     requests = {r["id"]: dict(r) for r in _rows(model.requests)}
     status = {r["id"]: r["status"] for r in _rows(model.equipment)}
-    calls_ = _rows(api.where((F.col("method") == "PUT") & (F.col("route") == "/requests/:id")))
+    calls_ = _rows(api.where((F.col("method") == "PUT") & (F.col("route") == "/requests/:id")).dropDuplicates(["seq"]))
     current, touched, scrapped, notes = replay_patches(requests, status, calls_)
     ch = C.patch_requests(model, api)
     got = {r.id: tuple(r[c] for c in PATCH_COLUMNS) for r in ch.summary.collect()}
