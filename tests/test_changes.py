@@ -293,6 +293,35 @@ def test_change_log_windows_keep_cross_feed_order(spark, m):
     assert [r.note for r in final.request_notes.where(F.col("request_id") == 5).collect()] == ["on the new request"]
 
 
+def test_change_log_follows_arrival_order_across_feeds(spark, m):
+    import tempfile
+    from upkeep.plans.change_log import replay
+
+    def at(hours):
+        return RECEIVED + dt.timedelta(hours=hours)
+
+    # Asset 2 is scrapped through request 2 after hour 4; the calls are made up for this test.
+    assert m.requests.where("id = 2").first().equipment_id is not None
+    asset = m.requests.where("id = 2").first().equipment_id
+    intake = frame(spark, "request_intake", [
+        (1, 1, "before the scrap", None, None, asset, None, None, None, None, at(3)),
+        (2, 1, "after the scrap", None, None, asset, None, None, None, None, at(5))])
+    moves = frame(spark, "stage_moves", [
+        (1, 1, 3, "in_progress", None, at(1)), (2, 2, 3, "scrap", None, at(4)), (3, 2, 3, "new", None, at(8))])
+    api = frame(spark, "api_calls", [
+        (1, "PUT", "/requests/:id", 1, None, 1, '{"stage": "repaired"}', at(2)),
+        (2, "POST", "/requests/:id/notes", 2, None, 1, '{"note": "in time"}', at(5)),
+        (3, "DELETE", "/requests/:id", 2, None, 1, None, at(6)),
+        (4, "POST", "/requests/:id/notes", 2, None, 1, '{"note": "too late"}', at(7))])
+    final, rejects = replay(spark, m, intake, moves, api, tempfile.mkdtemp(prefix="log-", dir="/tmp"))
+    assert {tuple(r) for r in rejects.collect()} == {
+        ("create_requests", 2, "scrapped_equipment"), ("move_stage", 3, "unknown_request"), ("add_notes", 4, "unknown_request")}
+    reqs = {r.id: r for r in final.requests.collect()}
+    assert reqs[1].stage == "repaired" and reqs[1].completed_date == at(2).date() and 2 not in reqs
+    assert "before the scrap" in {r.subject for r in reqs.values()}
+    assert final.equipment.where(F.col("id") == asset).first().status == "scrapped"
+
+
 def test_no_orphans_after_any_delete(spark, m):
     from upkeep.operators.quality import check_foreign_keys, check_required, check_unique
 

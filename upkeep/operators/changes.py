@@ -12,7 +12,7 @@ the table's highest id + 1 (`assign_ids`).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ from upkeep.functions.text import uri_component
 from upkeep.model import Model
 from upkeep.operators.quality import assign_ids, start_after
 from upkeep.operators.ranking import last_before, quantile_bucket
-from upkeep.operators.views import join_key, left_join
+from upkeep.operators.views import join_key, left_join, spread_column
 from upkeep.schema import CATEGORIES, COLUMNS, PRIORITIES, ROLES, SCRAP_NOTE, STAGES, STATUSES, TYPES, \
     column_names
 from upkeep.session import checkpoint_root
@@ -62,7 +62,7 @@ def kind(reason: str = "reason") -> Column:
 def exists_in(df: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
     """Left join a `flag` that is true when `df[column]` is an id of `parent`."""
     ids = parent.select(F.col("id").alias("_key"), F.lit(True).alias(flag))
-    return df.withColumn("_key", join_key(column, df.columns[0])).join(ids, "_key", "left").drop("_key")
+    return df.withColumn("_key", join_key(column, spread_column(df))).join(ids, "_key", "left").drop("_key")
 
 
 def pinned(df: DataFrame) -> DataFrame:
@@ -120,8 +120,12 @@ def delete_ids(api_calls: DataFrame, route: str) -> DataFrame:
 
 # --- requests ----------------------------------------------------------------
 
-def create_requests(m: Model, intake: DataFrame) -> Change:
-    """Validate request submissions, auto-fill team and assignee from the asset, append them."""
+def create_requests(m: Model, intake: DataFrame, assets: DataFrame | None = None) -> Change:
+    """Validate request submissions, auto-fill team and assignee from the asset, append them.
+
+    `assets` gives each submission's asset as it was at that moment (seq and the
+    `_asset_*` columns); without it the asset is read from the model.
+    """
     b = intake.dropDuplicates(["seq"]).select(
         "seq", "actor_id", "subject", blank_to_null("description").alias("description"),
         F.coalesce(blank_to_null("type"), F.lit("corrective")).alias("type"),
@@ -133,7 +137,8 @@ def create_requests(m: Model, intake: DataFrame) -> Change:
     asset = m.equipment.select(F.col("id").alias("equipment_id"), F.col("team_id").alias("_asset_team"),
                                F.col("default_technician_id").alias("_asset_tech"),
                                F.col("status").alias("_asset_status"), F.lit(True).alias("_asset_found"))
-    d = left_join(b, asset, "equipment_id").select(
+    d = left_join(b, asset, "equipment_id") if assets is None else b.join(assets, "seq", "left")
+    d = d.select(
         "*", F.coalesce("given_team_id", "_asset_team").alias("team_id"),
         F.coalesce("given_assigned_to", "_asset_tech").alias("assigned_to"),
         F.col("actor_id").alias("created_by"))
@@ -248,6 +253,11 @@ PATCH_FIELDS = ("subject", "description", "type", "equipment_id", "team_id", "as
 _PATCH_ENUMS = {"type": TYPES, "priority": PRIORITIES, "stage": STAGES}
 
 
+# What an update or move of a request comes down to, with the request's stored asset and stage.
+CHANGE_COLUMNS = ("seq", "request_id", "actor_id", "received_at", *PATCH_FIELDS, *(f"{f}_set" for f in PATCH_FIELDS),
+                  "_snap_asset", "_snap_stage", "reason")
+
+
 def _typed(f: str, text: Column) -> Column:
     if f in ("equipment_id", "team_id", "assigned_to"):
         return J.as_long(text)
@@ -258,13 +268,11 @@ def _typed(f: str, text: Column) -> Column:
     return text
 
 
-def patch_requests(m: Model, api_calls: DataFrame) -> Change:
-    """Partial request updates: absent keeps, null clears, later seq wins per field.
+def decide_patches(m: Model, api_calls: DataFrame, assets: DataFrame | None = None) -> DataFrame:
+    """Typed fields and the reject reason of each partial request update.
 
-    A row moving the stage into 'repaired' stamps completed_date; into
-    'scrap' it scraps the asset the request had before that row and adds a
-    note.  "Before that row" comes from a segmented scan over the accepted
-    rows of the same request (`last_before`), falling back to the snapshot.
+    `assets` gives each row's new asset as it was at that moment (seq and the
+    `_asset_*` columns); with it, a row may not name an asset that is not there.
     """
     c = calls(api_calls, "PUT", "/requests/:id").select(
         "seq", F.col("path_id").alias("request_id"), "actor_id", "received_at", "_m")
@@ -281,31 +289,67 @@ def patch_requests(m: Model, api_calls: DataFrame) -> Change:
     d = c.select("*", *cols, invalid.alias("_invalid"))
     snap = m.requests.select(F.col("id").alias("request_id"), F.col("equipment_id").alias("_snap_asset"),
                              F.col("stage").alias("_snap_stage"), F.lit(True).alias("_known"))
-    target = m.equipment.select(F.col("id").alias("equipment_id"), F.col("status").alias("_target_status"))
-    d = left_join(left_join(d, snap, "request_id"), target, "equipment_id")
-    d = pinned(d.withColumn("reason", first_reason(
+    d = left_join(d, snap, "request_id")
+    if assets is None:
+        target = m.equipment.select(F.col("id").alias("equipment_id"), F.col("status").alias("_asset_status"))
+        d = left_join(d, target, "equipment_id").withColumn("_asset_found", F.lit(True))
+    else:
+        d = d.join(assets, "seq", "left")
+    return d.withColumn("reason", first_reason(
         (F.col("_m").isNull(), "malformed"),
         (F.col("_known").isNull(), "unknown_request"),
         (F.col("equipment_id_set") & F.col("equipment_id").isNotNull()
-         & (F.col("equipment_id") != F.col("_snap_asset")) & (F.col("_target_status") == "scrapped"),
+         & (F.col("equipment_id") != F.col("_snap_asset")) & (F.col("_asset_status") == "scrapped"),
          "scrapped_equipment"),
-        (F.col("_invalid"), "invalid_value"))))
+        (F.col("_invalid"), "invalid_value"),
+        (F.col("equipment_id").isNotNull() & F.col("_asset_found").isNull(), "unknown_equipment"))).select(
+        *CHANGE_COLUMNS, F.lit(False).alias("on_board"), F.col("received_at").cast("date").alias("repaired_on"))
+
+
+def decide_moves(m: Model, moves: DataFrame) -> DataFrame:
+    """Stage moves in the shape of partial updates that set only the stage."""
+    known = m.requests.select(F.col("id").alias("request_id"), F.col("equipment_id").alias("_snap_asset"),
+                              F.col("stage").alias("_snap_stage"), F.lit(True).alias("_known"))
+    types = dict(COLUMNS["requests"])
+    d = left_join(moves.dropDuplicates(["seq"]), known, "request_id").withColumn("reason", first_reason(
+        (F.col("stage").isNull() | ~F.col("stage").isin(*STAGES), "invalid_stage"),
+        (F.col("_known").isNull(), "unknown_request")))
+    blank = {f: F.lit(None).cast(types[f]) for f in PATCH_FIELDS if f != "stage"}
+    return d.withColumns(blank | {f"{f}_set": F.lit(f == "stage") for f in PATCH_FIELDS}).select(
+        *CHANGE_COLUMNS, F.lit(True).alias("on_board"), F.coalesce("ts", "received_at").cast("date").alias("repaired_on"))
+
+
+def patch_requests(m: Model, api_calls: DataFrame) -> Change:
+    """Partial request updates: absent keeps, null clears, later seq wins per field."""
+    change, _ = change_requests(m, decide_patches(m, api_calls))
+    return replace(change, rejects=change.rejects.drop("on_board"))
+
+
+def change_requests(m: Model, decided: DataFrame) -> tuple[Change, DataFrame]:
+    """Apply decided updates and moves in `seq` order; also returns the accepted rows with their effects.
+
+    A row moving the stage into 'repaired' stamps completed_date; into
+    'scrap' it scraps the asset the request had before that row and adds a
+    note.  A move on the board does so even where the stage stays the same.
+    "Before that row" comes from a segmented scan over the accepted
+    rows of the same request (`last_before`), falling back to the snapshot.
+    """
+    d = pinned(decided)
     acc = d.where(F.col("reason").isNull())
     scanned = last_before(acc, ["request_id"], "seq", quantile_bucket(acc, "seq"), ["stage", "equipment_id"])
     prev_stage = F.when(F.col("prev_stage").isNotNull(), F.col("prev_stage.v")).otherwise(F.col("_snap_stage"))
     prev_asset = F.when(F.col("prev_equipment_id").isNotNull(), F.col("prev_equipment_id.v")).otherwise(
         F.col("_snap_asset"))
     scanned = scanned.select(
-        "*", (F.col("stage_set") & (F.col("stage") == "repaired") & ~prev_stage.eqNullSafe("repaired"))
-        .alias("_repairs"),
-        (F.col("stage_set") & (F.col("stage") == "scrap") & ~prev_stage.eqNullSafe("scrap")).alias("_scraps"),
+        "*", *[(F.col("stage_set") & (F.col("stage") == stage) & (F.col("on_board") | ~prev_stage.eqNullSafe(stage)))
+               .alias(name) for name, stage in (("_repairs", "repaired"), ("_scraps", "scrap"))],
         prev_asset.alias("_prior_asset"))
     scanned = pinned(scanned)
     latest = scanned.groupBy("request_id").agg(
         *[F.max(F.when(F.col(f"{f}_set"), F.struct(F.col("seq"), F.col(f).alias("v")))).alias(f"_w_{f}")
           for f in PATCH_FIELDS],
         F.max(F.struct("seq", "received_at")).alias("_last"),
-        F.max(F.when(F.col("_repairs"), F.struct(F.col("seq"), F.col("received_at").cast("date").alias("d"))))
+        F.max(F.when(F.col("_repairs"), F.struct(F.col("seq"), F.col("repaired_on").alias("d"))))
         .alias("_stamp"))
     base = m.requests.join(latest.withColumnRenamed("request_id", "id"), "id", "inner")
     updated = base.select(
@@ -323,9 +367,10 @@ def patch_requests(m: Model, api_calls: DataFrame) -> Change:
     summary = updated.select(
         "id", "subject", "description", "type", "equipment_id", "team_id", "assigned_to", "scheduled_date",
         "duration", "priority", "stage", "completed_date", "updated_at")
-    return Change(m.with_tables(requests=requests, equipment=equipment, request_notes=notes), summary,
-                  d.where(F.col("reason").isNotNull()).select("seq", "reason"),
-                  ("requests", "equipment", "request_notes"))
+    rejects = d.where(F.col("reason").isNotNull()).select(
+        "seq", "reason", "on_board")
+    return Change(m.with_tables(requests=requests, equipment=equipment, request_notes=notes), summary, rejects,
+                  ("requests", "equipment", "request_notes")), scanned
 
 
 def add_notes(m: Model, api_calls: DataFrame) -> Change:

@@ -49,6 +49,14 @@ def calendar_order() -> tuple[Column, ...]:
 NULL_SPREAD = 4096
 
 
+def spread_column(df: DataFrame) -> str:
+    """The column whose hash spreads rows with a NULL key: the row's own number, else the first column.
+
+    After a join the first column is the join's key, which may be the same in most rows.
+    """
+    return next((c for c in ("seq", "id") if c in df.columns), df.columns[0])
+
+
 def join_key(column: str, spread: str) -> Column:
     """`column` as a join key, with NULLs spread over negative values that match no id.
 
@@ -63,8 +71,8 @@ def left_join(df: DataFrame, side: DataFrame, keys: str | list[str], spread: str
     """`df` left join `side` on equal `keys`, with rows holding a NULL key spread over tasks.
 
     A NULL key never matches, so such rows only need to pass through; a salt
-    taken from another column of the row (`spread`, default the first
-    column) sends them to many tasks instead of the one a NULL hashes to.
+    taken from another column of the row (`spread`, default the row's
+    seq or id) sends them to many tasks instead of the one a NULL hashes to.
     """
     ks = [keys] if isinstance(keys, str) else list(keys)
 
@@ -77,14 +85,14 @@ def left_join(df: DataFrame, side: DataFrame, keys: str | list[str], spread: str
         salt = F.when(missing, F.pmod(F.xxhash64(F.col(by)), F.lit(NULL_SPREAD))).otherwise(F.lit(0))
         return frame.withColumn("_salt", salt)
 
-    joined = salted(df, spread or df.columns[0]).join(salted(side, side.columns[0]), [*ks, "_salt"], "left")
+    joined = salted(df, spread or spread_column(df)).join(salted(side, side.columns[0]), [*ks, "_salt"], "left")
     return joined.drop("_salt")
 
 
 def lookup(df: DataFrame, fk: str, dim: DataFrame, **columns: str) -> DataFrame:
     """Left join `dim` on `dim.id == df[fk]`, adding `out=dim_column` pairs (ids are unique)."""
     side = dim.select(F.col("id").alias("_key"), *[F.col(src).alias(out) for out, src in columns.items()])
-    keyed = df.withColumn("_key", join_key(fk, df.columns[0]))
+    keyed = df.withColumn("_key", join_key(fk, spread_column(df)))
     return keyed.join(side, on="_key", how="left").drop("_key")
 
 
