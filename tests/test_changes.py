@@ -322,6 +322,66 @@ def test_change_log_follows_arrival_order_across_feeds(spark, m):
     assert final.equipment.where(F.col("id") == asset).first().status == "scrapped"
 
 
+def test_replace_equipment_gives_a_serial_to_one_asset(spark, m):
+    from upkeep.operators.quality import check_unique
+
+    ch = C.replace_equipment(m, calls(spark, [
+        (1, "PUT", "/equipment/:id", 1, '{"name": "Lathe 2", "serial_number": "SN-9", "category": "machine", "status": "active"}'),
+        (2, "PUT", "/equipment/:id", 3, '{"name": "Laptop 2", "serial_number": "SN-9", "category": "computer", "status": "active"}'),
+        (3, "PUT", "/equipment/:id", 4, '{"name": "Van 2", "serial_number": "SN-2", "category": "vehicle", "status": "active"}'),
+        (4, "PUT", "/equipment/:id", 99, '{"name": "Nobody", "serial_number": "SN-7", "category": "vehicle", "status": "active"}'),
+        (5, "PUT", "/equipment/:id", 4, '{"name": "Van 3", "serial_number": "SN-7", "category": "vehicle", "status": "active"}')]))
+    assert {tuple(r) for r in ch.rejects.collect()} == {(2, "duplicate_serial"), (3, "duplicate_serial")}
+    after = {r.id: r for r in ch.model.equipment.collect()}
+    assert {k: (r.name, r.serial_number) for k, r in after.items()} == {
+        1: ("Lathe 2", "SN-9"), 2: ("Press", "SN-2"), 3: ("Laptop", "SN-3"), 4: ("Van 3", "SN-7"), 5: ("Old pump", "SN-5")}
+    assert after[1].location is None and after[1].team_id is None
+    assert check_unique(ch.model).count() == 0
+
+
+def test_replace_users_gives_an_email_to_one_user(spark, m):
+    from upkeep.operators.quality import check_unique
+
+    # The addresses are made up for the test.
+    ch = C.replace_users(m, calls(spark, [
+        (1, "PUT", "/users/:id", 1, '{"name": "Mara", "email": "new@example.test", "role": "manager"}'),
+        (2, "PUT", "/users/:id", 2, '{"name": "Ivo", "email": "new@example.test", "role": "technician"}'),
+        (3, "PUT", "/users/:id", 3, '{"name": "Ada", "email": "tom@example.test", "role": "technician"}'),
+        (4, "PUT", "/users/:id", 4, '{"name": "", "email": "tom@example.test"}'),
+        (5, "PUT", "/users/:id", 1, '{"name": "Mara L", "email": "new@example.test", "role": "manager"}')]))
+    assert {tuple(r) for r in ch.rejects.collect()} == {(2, "email_taken"), (3, "email_taken"), (4, "invalid_value")}
+    after = {r.id: r for r in ch.model.users.collect()}
+    assert (after[1].name, after[1].email, after[1].password_hash) == ("Mara L", "new@example.test", "hash-1")
+    assert after[2].email == "ivo@example.test"
+    assert check_unique(ch.model).count() == 0
+
+
+def test_rename_departments_keeps_the_last_name(spark, m):
+    ch = C.rename_departments(m, calls(spark, [
+        (1, "PUT", "/departments/:id", 2, '{"name": "Systems"}'), (2, "PUT", "/departments/:id", 2, '{"name": "Computing"}'),
+        (3, "PUT", "/departments/:id", 3, '{"name": ""}'), (4, "PUT", "/departments/:id", 99, '{"name": "Nowhere"}')]))
+    assert [tuple(r) for r in ch.summary.collect()] == [(2, "Computing")]
+    assert [tuple(r) for r in ch.rejects.collect()] == [(3, "missing_name")]
+    assert {r.id: r.name for r in ch.model.departments.collect()} == {
+        1: "Production", 2: "Computing", 3: "Administration", 4: "Logistics", 5: "Maintenance"}
+
+
+def test_remove_members_removes_each_pair_once(spark, m):
+    pairs = spark.createDataFrame([(1, 2), (1, 2), (2, 4), (None, 3)], "team_id bigint, user_id bigint")
+    ch = C.remove_members(m, pairs)
+    assert [tuple(r) for r in ch.summary.collect()] == [(1, 2, 1)]
+    assert {(r.team_id, r.user_id) for r in ch.model.team_members.collect()} == {(2, 3), (3, 4)}
+
+
+def test_null_keys_spread_after_chained_joins(spark, m):
+    from upkeep.operators.views import left_join, spread_column
+
+    rows = spark.range(1000).selectExpr("cast(null as bigint) as team_id", "id as seq", "cast(null as bigint) as user_id")
+    joined = left_join(rows, m.teams.selectExpr("id as team_id", "name"), "team_id")
+    assert spread_column(joined) == "seq"
+    assert left_join(joined, m.users.selectExpr("id as user_id", "email"), "user_id").count() == 1000
+
+
 def test_no_orphans_after_any_delete(spark, m):
     from upkeep.operators.quality import check_foreign_keys, check_required, check_unique
 

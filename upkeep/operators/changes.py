@@ -430,7 +430,9 @@ def create_equipment(m: Model, api_calls: DataFrame) -> Change:
     c = calls(api_calls, "POST", "/equipment").select("seq", "received_at", "_m")
     fields = [f for f in EQUIPMENT_FIELDS if f != "status"]
     d = _decode_fields(c, fields, {})
-    d = d.withColumn("category", F.coalesce(blank_to_null("category"), F.lit("other")))
+    # Serial numbers are unique, so an empty one is stored as none.
+    d = d.withColumns({"category": F.coalesce(blank_to_null("category"), F.lit("other")),
+                       "serial_number": blank_to_null("serial_number")})
     taken = (m.equipment.where(F.col("serial_number").isNotNull() & (F.col("serial_number") != ""))
              .select("serial_number").distinct().withColumn("_taken", F.lit(True)))
     d = left_join(d, taken, "serial_number")
@@ -457,6 +459,14 @@ def create_equipment(m: Model, api_calls: DataFrame) -> Change:
                   d.where(~ok).select("seq", "reason"), ("equipment",))
 
 
+def _one_claim(d: DataFrame, table: DataFrame, column: str, taken: str) -> DataFrame:
+    """Refuse rows that give one row's new `column` value to another row: the first to claim a value keeps it."""
+    claims = (d.where(F.col("reason").isNull() & F.col(column).isNotNull()).join(table.select("id"), "id", "left_semi")
+              .groupBy(column).agg(F.min(F.struct("seq", "id")).alias("_first")))
+    return left_join(d, claims, column).withColumn("reason", F.coalesce(
+        "reason", F.when((F.col("_first.id") != F.col("id")) & (F.col("_first.seq") < F.col("seq")), F.lit(taken))))
+
+
 def replace_equipment(m: Model, api_calls: DataFrame) -> Change:
     """Full replacement of the 12 editable columns; absent keys become NULL."""
     c = calls(api_calls, "PUT", "/equipment/:id").select(
@@ -466,10 +476,11 @@ def replace_equipment(m: Model, api_calls: DataFrame) -> Change:
                .groupBy("serial_number").agg(F.min("id").alias("_h1"), F.max("id").alias("_h2")))
     d = left_join(d, holders, "serial_number")
     held_by_other = F.col("_h1").isNotNull() & ((F.col("_h1") != F.col("id")) | (F.col("_h2") != F.col("id")))
-    d = pinned(d.withColumn("reason", first_reason(
+    d = d.withColumn("reason", first_reason(
         (F.col("_m").isNull(), "malformed"),
         (F.col("_invalid"), "invalid_value"),
-        (held_by_other, "duplicate_serial"))))
+        (held_by_other, "duplicate_serial")))
+    d = pinned(_one_claim(d, m.equipment, "serial_number", "duplicate_serial"))
     acc = d.where(F.col("reason").isNull()).join(m.equipment.select("id"), "id", "left_semi")
     last = last_per_key(acc, "id", [*EQUIPMENT_FIELDS, "received_at"])
     base = m.equipment.select("id", "created_at").join(last, "id", "inner")
@@ -683,8 +694,9 @@ def replace_users(m: Model, api_calls: DataFrame) -> Change:
     bad = (F.col("name").isNull() | (F.col("name") == "") | F.col("email").isNull() | (F.col("email") == "")
            | (F.col("role").isNotNull() & ~F.col("role").isin(*ROLES)))
     other = F.col("_h1").isNotNull() & ((F.col("_h1") != F.col("id")) | (F.col("_h2") != F.col("id")))
-    d = pinned(d.withColumn("reason", first_reason((F.col("_m").isNull(), "malformed"), (bad, "invalid_value"),
-                                                   (other, "email_taken"))))
+    d = d.withColumn("reason", first_reason((F.col("_m").isNull(), "malformed"), (bad, "invalid_value"),
+                                            (other, "email_taken")))
+    d = pinned(_one_claim(d, m.users, "email", "email_taken"))
     acc = d.where(F.col("reason").isNull()).join(m.users.select("id"), "id", "left_semi")
     last = last_per_key(acc, "id", ["name", "email", "role", "avatar", "received_at"])
     updated = (m.users.select("id", "password_hash", "created_at").join(last, "id")

@@ -112,7 +112,7 @@ def users_list(m: Model) -> DataFrame:
 
 def users_lookup(m: Model, ids: DataFrame) -> DataFrame:
     """Users whose id appears in `ids.id`; repeated or unknown keys add nothing."""
-    return users_list(m).join(ids.select("id"), on="id", how="left_semi")
+    return users_list(m).join(ids.select("id").distinct(), on="id", how="left_semi")
 
 
 def users_assignable(m: Model) -> DataFrame:
@@ -179,7 +179,7 @@ def equipment_catalog(m: Model) -> DataFrame:
 
 def equipment_detail(m: Model, ids: DataFrame) -> DataFrame:
     """The catalog restricted to keys in `ids.id`, filtering before the joins."""
-    keys = ids.select("id")
+    keys = ids.select("id").distinct()
     narrowed = m.with_tables(equipment=m.equipment.join(keys, "id", "left_semi"),
                              requests=m.requests.join(keys.withColumnRenamed("id", "equipment_id"),
                                                       "equipment_id", "left_semi"))
