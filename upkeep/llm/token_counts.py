@@ -51,7 +51,8 @@ def _whole(kind: str, spec: bytes):
 
 def _frequent(docs: DataFrame, spec: str) -> dict[str, int]:
     coder = byte_level_encoder(spec)
-    texts = docs.select(F.substring("text", 1, SAMPLED_CHARACTERS)).where("text is not null").limit(SAMPLED).toLocalIterator()
+    # take() stops at the first partitions that suffice, where a limit would shuffle this many rows of each.
+    texts = docs.where("text is not null").select(F.substring("text", 1, SAMPLED_CHARACTERS)).take(SAMPLED)
     counts = Counter(chain.from_iterable(islice(text.split(" "), 1, None) for (text,) in texts))
     return {piece: len(coder.plain(" " + piece)) for piece, _ in counts.most_common(FREQUENT)}
 
