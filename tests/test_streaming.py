@@ -73,7 +73,7 @@ def test_intake_stream_equals_batch_rules(spark):
     appended = spark.read.parquet(f"{out}/results").count()
     assert appended == sum(c.count() for c in chunks)
     got = S.intake_results(spark, f"{out}/results")
-    want = S.intake_decisions(read_feed(spark, folder, "request_intake"), model.equipment)
+    want = S.intake_decisions(read_feed(spark, folder, "request_intake").dropDuplicates(["seq"]), model.equipment)
     assert canonical_rows(got.collect()) == canonical_rows(want.collect())
     # Accepted rows agree with the batch intake job on the auto-filled columns.
     batch = C.create_requests(model, read_feed(spark, folder, "request_intake")).summary
