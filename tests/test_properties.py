@@ -65,7 +65,7 @@ def test_move_stage_equals_replay(spark, moves):
 @given(seqs=st.sets(st.integers(-10 ** 15, 10 ** 15), min_size=1, max_size=300), parts=st.integers(1, 9))
 def test_assign_ids_are_dense_in_seq_order(spark, seqs, parts):
     df = spark.createDataFrame([(s,) for s in seqs], "seq bigint").repartition(parts)
-    got = {r.seq: r.id for r in assign_ids(df, 7, buckets=8).collect()}
+    got = {r.seq: r.id for r in assign_ids(df, 7).collect()}
     assert got == {s: 7 + k for k, s in enumerate(sorted(seqs))}
 
 

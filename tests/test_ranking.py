@@ -1,16 +1,18 @@
-"""Bucketed ranking, dense ids and the segmented scan against brute-force answers."""
+"""Ranking in sorted parts, dense ids and the segmented scan against brute-force answers."""
 
 from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from upkeep.model import read_feed, read_table
 from upkeep.operators.quality import assign_ids
-from upkeep.operators.ranking import last_before, positions, quantile_bucket, range_bucket
+from upkeep.operators.ranking import last_before, positions
+from upkeep.operators.reports import kanban_lanes
 
 
 def test_positions_equal_row_number_with_a_hot_group(spark):
@@ -19,24 +21,34 @@ def test_positions_equal_row_number_with_a_hot_group(spark):
     rows = [(("hot" if rnd.random() < 0.7 else f"g{rnd.randint(0, 5)}"), rnd.randint(0, 50), i) for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, t int, id bigint")
     order = [F.col("t").desc(), F.col("id").desc()]
-    got = positions(df, ["g"], order, -F.floor(F.col("t") / 7), name="p").select("id", "p")
+    got = positions(df, ["g"], order, name="p").select("id", "p")
     want = df.select("id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("p"))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_range_bucket_is_monotone(spark):
-    df = spark.range(0, 1000).withColumn("b", range_bucket(F.col("id"), [100, 250, 250, 900]))
-    got = [r.b for r in df.orderBy("id").collect()]
-    assert got == sorted(got) and set(got) == {0, 1, 2, 3}
+@pytest.fixture(params=[3, 200])
+def parts(spark, request):
+    """Sorts into this many parts, which Spark may not merge."""
+    merge, count = "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions"
+    before = spark.conf.get(count)
+    spark.conf.set(merge, "false")
+    spark.conf.set(count, str(request.param))
+    yield request.param
+    spark.conf.unset(merge)
+    spark.conf.set(count, before)
 
 
-def test_assign_ids_dense_and_independent_of_partitioning(spark):
+def test_assign_ids_dense_for_any_number_of_parts(spark, parts):
     seqs = random.Random(3).sample(range(10 ** 12, 10 ** 12 + 10 ** 9), 3000)
-    base = spark.createDataFrame([(s,) for s in seqs], "seq bigint")
-    want = {s: 100 + k for k, s in enumerate(sorted(seqs))}
-    for parts in (1, 7, 32):
-        got = assign_ids(base.repartition(parts), 100, buckets=16).collect()
-        assert {r.seq: r.id for r in got} == want
+    got = assign_ids(spark.createDataFrame([(s,) for s in seqs], "seq bigint"), 100).collect()
+    assert {r.seq: r.id for r in got} == {s: 100 + k for k, s in enumerate(sorted(seqs))}
+
+
+def test_lanes_of_requests_created_at_one_time(spark, parts):
+    df = spark.range(1, 2001).select("id", F.lit("new").alias("stage"),
+                                     F.lit("2024-05-01 08:00:00").cast("timestamp_ntz").alias("created_at"))
+    got = {r.request_id: r.position for r in kanban_lanes(df).collect()}
+    assert got == {i: 2001 - i for i in range(1, 2001)}
 
 
 def test_assign_ids_on_the_intake_feed(spark):
@@ -47,7 +59,7 @@ def test_assign_ids_on_the_intake_feed(spark):
     assert [i for _, i in got] == list(range(start, start + len(got)))
 
 
-def test_last_before_matches_a_sequential_scan(spark):
+def test_last_before_matches_a_sequential_scan(spark, parts):
     rnd = random.Random(11)
     rows = []
     for seq in range(1500):
@@ -56,7 +68,7 @@ def test_last_before_matches_a_sequential_scan(spark):
         value = rnd.choice([None, "a", "b", "c"])
         rows.append((key, seq * 13, sets, value))
     df = spark.createDataFrame(rows, "k string, seq bigint, v_set boolean, v string")
-    got = last_before(df, ["k"], "seq", quantile_bucket(df, "seq", 8), ["v"])
+    got = last_before(df, ["k"], "seq", ["v"])
     got = {(r.k, r.seq): (None if r.prev_v is None else ("set", r.prev_v.v)) for r in got.collect()}
     last: dict[str, tuple | None] = {}
     for k, seq, sets, value in sorted(rows, key=lambda r: r[1]):

@@ -23,11 +23,11 @@ from upkeep.functions.predicates import blank_to_null, zero_to_null
 from upkeep.functions.text import uri_component
 from upkeep.model import Model
 from upkeep.operators.quality import assign_ids, start_after
-from upkeep.operators.ranking import last_before, quantile_bucket
+from upkeep.operators.ranking import last_before
 from upkeep.operators.views import join_key, left_join, spread_column
 from upkeep.schema import CATEGORIES, COLUMNS, PRIORITIES, ROLES, SCRAP_NOTE, STAGES, STATUSES, TYPES, \
     column_names
-from upkeep.session import checkpoint_root
+from upkeep.session import pinned
 
 
 @dataclass(frozen=True)
@@ -65,13 +65,6 @@ def exists_in(df: DataFrame, column: str, parent: DataFrame, flag: str) -> DataF
     return df.withColumn("_key", join_key(column, spread_column(df))).join(ids, "_key", "left").drop("_key")
 
 
-def pinned(df: DataFrame) -> DataFrame:
-    """Checkpoint a batch that several plans read, so it is computed once and
-    survives the loss of an executor (written under spark.checkpoint.dir)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def with_new_ids(accepted: DataFrame, table: DataFrame, order: str | Sequence[str] = "seq") -> DataFrame:
     """`accepted` with ids dense in `order` after the table's highest id."""
     return assign_ids(accepted, start_after(table), order=order)
@@ -82,6 +75,17 @@ def rows_of(table: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in COLUMNS[table]])
 
 
+def with_changes(table: str, base: DataFrame, changes: DataFrame, **new: Column) -> DataFrame:
+    """`base` with the columns in `new` set on the rows that `changes` (one row per id) names; others stay.
+
+    One left join, so the table is read and shuffled once.
+    """
+    hit = base.join(changes.withColumn("_hit", F.lit(True)), "id", "left")
+    return rows_of(table, hit.select(*[
+        F.when(F.col("_hit"), new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c)
+        for c in column_names(table)]))
+
+
 def replace_rows(table: str, base: DataFrame, updated: DataFrame) -> DataFrame:
     """`base` with the rows of `updated` (same id) swapped in."""
     keep = base.join(updated.select("id"), "id", "left_anti")
@@ -187,24 +191,38 @@ def scrap_assets(equipment: DataFrame, asset_ids: DataFrame) -> DataFrame:
         "status", F.when(F.col("_scrap"), F.lit("scrapped")).otherwise(F.col("status"))))
 
 
+# Columns of a request that a move sets.
+MOVED = ("stage", "updated_at", "completed_date")
+
+
+def latest_moves(accepted: DataFrame) -> DataFrame:
+    """What accepted moves make of each request, and the seq that decided it.
+
+    `accepted` carries the request's stored asset and completion date (`_asset`, `_completed`).
+    """
+    stamp = F.when(F.col("stage") == "repaired",
+                   F.struct(F.col("seq"), F.coalesce("ts", "received_at").cast("date").alias("d")))
+    return accepted.groupBy("request_id").agg(
+        F.max(F.struct("seq", "stage", "received_at")).alias("_last"), F.max(stamp).alias("_stamp"),
+        F.max("_completed").alias("_completed"), F.max("_asset").alias("_asset"),
+        F.count(F.lit(1)).alias("accepted_moves"),
+        F.count(F.when(F.col("stage") == "scrap", 1)).alias("scrap_notes")).select(
+        "request_id", "_asset", F.col("_last.stage").alias("stage"), F.col("_last.received_at").alias("updated_at"),
+        F.coalesce("_stamp.d", "_completed").alias("completed_date"), "accepted_moves", "scrap_notes",
+        F.col("_last.seq").alias("moved_seq"), F.col("_stamp.seq").alias("repaired_seq"))
+
+
 def move_stage(m: Model, moves: DataFrame) -> Change:
     """Apply stage moves: final stage, completion stamps, scrapped assets and scrap notes."""
     mv = moves.dropDuplicates(["seq"]).select("seq", "request_id", "actor_id", "stage", "ts", "received_at")
     known = m.requests.select(F.col("id").alias("request_id"), F.col("equipment_id").alias("_asset"),
-                              F.lit(True).alias("_known"))
+                              F.col("completed_date").alias("_completed"), F.lit(True).alias("_known"))
     d = mv.join(known, "request_id", "left").withColumn("reason", first_reason(
         (F.col("stage").isNull() | ~F.col("stage").isin(*STAGES), "invalid_stage"),
         (F.col("_known").isNull(), "unknown_request")))
     d = pinned(d)
     acc = d.where(F.col("reason").isNull())
-    stamp = F.when(F.col("stage") == "repaired",
-                   F.struct(F.col("seq"), F.coalesce("ts", "received_at").cast("date").alias("d")))
-    per_request = acc.groupBy("request_id").agg(
-        F.max(F.struct("seq", "stage", "received_at")).alias("_last"),
-        F.max(stamp).alias("_stamp"),
-        F.count(F.lit(1)).alias("accepted_moves"),
-        F.count(F.when(F.col("stage") == "scrap", 1)).alias("scrap_notes"),
-        F.max("_asset").alias("_asset"))
+    per_request = latest_moves(acc)
     scrap_events = acc.where(F.col("stage") == "scrap")
     scrapped = (scrap_events.select(F.col("_asset").alias("id")).distinct()
                 .join(m.equipment.select("id"), "id", "left_semi"))
@@ -213,19 +231,10 @@ def move_stage(m: Model, moves: DataFrame) -> Change:
         rows_of("request_notes", scrap_notes(scrap_events, m.request_notes)))
     flagged = per_request.join(scrapped.select(F.col("id").alias("_asset"), F.lit(True).alias("_hit")),
                                "_asset", "left")
-    summary = flagged.select(
-        "request_id", F.col("_last.stage").alias("stage"), F.col("_last.received_at").alias("updated_at"),
-        F.col("_stamp.d").alias("_stamped"), "accepted_moves", "scrap_notes",
-        F.coalesce("_hit", F.lit(False)).alias("asset_scrapped"))
-    moved = summary.select(F.col("request_id").alias("id"), F.col("stage").alias("_stage"),
-                           F.col("updated_at").alias("_updated_at"), "_stamped")
-    updated = m.requests.join(moved, "id", "inner").select(
-        *[c for c in column_names("requests") if c not in ("stage", "updated_at", "completed_date")],
-        F.col("_stage").alias("stage"), F.col("_updated_at").alias("updated_at"),
-        F.coalesce("_stamped", "completed_date").alias("completed_date"))
-    requests = replace_rows("requests", m.requests, updated)
-    summary = summary.join(updated.select(F.col("id").alias("request_id"), "completed_date"), "request_id").select(
-        "request_id", "stage", "updated_at", "completed_date", "accepted_moves", "scrap_notes", "asset_scrapped")
+    summary = flagged.select("request_id", "stage", "updated_at", "completed_date", "accepted_moves", "scrap_notes",
+                             F.coalesce("_hit", F.lit(False)).alias("asset_scrapped"))
+    requests = with_changes("requests", m.requests, per_request.select(
+        F.col("request_id").alias("id"), *[F.col(c).alias(f"_{c}") for c in MOVED]), **{c: F.col(f"_{c}") for c in MOVED})
     return Change(m.with_tables(requests=requests, equipment=equipment, request_notes=notes), summary,
                   d.where(F.col("reason").isNotNull()).select("seq", "reason"),
                   ("requests", "equipment", "request_notes"))
@@ -336,7 +345,7 @@ def change_requests(m: Model, decided: DataFrame) -> tuple[Change, DataFrame]:
     """
     d = pinned(decided)
     acc = d.where(F.col("reason").isNull())
-    scanned = last_before(acc, ["request_id"], "seq", quantile_bucket(acc, "seq"), ["stage", "equipment_id"])
+    scanned = last_before(acc, ["request_id"], "seq", ["stage", "equipment_id"])
     prev_stage = F.when(F.col("prev_stage").isNotNull(), F.col("prev_stage.v")).otherwise(F.col("_snap_stage"))
     prev_asset = F.when(F.col("prev_equipment_id").isNotNull(), F.col("prev_equipment_id.v")).otherwise(
         F.col("_snap_asset"))
@@ -351,20 +360,16 @@ def change_requests(m: Model, decided: DataFrame) -> tuple[Change, DataFrame]:
         F.max(F.struct("seq", "received_at")).alias("_last"),
         F.max(F.when(F.col("_repairs"), F.struct(F.col("seq"), F.col("repaired_on").alias("d"))))
         .alias("_stamp"))
-    base = m.requests.join(latest.withColumnRenamed("request_id", "id"), "id", "inner")
-    updated = base.select(
-        *[F.when(F.col(f"_w_{f}").isNotNull(), F.col(f"_w_{f}.v")).otherwise(F.col(f)).alias(f)
-          if f in PATCH_FIELDS else
-          (F.coalesce(F.col("_stamp.d"), F.col(f)).alias(f) if f == "completed_date" else
-           (F.col("_last.received_at").alias(f) if f == "updated_at" else F.col(f)))
-          for f in column_names("requests")])
-    requests = replace_rows("requests", m.requests, updated)
+    new = {f: F.when(F.col(f"_w_{f}").isNotNull(), F.col(f"_w_{f}.v")).otherwise(F.col(f)) for f in PATCH_FIELDS}
+    new |= {"completed_date": F.coalesce("_stamp.d", "completed_date"), "updated_at": F.col("_last.received_at")}
+    latest = latest.withColumnRenamed("request_id", "id")
+    requests = with_changes("requests", m.requests, latest, **new)
     scraps = scanned.where(F.col("_scraps"))
     equipment = scrap_assets(m.equipment, scraps.select(F.col("_prior_asset").alias("id")).join(
         m.equipment.select("id"), "id", "left_semi"))
     notes = rows_of("request_notes", m.request_notes).unionByName(
         rows_of("request_notes", scrap_notes(scraps, m.request_notes)))
-    summary = updated.select(
+    summary = with_changes("requests", m.requests.join(latest.select("id"), "id", "left_semi"), latest, **new).select(
         "id", "subject", "description", "type", "equipment_id", "team_id", "assigned_to", "scheduled_date",
         "duration", "priority", "stage", "completed_date", "updated_at")
     rejects = d.where(F.col("reason").isNotNull()).select(

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from upkeep.functions.dates import ntz
 from upkeep.functions.predicates import blank_to_null, zero_to_null
 from upkeep.model import Model
-from upkeep.operators.ranking import positions, quantile_bucket
+from upkeep.operators.ranking import positions
 from upkeep.schema import COLUMNS, DEFAULTS, ENUMS, FOREIGN_KEYS, MAX_LENGTH, REQUIRED, TABLES, UNIQUE
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -172,20 +172,16 @@ def next_id(table: DataFrame) -> Column:
 
 
 def assign_ids(batch: DataFrame, start: int | DataFrame, order: str | Sequence[str] = "seq",
-               name: str = "id", buckets: int | None = None) -> DataFrame:
+               name: str = "id") -> DataFrame:
     """Dense ids start, start+1, ... in `order`, independent of partitioning.
 
     `start` is a number or a one-row frame with column `start` (read as one
-    scalar on the driver).  Rows are cut
-    into quantile ranges of the first order column; each range is numbered on
-    its own and offset by the sizes of the ranges before it.
+    scalar on the driver).
     """
     order_cols = [order] if isinstance(order, str) else list(order)
-    bucket = quantile_bucket(batch, order_cols[0], buckets)
-    sort = [F.col(c) for c in order_cols]
     if isinstance(start, DataFrame):
         start = int(start.first()["start"])
-    return positions(batch, [], sort, bucket, name=name, start=start)
+    return positions(batch, [], [F.col(c) for c in order_cols], name=name, start=start)
 
 
 def start_after(table: DataFrame) -> DataFrame:

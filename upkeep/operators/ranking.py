@@ -5,11 +5,11 @@ Small top-k per group (`row_number() <= n`) lets Catalyst insert a
 the shuffle, so a hot group costs no more than a cold one.
 
 Full rankings of large groups (a board lane holds a quarter of all requests,
-one calendar day may hold a third) and global dense ids use `positions`:
-rows are cut into buckets that follow the sort order, bucket sizes are counted
-with a partial aggregate, a running sum over that small count table gives
-each bucket its offset, and `row_number` runs only inside a bucket.  No task
-ever sorts a whole group.
+one calendar day may hold a third) and global dense ids use `positions`: one
+distributed sort cuts the rows into parts of similar size, the parts' sizes are
+counted, a running sum over that small count table gives each part its offset,
+and a row's position is that offset plus its place in its part.  No task ever
+sorts a whole group, and the number of parts follows the shuffle partitions.
 """
 
 from __future__ import annotations
@@ -19,67 +19,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from upkeep.session import pinned
 
-def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], bucket: Column,
-              name: str = "position", start: int | Column = 1) -> DataFrame:
-    """Add 1-based (or `start`-based) dense positions within `group` following `order`.
 
-    `bucket` must be non-decreasing along `order` within a group (ascending
-    bucket order = sort order).  Group columns must not be NULL.  Without
-    groups, the running sum is a window over the whole count table, which
-    holds one row per bucket (at most MAX_BUCKETS for quantile buckets).
-    """
-    b = df.withColumn("_bucket", bucket)
-    keys = [*group, "_bucket"]
-    counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*keys).orderBy(*order)
-    first = start if isinstance(start, Column) else F.lit(start)
-    return (b.join(offsets, keys, "inner")
-            .withColumn(name, F.col("_offset") + F.row_number().over(inside) + first - 1)
-            .drop("_bucket", "_offset"))
-
-
-def range_bucket(c: Column, bounds: Sequence[float]) -> Column:
-    """Index of the range of `bounds` (sorted) that holds `c`, as a balanced CASE tree."""
-    uniq = sorted(set(bounds))
-
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(c < F.lit(uniq[mid]), node(lo, mid)).otherwise(node(mid + 1, hi))
-
-    return node(0, len(uniq)) if uniq else F.lit(0)
-
-
-# Largest number of ranges: the bucket expression is a balanced CASE tree, and
-# trees of about a thousand ranges no longer compile to one generated method.
-MAX_BUCKETS = 256
+# monotonically_increasing_id holds the partition's number above this many bits, the row's place below.
+PLACE_BITS = 33
 
 
-def default_buckets(df: DataFrame) -> int:
-    """Buckets for a global ranking: four per shuffle partition, between 64 and MAX_BUCKETS.
+def sorted_parts(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """`df` sorted over all tasks, with each row's part (`_part`, rising along `order`) and place in it (`_place`).
 
-    Shuffle partitions are sized to the data on a cluster, so the rows per
-    bucket grow slowly with the data; each bucket is one sorted task.
+    The result is checkpointed: the cuts between parts come from a sample, so they
+    must not be drawn again by a second reader or after the loss of an executor.
+    All columns are written; pass only those needed.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(64, min(MAX_BUCKETS, 4 * parts))
+    at = F.monotonically_increasing_id()
+    return pinned(df.orderBy(*order).withColumn("_at", at).select(
+        *df.columns, F.shiftright("_at", PLACE_BITS).alias("_part"),
+        F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("_place")))
 
 
-def quantile_bucket(df: DataFrame, column: str, buckets: int | None = None) -> Column:
-    """A bucket over `column` from approximate quantiles, so buckets hold similar row counts.
+def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+              name: str = "position", start: int = 1) -> DataFrame:
+    """Add dense positions from `start` within `group` following `order`.
 
-    Only the `buckets - 1` boundaries reach the driver.
+    Group columns must not be NULL.  Rows that tie in `order` get positions in any order.
     """
-    buckets = default_buckets(df) if buckets is None else buckets
-    if buckets <= 1:
-        return F.lit(0)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.approxQuantile(column, probs, 1.0 / (4 * buckets))
-    return range_bucket(F.col(column), bounds)
+    parts = sorted_parts(df, [*[F.col(g) for g in group], *order])
+    keys = [*group, "_part"]
+    counts = parts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
+    if not group:
+        offsets = F.broadcast(offsets)  # one row per shuffle partition
+    return (parts.join(offsets, keys, "inner").withColumn(name, F.col("_offset") + F.col("_place") + start)
+            .drop("_part", "_place", "_offset"))
 
 
 def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
@@ -102,8 +76,7 @@ def beside(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
 
 
-def last_before(df: DataFrame, group: Sequence[str], order: str, bucket: Column,
-                fields: Sequence[str]) -> DataFrame:
+def last_before(df: DataFrame, group: Sequence[str], order: str, fields: Sequence[str]) -> DataFrame:
     """For each row, the latest earlier value of each field within its group.
 
     A field `f` is "set" on rows where column `f_set` is true, with value `f`.
@@ -111,24 +84,23 @@ def last_before(df: DataFrame, group: Sequence[str], order: str, bucket: Column,
     row of the group in `order` (`v` may be NULL when NULL was set), or NULL
     when no earlier row set it.
 
-    This is a segmented scan: rows are bucketed along `order` (buckets
-    non-decreasing in it), scanned inside each bucket, and each bucket's last
-    set value is carried forward over the small table of buckets, so no task
-    holds a whole group.
+    This is a segmented scan: rows are sorted into parts, scanned inside each
+    part, and each part's last set value is carried forward over the small table
+    of parts, so no task holds a whole large group.
     """
-    b = df.withColumn("_bucket", bucket)
-    keys = [*group, "_bucket"]
+    b = sorted_parts(df, [*[F.col(g) for g in group], F.col(order)]).drop("_place")
+    keys = [*group, "_part"]
     inside = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     tagged = {f: F.when(F.col(f"{f}_set"), F.struct(F.col(order).alias("o"), F.col(f).alias("v")))
               for f in fields}
     for f, t in tagged.items():
         b = b.withColumn(f"_in_{f}", F.last(t, ignorenulls=True).over(inside))
-    per_bucket = b.groupBy(*keys).agg(*[F.max(t).alias(f"_last_{f}") for f, t in tagged.items()])
-    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, *[F.last(f"_last_{f}", ignorenulls=True).over(earlier).alias(f"_carry_{f}")
+    per_part = b.groupBy(*keys).agg(*[F.max(t).alias(f"_last_{f}") for f, t in tagged.items()])
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.select(*keys, *[F.last(f"_last_{f}", ignorenulls=True).over(earlier).alias(f"_carry_{f}")
                                        for f in fields])
     out = b.join(carry, keys, "inner")
     for f in fields:
         prev = F.coalesce(F.col(f"_in_{f}"), F.col(f"_carry_{f}"))
         out = out.withColumn(f"prev_{f}", F.when(prev.isNotNull(), F.struct(prev["v"].alias("v"))))
-    return out.drop("_bucket", *[f"_in_{f}" for f in fields], *[f"_carry_{f}" for f in fields])
+    return out.drop("_part", *[f"_in_{f}" for f in fields], *[f"_carry_{f}" for f in fields])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from upkeep.functions.dates import ntz
 from upkeep.functions.predicates import in_month, is_board_stage, is_open, is_overdue
 from upkeep.model import Model
-from upkeep.operators.ranking import beside, positions, quantile_bucket, top_n
+from upkeep.operators.ranking import beside, positions, top_n
 from upkeep.operators.views import lookup, memberships
 from upkeep.schema import STAGES
 
@@ -244,15 +244,11 @@ def severity(priority: str | Column = "priority") -> Column:
     return F.when(p == "critical", 0).when(p == "high", 1).when(p == "low", 3).otherwise(2)
 
 
-def calendar_day_agenda(requests: DataFrame, id_block: int = 1 << 16) -> DataFrame:
-    """Every event of each day ranked by severity, then id.
-
-    Buckets are (severity, id block), so even a day holding a third of all
-    requests is ranked in bounded slices.
-    """
-    df = requests.where(F.col("scheduled_date").isNotNull()).withColumn("_sev", severity())
-    bucket = F.struct(F.col("_sev"), F.floor(F.col("id") / id_block))
-    ranked = positions(df, ["scheduled_date"], [F.col("_sev"), F.col("id")], bucket, name="rank")
+def calendar_day_agenda(requests: DataFrame) -> DataFrame:
+    """Every event of each day ranked by severity, then id; even a day holding a third of all requests."""
+    df = requests.where(F.col("scheduled_date").isNotNull()).select(
+        "scheduled_date", "id", "priority", "stage", "subject")
+    ranked = positions(df, ["scheduled_date"], [severity(), F.col("id")], name="rank")
     return ranked.select("scheduled_date", F.col("rank").cast("int").alias("rank"),
                          F.col("id").alias("request_id"), "priority", "stage", "subject")
 
@@ -260,14 +256,8 @@ def calendar_day_agenda(requests: DataFrame, id_block: int = 1 << 16) -> DataFra
 def kanban_lanes(requests: DataFrame) -> DataFrame:
     """Position within each of the four lanes, newest first (created_at, then larger id); unknown times come last.
 
-    A lane holds about a quarter of all requests, so lanes are ranked in
-    buckets: approximate quantile ranges of the creation time, which stay
-    balanced even when one day holds a large share of the requests.
+    Columns stage, position, request_id; other fields join by id, so that only narrow rows are sorted.
     """
-    df = requests.where(is_board_stage()).withColumn(
-        "_age", F.timestamp_diff("MICROSECOND", F.col("created_at"), ntz(dt.datetime(9999, 12, 31))))
-    ranked = positions(df, ["stage"], [F.col("created_at").desc_nulls_last(), F.col("id").desc()],
-                       quantile_bucket(df, "_age"))
-    return ranked.select("stage", F.col("position").cast("bigint").alias("position"),
-                         F.col("id").alias("request_id"),
-                         *[c for c in df.columns if c not in ("stage", "id", "_age")])
+    df = requests.where(is_board_stage()).select("stage", "created_at", "id")
+    ranked = positions(df, ["stage"], [F.col("created_at").desc_nulls_last(), F.col("id").desc()])
+    return ranked.select("stage", F.col("position").cast("bigint").alias("position"), F.col("id").alias("request_id"))

@@ -22,8 +22,7 @@ def kanban_board(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> Data
     """Every card of the four lanes: lane, position, lane count and the card's display fields."""
     m = Model.load(spark, path)
     # Positions are ranked on the narrow request rows; the card fields join by id afterwards.
-    lanes = R.kanban_lanes(m.requests.select("id", "stage", "created_at")).select("stage", "position",
-                                                                                  "request_id")
+    lanes = R.kanban_lanes(m.requests)
     cards = E.request_cards(m, V.request_board(m, as_of)).select(
         F.col("id").alias("request_id"), "subject", "type", "priority", "priority_label", "initials",
         "first_name", "date_label", "equipment_name", "team_name", "is_overdue")

@@ -291,7 +291,7 @@ FROM requests WHERE scheduled_date IS NOT NULL
 
 
 def kanban_lanes(spark: SparkSession, path: str) -> DataFrame:
-    return R.kanban_lanes(Model.load(spark, path).requests).select("stage", "position", "request_id")
+    return R.kanban_lanes(Model.load(spark, path).requests)
 
 
 KANBAN_LANES_SQL = """
