@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +33,14 @@ def split_feed(spark, folder: str, feed: str, parts: int, late: bool = False) ->
     return target, [spark.createDataFrame(c, rows.schema) for c in chunks]
 
 
+def forget_last_batch(checkpoint: str) -> None:
+    """Leaves the checkpoint as if the stream had stopped before its last micro-batch was committed."""
+    commits = Path(checkpoint) / "commits"
+    last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def drop_into(df, folder: str, i: int) -> None:
     df.coalesce(1).write.parquet(f"{folder}/part-{i:03d}")
 
@@ -45,16 +54,20 @@ def test_stage_changes_stream_equals_batch_across_restart(spark, late):
     ck = f"{out}/checkpoint"
     for i, c in enumerate(chunks[:2]):
         drop_into(c, source, i)
-    S.stream_stage_changes(spark, f"{source}/*", model.requests, out, ck, files_per_trigger=1).awaitTermination()
+    S.stream_stage_changes(spark, f"{source}/*", model.requests, model.equipment, out, ck,
+                           files_per_trigger=1).awaitTermination()
+    forget_last_batch(ck)
     for i, c in enumerate(chunks[2:], start=2):
         drop_into(c, source, i)
-    S.stream_stage_changes(spark, f"{source}/*", model.requests, out, ck, files_per_trigger=1).awaitTermination()
-    got = S.stage_change_results(spark, out, model.requests, model.equipment)
-    batch = C.move_stage(model, read_feed(spark, folder, "stage_moves")).summary.drop("updated_at")
-    assert canonical_rows(got.collect()) == canonical_rows(batch.collect())
-    rejects = S.stage_change_rejects(spark, out)
-    assert canonical_rows(rejects.collect()) == canonical_rows(
-        C.move_stage(model, read_feed(spark, folder, "stage_moves")).rejects.collect())
+    S.stream_stage_changes(spark, f"{source}/*", model.requests, model.equipment, out, ck,
+                           files_per_trigger=1).awaitTermination()
+    got = S.stage_change_results(spark, out)
+    batch = C.move_stage(model, read_feed(spark, folder, "stage_moves"))
+    assert canonical_rows(got.collect()) == canonical_rows(batch.summary.drop("updated_at").collect())
+    assert canonical_rows(S.stage_change_rejects(spark, out).collect()) == canonical_rows(batch.rejects.collect())
+    merged = S.stage_change_tables(spark, out, model)
+    for table in batch.changed:
+        assert canonical_rows(merged.table(table).collect()) == canonical_rows(batch.model.table(table).collect())
 
 
 def test_intake_stream_equals_batch_rules(spark):
@@ -91,6 +104,7 @@ def test_kanban_counts_stream_equals_latest_moves(spark, late):
     drop_into(chunks[0], source, 0)
     S.stream_kanban_counts(spark, f"{source}/*", model.requests, out, f"{out}/ck",
                            files_per_trigger=1).awaitTermination()
+    forget_last_batch(f"{out}/ck")
     for i, c in enumerate(chunks[1:], start=1):
         drop_into(c, source, i)
     S.stream_kanban_counts(spark, f"{source}/*", model.requests, out, f"{out}/ck",

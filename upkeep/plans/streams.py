@@ -33,9 +33,9 @@ def stream_stage_changes(spark: SparkSession, path: str, out: str | None = None,
                          files_per_trigger: int | None = None) -> DataFrame:
     root = out or new_folder(spark, "stream_stage_changes")
     m = Model.load(spark, path)
-    S.stream_stage_changes(spark, feed_location(path, "stage_moves"), m.requests, root,
+    S.stream_stage_changes(spark, feed_location(path, "stage_moves"), m.requests, m.equipment, root,
                            f"{root}/checkpoint", files_per_trigger).awaitTermination()
-    return S.stage_change_results(spark, root, m.requests, m.equipment)
+    return S.stage_change_results(spark, root)
 
 
 def stream_kanban_counts(spark: SparkSession, path: str, out: str | None = None,

@@ -9,15 +9,14 @@ so no unbounded de-duplication state is kept in the stream.
 
 * `stream_request_intake`: stateless validation and auto-fill, appended to a
   Parquet file sink.
-* `stream_stage_changes`: per micro-batch, the accepted moves and rejects are
-  written to a folder named by the batch id (overwritten on retry, so a
-  replayed batch is idempotent); the per-request result is the same
-  aggregate as the batch job over all accepted moves, so arrival order across
-  micro-batches does not matter.
-* `stream_kanban_counts`: a per-request state keeps each request's latest
-  valid move (late arrivals included) and emits the lane change it causes;
-  after every micro-batch the four counts are the previous counts plus that
-  batch's changes.
+* `stream_stage_changes`: each micro-batch writes its decided moves, and the
+  requests, scrapped assets and scrap notes that they change, to folders named by
+  the batch id (overwritten on retry, so a replayed batch is idempotent).  Each
+  value keeps the seq that decided it, so late batches merge into the same tables
+  as the batch job makes.
+* `stream_kanban_counts`: each micro-batch is reduced to the latest valid move of
+  each request, compared with the stage known before it, and written with the new
+  counts; the counts are the previous ones plus that batch's changes.
 """
 
 from __future__ import annotations
@@ -28,7 +27,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from upkeep.functions.predicates import blank_to_null, zero_to_null
-from upkeep.operators.changes import first_reason, kind
+from upkeep.model import Model
+from upkeep.operators.changes import MOVED, first_reason, kind, latest_moves, rows_of, scrap_assets, scrap_notes, \
+    with_changes
 from upkeep.operators.reports import kanban_counts
 from upkeep.operators.views import left_join
 from upkeep.schema import SCHEMAS, STAGES
@@ -80,130 +81,147 @@ def intake_results(spark: SparkSession, out: str) -> DataFrame:
 
 # --- stage changes -----------------------------------------------------------------
 
+def batch_folder(out: str, table: str, batch_id: int) -> str:
+    return f"{out}/{table}/batch_id={batch_id}"
+
+
+def _written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All batches' rows of one table; none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _decide_moves(moves: DataFrame, requests: DataFrame) -> DataFrame:
-    known = requests.select(F.col("id").alias("request_id"), F.col("equipment_id").alias("asset_id"),
-                            F.lit(True).alias("_known"))
-    return moves.join(known, "request_id", "left").withColumn("reason", first_reason(
+    known = requests.select(F.col("id").alias("request_id"), F.col("equipment_id").alias("_asset"),
+                            F.col("completed_date").alias("_completed"), F.lit(True).alias("_known"))
+    return moves.dropDuplicates(["seq"]).join(known, "request_id", "left").withColumn("reason", first_reason(
         (F.col("stage").isNull() | ~F.col("stage").isin(*STAGES), "invalid_stage"),
         (F.col("_known").isNull(), "unknown_request"))).drop("_known")
 
 
-def stream_stage_changes(spark: SparkSession, source: str, requests: DataFrame, out: str, checkpoint: str,
-                         files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+DECIDED = "seq long, request_id long, stage string, reason string"
+# A changed request as after the batch, with the seq of the moves that set its stage and its completion date.
+CHANGED = ("request_id long, stage string, updated_at timestamp_ntz, completed_date date, moved_seq long, "
+           "repaired_seq long, equipment_id long")
+SCRAPPED = "id long, status string"
+NOTED = "seq long, request_id long, actor_id long, received_at timestamp_ntz"
+
+
+def stream_stage_changes(spark: SparkSession, source: str, requests: DataFrame, equipment: DataFrame, out: str,
+                         checkpoint: str, files_per_trigger: int | None = None,
+                         available_now: bool = True) -> StreamingQuery:
+    """Write what each micro-batch of moves changes below `out`: moves, requests, equipment, request_notes."""
     moves = feed_stream(spark, source, "stage_moves", files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decided = _decide_moves(batch, requests)
-        target = f"{out}/batches/batch_id={batch_id}"
-        decided.write.mode("overwrite").parquet(target)
+        decided = batch_folder(out, "moves", batch_id)
+        _decide_moves(batch, requests).write.mode("overwrite").parquet(decided)
+        accepted = batch.sparkSession.read.parquet(decided).where(F.col("reason").isNull())
+        scraps = accepted.where(F.col("stage") == "scrap")
+        hit = scraps.select(F.col("_asset").alias("id")).distinct()
+        for table, rows in (
+                ("requests", latest_moves(accepted).select(
+                    *MOVED, "request_id", "moved_seq", "repaired_seq", F.col("_asset").alias("equipment_id"))),
+                ("equipment", equipment.select("id").join(hit, "id", "left_semi")
+                 .select("id", F.lit("scrapped").alias("status"))),
+                ("request_notes", scraps.select("seq", "request_id", "actor_id", "received_at"))):
+            rows.write.mode("overwrite").parquet(batch_folder(out, table, batch_id))
 
     writer = moves.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def stage_change_results(spark: SparkSession, out: str, requests: DataFrame, equipment: DataFrame) -> DataFrame:
+def _merged_requests(spark: SparkSession, out: str) -> DataFrame:
+    """Each changed request after all batches: per value, the batch whose deciding seq is the largest."""
+    stamp = F.when(F.col("repaired_seq").isNotNull(), F.struct("repaired_seq", "completed_date"))
+    return _written(spark, f"{out}/requests", CHANGED).groupBy("request_id").agg(
+        F.max(F.struct("moved_seq", "stage", "updated_at")).alias("_last"), F.max(stamp).alias("_stamp"),
+        F.max("completed_date").alias("_stored"), F.max("equipment_id").alias("equipment_id")).select(
+        "request_id", "equipment_id", "_last.stage", "_last.updated_at",
+        # Without a repair, all batches carry the stored date.
+        F.coalesce("_stamp.completed_date", "_stored").alias("completed_date"))
+
+
+def stage_change_results(spark: SparkSession, out: str) -> DataFrame:
     """Per request with an accepted move: the same result as the batch board job."""
-    decided = spark.read.parquet(f"{out}/batches").drop("batch_id").dropDuplicates(["seq"])
-    acc = decided.where(F.col("reason").isNull())
-    per_request = acc.groupBy("request_id").agg(
-        F.max(F.struct("seq", "stage")).alias("_last"),
-        F.max(F.when(F.col("stage") == "repaired",
-                     F.struct(F.col("seq"), F.coalesce("ts", "received_at").cast("date").alias("d"))))
-        .alias("_stamp"),
-        F.count(F.lit(1)).alias("accepted_moves"),
-        F.count(F.when(F.col("stage") == "scrap", 1)).alias("scrap_notes"),
-        F.max("asset_id").alias("asset_id"))
-    scrapped = (acc.where(F.col("stage") == "scrap").select("asset_id").distinct()
-                .join(equipment.select(F.col("id").alias("asset_id")), "asset_id", "left_semi")
-                .withColumn("_hit", F.lit(True)))
-    stored = requests.select(F.col("id").alias("request_id"), "completed_date")
-    return (per_request.join(scrapped, "asset_id", "left").join(stored, "request_id", "left")
-            .select("request_id", F.col("_last.stage").alias("stage"),
-                    F.coalesce(F.col("_stamp.d"), F.col("completed_date")).alias("completed_date"),
-                    "accepted_moves", "scrap_notes", F.coalesce("_hit", F.lit(False)).alias("asset_scrapped")))
+    # A redelivered move may be in several batches.
+    counts = (_written(spark, f"{out}/moves", DECIDED).where(F.col("reason").isNull()).dropDuplicates(["seq"])
+              .groupBy("request_id").agg(F.count(F.lit(1)).alias("accepted_moves"),
+                                         F.count(F.when(F.col("stage") == "scrap", 1)).alias("scrap_notes")))
+    scrapped = _written(spark, f"{out}/equipment", SCRAPPED).select(
+        F.col("id").alias("equipment_id"), F.lit(True).alias("_hit")).distinct()
+    return left_join(_merged_requests(spark, out), scrapped, "equipment_id", "request_id").join(
+        counts, "request_id").select("request_id", "stage", "completed_date", "accepted_moves", "scrap_notes",
+                                     F.coalesce("_hit", F.lit(False)).alias("asset_scrapped"))
+
+
+def stage_change_tables(spark: SparkSession, out: str, model: Model) -> Model:
+    """`model` with the changes of all batches merged in; equals the batch board job's tables."""
+    moved = _merged_requests(spark, out).select(F.col("request_id").alias("id"),
+                                                *[F.col(c).alias(f"_{c}") for c in MOVED])
+    notes = scrap_notes(_written(spark, f"{out}/request_notes", NOTED).dropDuplicates(["seq"]), model.request_notes)
+    return model.with_tables(
+        requests=with_changes("requests", model.requests, moved, **{c: F.col(f"_{c}") for c in MOVED}),
+        equipment=scrap_assets(model.equipment, _written(spark, f"{out}/equipment", SCRAPPED).select("id")),
+        request_notes=rows_of("request_notes", model.request_notes).unionByName(rows_of("request_notes", notes)))
 
 
 def stage_change_rejects(spark: SparkSession, out: str) -> DataFrame:
-    decided = spark.read.parquet(f"{out}/batches").dropDuplicates(["seq"])
-    return decided.where(F.col("reason").isNotNull()).select("seq", "reason")
+    return (_written(spark, f"{out}/moves", DECIDED).where(F.col("reason").isNotNull())
+            .dropDuplicates(["seq"]).select("seq", "reason"))
 
 
 # --- lane counts ---------------------------------------------------------------------
 
-TRANSITION = "request_id long, old_stage string, new_stage string"
-LATEST_STATE = "seq long, stage string"
-
-
-def _lane_transitions(key, batches, state):
-    """Per request: its latest valid move so far (state), and the change of stage it causes.
-
-    Runs once per request and micro-batch on that batch's moves of the
-    request; a late or repeated move (seq not above the state's) changes
-    nothing.  The first move of a request starts from its stored stage.
-    """
-    import pandas as pd
-
-    best_seq, best_stage, stored = None, None, None
-    for pdf in batches:
-        if len(pdf):
-            i = pdf["seq"].idxmax()
-            if best_seq is None or pdf.at[i, "seq"] > best_seq:
-                best_seq, best_stage = int(pdf.at[i, "seq"]), pdf.at[i, "stage"]
-            stored = pdf["stored_stage"].iloc[0]
-    if best_seq is None:
-        return
-    if state.exists:
-        old_seq, old_stage = state.get
-    else:
-        old_seq, old_stage = None, (None if pd.isna(stored) else stored)
-    if old_seq is not None and best_seq <= old_seq:
-        return
-    state.update((best_seq, best_stage))
-    if old_stage != best_stage:
-        yield pd.DataFrame({"request_id": [key[0]], "old_stage": [old_stage], "new_stage": [best_stage]})
+LATEST = "request_id long, seq long, stage string"
+COUNTS = "stage string, count long, batch_id long"
 
 
 def stream_kanban_counts(spark: SparkSession, source: str, requests: DataFrame, out: str, checkpoint: str,
                          files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Four lane counts, updated after every micro-batch from that batch's changes only.
+    """Four lane counts, written after every micro-batch to a folder named by batch id, overwritten on retry.
 
-    The counts start from the stored stages; each micro-batch adds the lane
-    transitions it caused to the previous batch's counts, so its cost follows
-    the batch, not the history.  Each batch's counts are written to a folder
-    named by batch id, overwritten on retry.
+    A micro-batch first shrinks to one row per request, its latest valid move, so a
+    request with many moves costs one row per task.  That row counts where its seq is
+    above those of all earlier batches; the lane it leaves is the one known before it.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    stored = requests.select(F.col("id").alias("request_id"), F.col("stage").alias("stored_stage"))
-    valid = (feed_stream(spark, source, "stage_moves", files_per_trigger)
-             .where(F.col("stage").isin(*STAGES))
-             .join(stored, "request_id", "inner")
-             .select("request_id", "seq", "stage", "stored_stage"))
-    transitions = valid.groupBy("request_id").applyInPandasWithState(
-        _lane_transitions, TRANSITION, LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def apply_deltas(changes: DataFrame, batch_id: int) -> None:
-        previous = (f"{out}/counts/batch_id={batch_id - 1}" if batch_id > 0 else None)
-        base = (spark.read.parquet(previous) if previous else kanban_counts(requests).select("stage", "count"))
-        moved_in = changes.groupBy(F.col("new_stage").alias("stage")).agg(F.count(F.lit(1)).alias("_in"))
-        moved_out = changes.groupBy(F.col("old_stage").alias("stage")).agg(F.count(F.lit(1)).alias("_out"))
-        counts = (base.join(moved_in, "stage", "left").join(moved_out, "stage", "left")
-                  .select("stage", (F.col("count") + F.coalesce("_in", F.lit(0))
-                                    - F.coalesce("_out", F.lit(0))).cast("bigint").alias("count")))
-        counts.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
-
-    writer = (transitions.writeStream.outputMode("update").foreachBatch(apply_deltas)
-              .option("checkpointLocation", checkpoint))
+    moves = feed_stream(spark, source, "stage_moves", files_per_trigger)
+    stored = requests.select(F.col("id").alias("request_id"), F.col("stage").alias("_stored"))
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        latest = (batch.where(F.col("stage").isin(*STAGES)).groupBy("request_id")
+                  .agg(F.max(F.struct("seq", "stage")).alias("_new")).join(stored, "request_id"))
+        # A retried batch must not see what its first try wrote.
+        known = (_written(session, f"{out}/latest", f"{LATEST}, batch_id long").where(F.col("batch_id") < batch_id)
+                 .groupBy("request_id").agg(F.max(F.struct("seq", "stage")).alias("_old")))
+        folder = batch_folder(out, "latest", batch_id)
+        (latest.join(known, "request_id", "left")
+         .where(F.col("_old").isNull() | (F.col("_new.seq") > F.col("_old.seq")))
+         .select("request_id", "_new.seq", "_new.stage",
+                 F.when(F.col("_old").isNull(), F.col("_stored")).otherwise(F.col("_old.stage")).alias("left_stage"))
+         .write.mode("overwrite").parquet(folder))
+        changes = session.read.parquet(folder)
+        steps = changes.select("stage", F.lit(1).alias("n")).union(
+            changes.select("left_stage", F.lit(-1))).groupBy("stage").agg(F.sum("n").alias("_change"))
+        before = (session.read.parquet(batch_folder(out, "counts", batch_id - 1)) if batch_id
+                  else kanban_counts(requests).select("stage", "count"))
+        (before.join(steps, "stage", "left")
+         .select("stage", (F.col("count") + F.coalesce("_change", F.lit(0))).alias("count"))
+         .write.mode("overwrite").parquet(batch_folder(out, "counts", batch_id)))
+
+    writer = moves.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def lane_counts(spark: SparkSession, out: str, requests: DataFrame) -> DataFrame:
     """The counts after the last finished micro-batch (the stored stages before any)."""
-    try:
-        written = spark.read.parquet(f"{out}/counts")
-    except AnalysisException:
-        written = None
-    if written is None or not written.take(1):
-        return kanban_counts(requests).select("stage", "count")
+    written = _written(spark, f"{out}/counts", COUNTS)
     last = written.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return kanban_counts(requests).select("stage", "count")
     return written.where(F.col("batch_id") == last).select("stage", "count")
