@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from upkeep.clock import AS_OF
 from upkeep.model import Model, read_feed
-from upkeep.operators.views import BOARD_REQUEST_COLUMNS, request_board
+from upkeep.operators.views import request_board
 from upkeep.session import new_folder
 from upkeep.sources import files, payloads
 
@@ -40,9 +40,6 @@ WRITE_TABLES_SQL = """
 SELECT strftime(scheduled_date, '%Y-%m') AS scheduled_month, count(*) AS rows FROM requests GROUP BY 1
 """
 
-EXPORT_COLUMNS = (*BOARD_REQUEST_COLUMNS[:9], "completed_date", "duration", "created_by", "created_at",
-                  "updated_at")
-
 
 def export_json(spark: SparkSession, path: str, out: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
     """Export the request board as JSON lines (explicit nulls) into a new folder; return (id, line)."""
