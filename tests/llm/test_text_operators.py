@@ -188,29 +188,64 @@ def test_language_model_counts_and_probabilities(spark, docs, empty):
     assert {r.score for r in suffix_tree.score_texts(spark, docs, F.lit(True)).collect()} == {0.0}
 
 
-def test_suffix_tree_keeps_telling_contexts_and_sums_to_one():
-    # Word 2 always follows 1, all else is even: only that context is worth a state.
+def next_word_model(texts: list[list[str]], discount: float):
+    """A plain suffix tree over lists of words: the probability of a word after others, and the contexts kept."""
+    seen = [Counter(tuple(t[i : i + k]) for t in texts for i in range(len(t) - k + 1)) for k in range(suffix_tree.DEPTH + 2)]
+    n = sum(seen[1].values())
+    nexts = {}
+    for k in range(2, suffix_tree.DEPTH + 2):
+        for run, m in seen[k].items():
+            if m >= suffix_tree.NEXT_SEEN:
+                nexts.setdefault(run[:-1], {})[run[-1]] = m
+    kept = {}
+
+    def p(context, word):
+        while context and context not in kept:
+            context = context[1:]
+        if not context:
+            return (seen[1][(word,)] - discount) / n
+        follow, left, total = kept[context]
+        return left * p(context[1:], word) + (follow[word] / total if word in follow else 0)
+
+    for context in sorted(nexts, key=len):
+        follow, often = nexts[context], seen[len(context)][context]
+        if often < suffix_tree.CONTEXT_SEEN or (len(context) > 1 and context[1:] not in kept):
+            continue
+        total = often + len(follow)
+        left = (total - sum(follow.values())) / total
+        before = {w: p(context[1:], w) for w in follow}
+        after = {w: left * q + follow[w] / total for w, q in before.items()}
+        gain = sum(after[w] * math.log(after[w] / before[w]) for w in follow) + left * math.log(left) * max(0, 1 - sum(before.values()))
+        if often * gain >= suffix_tree.GAIN * len(follow):
+            kept[context] = follow, left, total
+    return p, kept
+
+
+def test_suffix_tree_equals_a_plain_one_over_the_whole_vocabulary(spark):
+    # 1,500 words that tell the next one, all about equally frequent, and pairs of words that tell a third.
     rng = random.Random(0)
-    codes = []
-    while len(codes) < 40_000:
-        codes += [1, 2] if rng.random() < 0.2 else [rng.choice([0, 3, 4, 5])]
-    codes = np.array([*codes, suffix_tree.BORDER], np.int64)
-    size, code, n = [], [], []
-    for k in range(suffix_tree.DEPTH + 1):
-        context = suffix_tree._contexts(codes, k)
-        here = (context >= 0) & (codes < suffix_tree.ALPHABET)
-        keys, many = np.unique(context[here] << suffix_tree.BITS | codes[here] + 1, return_counts=True)
-        size += [k] * len(keys)
-        code += keys.tolist()
-        n += many.tolist()
-    root = np.full(suffix_tree.ALPHABET, 1e-12)
-    root[:6] = np.bincount(codes[:-1], minlength=6) / len(codes)
-    tree = suffix_tree.SuffixTree.grown(root, np.array(size), np.array(code), np.array(n), 20)
-    assert 2 in tree.keys[1].tolist() and len(tree.log_p) < 20
-    state = tree.longest(np.array([1, 2]))[1]
-    assert 10 ** tree.log_p[state, 2] > 0.99
-    totals = (10.0 ** tree.log_p).sum(1) + 10**tree.others * (1 - root.sum())
-    assert np.allclose(totals, 1, atol=1e-4)
+    texts = []
+    for _ in range(400):
+        words = []
+        for _ in range(110):
+            i = rng.randrange(1_500)
+            words += [f"left{i}", f"right{i}"] if rng.random() < 0.95 else [f"left{i}"]
+        for _ in range(15):
+            a, b = rng.choice("xyz"), rng.choice("uvw")
+            words += [a, b, a + b, rng.choice(COMMON)]
+        texts.append(words)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string").repartition(3)
+    learned = [[*t, "\n"] for i, t in enumerate(texts) if i % 10]
+    counts = Counter(Counter(w for t in learned for w in t).values())
+    p, kept = next_word_model(learned, counts[1] / (counts[1] + 2 * counts[2]) if counts[1] and counts[2] else 0.5)
+    assert sum(c[0].startswith("left") for c in kept) > 1_100 and ("x", "u") in kept
+    vocabulary = {w for t in learned for w in t}
+    for context in [("left7",), ("x",), ("x", "u")]:
+        assert sum(p(context, w) for w in vocabulary) == pytest.approx(1, abs=0.02)
+    found = {r.doc_id: r.score for r in suffix_tree.score_texts(spark, docs, F.col("doc_id") % 10 == 0).collect()}
+    for i, words in enumerate(texts):
+        words = [*words, "\n"]
+        assert found[i] == pytest.approx(sum(math.log10(p(tuple(words[max(0, j - suffix_tree.DEPTH) : j]), w)) for j, w in enumerate(words)), rel=1e-6)
 
 
 def test_toxicity_is_learned_and_calibrated(spark):

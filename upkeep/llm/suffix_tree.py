@@ -1,48 +1,52 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's states are contexts: up to `DEPTH` preceding words, all from the `ALPHABET` most
-frequent ones.  A context is kept if it is frequent and its next-word distribution diverges from
-that of its longest proper suffix.  A word is scored by the longest context kept, smoothed
-towards the shorter ones and at last towards the words' own frequencies.  Words never seen in
-learning are one symbol, whose share the words seen once and twice tell.
-
-Texts are split once and stored as numbers of frequent words.  Rare words cannot be in a context, so
-their own frequencies reach the texts by a join, and only bounded tables are broadcast.
+The tree's states are contexts: up to `DEPTH` preceding words, any words of the vocabulary.  A context
+is kept if it is frequent and its next-word distribution diverges from that of its longest proper
+suffix.  A word is scored by the longest context kept, smoothed towards the shorter ones and at last
+towards the words' own frequencies.  Words never seen in learning are one symbol, whose share the
+words seen once and twice tell.
+
+The tree is a table that grows with the texts.  It is keyed by runs of words: a context is a run, and
+so is a context with its next word.  Each run tells by how much it changes the log-probability of a
+text in which it occurs, so a text's score is a sum over the runs that it shares with the tree, found by
+a join.  Runs are known by 64-bit hashes.  Only tables of bounded size are broadcast: the most
+frequent words, and bitmaps that spare the shuffle most runs that no table holds.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.llm.texts import record_batch, row_numbers, slices, stored, utf8
 
-DEPTH, BITS = 3, 10
-#: Words that contexts are made of.
-ALPHABET = (1 << BITS) - 1
-#: A context must make up this share of all tokens, so there are at most 1 / share of each length.
-CONTEXT_SHARE = 1e-4
-#: The same for a context with its next word.
-GRAM_SHARE = 1e-6
+DEPTH = 3
+#: Occurrences that a context needs, and that a context with its next word needs.
+CONTEXT_SEEN, NEXT_SEEN = 20, 3
 #: Nats of log-likelihood that a context must gain for each of its next words.
 GAIN = 3.0
 #: Entries of the broadcast table of frequent words.
 FREQUENT = 100_000
-#: Distinct words that a task holds before it passes its counts on.
-HELD = 400_000
+#: Distinct words that a task holds before it passes its counts on, and the same for runs of words.
+HELD, RUNS_HELD = 400_000, 1_500_000
+#: Bits of a bitmap of runs.  With more runs it lets more pass that the joins then drop.
+MARKS = 1 << 26
+#: By how many bits a run's hash turns for each further word.
+TURN = 13
 #: The token that closes every text; no word holds white space.
 END = b"\n"
 RARE, BORDER = FREQUENT, FREQUENT + 1
 
 COUNTS = pa.schema([("word", pa.binary()), ("learned", pa.int64()), ("total", pa.int64())])
-CODED = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("codes", pa.binary()), ("rare", pa.list_(pa.binary()))])
-GRAMS = pa.schema([("size", pa.int32()), ("code", pa.int64()), ("n", pa.int64())])
+CODED = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("codes", pa.binary()), ("rare", pa.list_(pa.int64()))])
+RUNS = pa.schema([("context", pa.int64()), ("word", pa.int64()), ("n", pa.int64())])
+SHARED = pa.schema([("row", pa.int64()), ("key", pa.int64())])
 PARTIAL = pa.schema(
     [("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
 )
@@ -75,103 +79,122 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(border.join([*texts, b""]), "<i4").astype(np.int64), starts
 
 
-def _contexts(codes: np.ndarray, size: int) -> np.ndarray:
-    """The code of the `size` words before each word, the last in the lowest bits; -1 where one is not in the alphabet."""
-    symbols = np.where(codes < ALPHABET, codes + 1, 0)
-    context, whole = np.zeros(len(codes), np.int64), np.ones(len(codes), bool)
-    for back in range(1, size + 1):
-        before = np.zeros(len(codes), np.int64)
-        before[back:] = symbols[:-back]
-        context |= before << (BITS * (back - 1))
-        whole &= before > 0
-    return np.where(whole, context, -1)
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of runs of 1 to DEPTH + 1 words of the alphabet, by task."""
-    totals = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * (DEPTH + 1)
-    for batch in slices(batches):
-        codes, _ = _joined(batch["codes"].to_pylist())
-        for size in range(DEPTH + 1):
-            context = _contexts(codes, size)
-            here = (context >= 0) & (codes < ALPHABET)
-            found, n = np.unique(context[here] << BITS | codes[here] + 1, return_counts=True)
-            keys, counts = totals[size]
-            every, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
-            totals[size] = every, np.bincount(place, np.concatenate([counts, n]), len(every)).astype(np.int64)
-            if len(every) > HELD:
-                yield record_batch(GRAMS, (np.full(len(every), size, np.int32), *totals[size]))
-                totals[size] = every[:0], every[:0]
-    for size, (keys, counts) in enumerate(totals):
-        yield record_batch(GRAMS, (np.full(len(keys), size, np.int32), keys, counts))
+def _keys(batch: pa.RecordBatch, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers and the hashes of all texts' words with a border after each text, and where each text starts."""
+    codes, starts = _joined(batch["codes"].to_pylist())
+    keys = frequent[codes]
+    keys[codes == RARE] = batch["rare"].flatten().to_numpy()
+    return codes, keys, starts
+
+
+def _runs(codes: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... words: the hash of the run that ends at each word, and whether the run lies in one text."""
+    inside = codes != BORDER
+    run, whole = keys, inside
+    while True:
+        yield run, whole
+        before = run[:-1].view(np.uint64)
+        run = np.concatenate([keys[:1], (before << np.uint64(TURN) | before >> np.uint64(64 - TURN)).view(np.int64) ^ keys[1:]])
+        whole = np.concatenate([[False], whole[:-1]]) & inside
+
+
+def longer(run: str, word: str) -> Column:
+    """The hash of a run with one more word."""
+    return F.expr(f"(shiftleft({run}, {TURN}) | shiftrightunsigned({run}, {64 - TURN})) ^ {word}")
+
+
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A bitmap of the column `key`."""
+    bits = keys.groupBy(F.expr(f"shiftright(key & {MARKS - 1}L, 6)").alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[bits["place"].to_numpy()] = bits["bits"].to_numpy()
+    return marks
+
+
+def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (marks[(keys & (MARKS - 1)) >> 6] >> (keys & 63) & 1).astype(bool)
+
+
+def _count_runs(size: int, model: Callable[[], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Callable:
+    """Counts of contexts of `size` words with their next words, by task, where both may be frequent enough."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, contexts, suffixes = model()
+        held, rows = [], 0
+
+        def flush() -> pa.RecordBatch:
+            context, word = (np.concatenate(c) for c in zip(*held))
+            order = np.lexsort((word, context))
+            context, word = context[order], word[order]
+            first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])]))
+            return record_batch(RUNS, (context[first], word[first], np.diff(np.append(first, len(order)))))
+
+        for batch in slices(batches):
+            codes, keys, _ = _keys(batch, frequent)
+            runs = _runs(codes, keys)
+            for _ in range(size):
+                run, _ = next(runs)
+            _, whole = next(runs)
+            # The next word after a context is also one after the context's suffix, at least as often.
+            at = np.flatnonzero(whole)
+            at = at[_marked(contexts, run[at - 1])]
+            at = at[_marked(suffixes, run[at])]
+            held.append((run[at - 1], keys[at]))
+            rows += len(at)
+            if rows > RUNS_HELD:
+                yield flush()
+                held, rows = [], 0
+        if rows:
+            yield flush()
+
+    return count
+
+
+def grown_tree(spark: SparkSession, coded: DataFrame, frequent: np.ndarray, words: DataFrame) -> DataFrame:
+    """The tree as a table of runs: size, key and change, the log10 factor by which a run changes a text's probability.
+
+    `words` has key, seen and p (its own probability) of every word seen often enough to follow a
+    context.  A run can have two rows: one as a context, for whatever follows, and one as a context with its next word.
+    """
+    contexts = words.where(F.col("seen") >= CONTEXT_SEEN).select(F.col("key").alias("context"), F.lit(0).cast("long").alias("suffix"), "seen")
+    parents, seen, tree = words.select("key", "p"), words.select("key"), []
+    for size in range(1, DEPTH + 1):
+        shared = spark.sparkContext.broadcast((frequent, _marks(contexts.select(F.col("context").alias("key"))), _marks(seen)))
+        counts = coded.where("not held_out").select("codes", "rare").mapInArrow(_count_runs(size, lambda shared=shared: shared.value), "context long, word long, n long")
+        counts = counts.groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= NEXT_SEEN)
+        counts = stored(spark, counts.join(contexts, "context"), "runs")
+        # What the next words listed leave over goes to all words, as the context's suffix has them.
+        states = counts.groupBy("context").agg(F.count("*").alias("words"), F.sum("n").alias("listed"), F.first("seen").alias("all"))
+        states = states.select("context", "words", "all", ((F.col("all") - F.col("listed") + F.col("words")) / (F.col("all") + F.col("words"))).alias("left"))
+        after = counts.withColumn("key", longer("suffix", "word")).join(parents.withColumnRenamed("p", "before"), "key").join(states, "context")
+        after = after.select("context", "word", "words", "all", "left", "before", (F.col("left") * F.col("before") + F.col("n") / (F.col("all") + F.col("words"))).alias("p"))
+        after = stored(spark, after, "next-words")
+        gain = F.sum(F.col("p") * F.log(F.col("p") / F.col("before"))) + F.first("left") * F.log(F.first("left")) * F.greatest(F.lit(0.0), 1 - F.sum("before"))
+        kept = after.groupBy("context").agg(F.first("left").alias("left"), (F.first("all") * gain >= GAIN * F.first("words")).alias("tells")).where("tells")
+        kept = stored(spark, kept.select("context", "left"), "contexts")
+        after = after.join(kept.select("context"), "context", "left_semi").withColumn("key", longer("context", "word"))
+        after = stored(spark, after.select("key", "p", F.log10(F.col("p") / F.col("before") / F.col("left")).alias("change")), "tree")
+        tree += [kept.select(F.lit(size).alias("size"), F.col("context").alias("key"), F.log10("left").alias("change")), after.select(F.lit(size + 1).alias("size"), "key", "change")]
+        parents, seen = after.select("key", "p"), counts.select(longer("context", "word").alias("key"))
+        contexts = counts.where(F.col("n") >= CONTEXT_SEEN).select(longer("context", "word").alias("context"), longer("suffix", "word").alias("suffix"), F.col("n").alias("seen"))
+        if kept.isEmpty():
+            break
+    whole = tree[0]
+    for part in tree[1:]:
+        whole = whole.union(part)
+    return whole
 
 
 def _most_frequent(types: DataFrame) -> DataFrame:
     """At most FREQUENT words: all that occur often enough, by a threshold from a histogram of their counts."""
-    types = types.where("learned > 0").select("word", "learned", F.floor(F.log("learned") * 32).alias("size"))
+    types = types.where("learned > 0").select("word", "key", "learned", F.floor(F.log("learned") * 32).alias("size"))
     least, words = 1 << 62, 0
     for size, n in types.groupBy("size").count().orderBy(F.desc("size")).collect():
         words += n
         if words > FREQUENT:
             break
         least = size
-    return types.where(F.col("size") >= least).select("word", "learned")
-
-
-@dataclass
-class SuffixTree:
-    """Contexts by length, and for each the log10 probability of every next word of the alphabet.
-
-    `others` is the log10 factor by which a context changes the probability of any other word.
-    """
-
-    keys: list[np.ndarray]
-    states: list[np.ndarray]
-    log_p: np.ndarray
-    others: np.ndarray
-
-    @staticmethod
-    def grown(root: np.ndarray, size: np.ndarray, code: np.ndarray, n: np.ndarray, least: float) -> SuffixTree:
-        """From the probabilities of the alphabet's words and the counts of grams; `least`: occurrences that a context needs."""
-        table, others, kept = [root], [1.0], {0: 0}
-        keys, states = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
-        rest = max(1 - root.sum(), 1e-12)
-        for k in range(1, DEPTH + 1):
-            # A context's own count is that of the run of words that it consists of.
-            total = dict(zip(code[size == k - 1].tolist(), n[size == k - 1].tolist()))
-            at = np.flatnonzero(size == k)
-            at = at[np.argsort(code[at], kind="stable")]
-            contexts, first = np.unique(code[at] >> BITS, return_index=True)
-            level = {}
-            for context, rows in zip(contexts.tolist(), np.split(at, first[1:])):
-                suffix, seen = context & ((1 << BITS * (k - 1)) - 1), total.get(context, 0)
-                if seen < least or suffix not in kept:
-                    continue
-                parent, following = kept[suffix], (code[rows] & ALPHABET) - 1
-                left = (seen - n[rows].sum() + len(rows)) / (seen + len(rows))
-                p = left * table[parent]
-                p[following] += n[rows] / (seen + len(rows))
-                gain = (p * np.log(p / table[parent])).sum() + left * others[parent] * rest * np.log(left)
-                if seen * gain >= GAIN * len(rows):
-                    level[context] = len(table)
-                    table.append(p)
-                    others.append(left * others[parent])
-            kept = level
-            keys.append(np.array(sorted(level), np.int64))
-            states.append(np.array([level[c] for c in sorted(level)], np.int64))
-        return SuffixTree(keys, states, np.log10(np.array(table)).astype(np.float32), np.log10(others))
-
-    def longest(self, codes: np.ndarray) -> np.ndarray:
-        """The state of the longest context kept before each word."""
-        state, alive = np.zeros(len(codes), np.int64), np.ones(len(codes), bool)
-        for k in range(1, DEPTH + 1):
-            if not len(self.keys[k]):
-                break
-            context = _contexts(codes, k)
-            place = np.minimum(np.searchsorted(self.keys[k], context), len(self.keys[k]) - 1)
-            alive &= self.keys[k][place] == context
-            state[alive] = self.states[k][place[alive]]
-        return state
+    return types.where(F.col("size") >= least).select("word", "key", "learned")
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataFrame:
@@ -185,7 +208,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), utf8().alias("text"))
     counts = rows.select("text", "held_out").mapInArrow(_count_words, "word binary, learned long, total long")
-    types = stored(spark, counts.groupBy("word").agg(F.sum("learned").alias("learned"), F.sum("total").alias("total")), "word-counts")
+    types = counts.groupBy("word").agg(F.sum("learned").alias("learned"), F.sum("total").alias("total")).withColumn("key", F.xxhash64("word"))
+    types = stored(spark, types, "word-counts")
     times = lambda k: F.count_if(F.col("learned") == k)
     n, v, once, twice = types.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0), times(1), times(2)).first()
     # What is taken off every word's count makes room for unseen words.
@@ -193,52 +217,65 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
     unseen = discount * v / n if n else 1.0
     floor = float(np.log10(n + 0.1 * (v + 1)))
 
-    frequent = _most_frequent(types).toPandas().sort_values(["learned", "word"], ascending=[False, True])
+    frequent = _most_frequent(types).toPandas().sort_values(["learned", "word"], ascending=[False, True], ignore_index=True)
     learned = frequent["learned"].to_numpy()
     own = np.where(learned > 0, np.maximum(learned - discount, 0.1) / max(n, 1), unseen)
     index = spark.sparkContext.broadcast({bytes(w): i for i, w in enumerate(frequent["word"])})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, find = row_numbers(), index.value.get
+        hashed = lambda word: (xxhash.xxh64_intdigest(word, 42) ^ 1 << 63) - (1 << 63)  # signed, as Spark's xxhash64
         for batch in batches:
             out = []
             for doc_id, apart, text in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), batch["text"]):
                 tokens = text.as_py().lower().split()
                 tokens.append(END)
                 codes = np.fromiter((find(t, RARE) for t in tokens), "<i4", len(tokens))
-                out.append((next(number), doc_id, apart, codes.tobytes(), [tokens[i] for i in np.flatnonzero(codes == RARE)]))
+                out.append((next(number), doc_id, apart, codes.tobytes(), [hashed(tokens[i]) for i in np.flatnonzero(codes == RARE)]))
             if out:
                 yield record_batch(CODED, zip(*out))
 
-    coded = stored(spark, rows.mapInArrow(encode, "row long, doc_id long, held_out boolean, codes binary, rare array<binary>"), "coded-texts")
-    grams = coded.where("not held_out").select("codes").mapInArrow(_count_grams, "size int, code long, n long")
-    grams = grams.groupBy("size", "code").agg(F.sum("n").alias("n")).where(F.col("n") >= max(3.0, n * GRAM_SHARE)).toPandas()
-    root = np.full(ALPHABET, 1e-12)
-    root[: len(own)] = own[:ALPHABET]
-    tree = SuffixTree.grown(root, *(grams[c].to_numpy() for c in ("size", "code", "n")), max(20.0, n * CONTEXT_SHARE))
+    coded = stored(spark, rows.mapInArrow(encode, "row long, doc_id long, held_out boolean, codes binary, rare array<long>"), "coded-texts")
+    keys = np.concatenate([frequent["key"].to_numpy(np.int64), np.zeros(FREQUENT + 2 - len(frequent), np.int64)])
+    words = types.where(F.col("learned") >= NEXT_SEEN).select("key", F.col("learned").alias("seen"), ((F.col("learned") - discount) / max(n, 1)).alias("p"))
+    tree = grown_tree(spark, coded, keys, words)
+
+    # What a frequent word changes as a context is broadcast with its own frequency; all other runs are joined.
+    single = spark.createDataFrame(frequent[["key"]].reset_index(names="code"), "code long, key long").join(tree.where("size = 1"), "key").select("code", "change").toPandas()
     pad = [0.0, 0.0]  # rare words get their own frequency later; borders have none
-    model = spark.sparkContext.broadcast(
-        (tree, *(np.concatenate([x, np.zeros(FREQUENT - len(own)), pad]) for x in (np.log10(own), np.log10(learned + 0.1) - floor, (learned > 0).astype(float))))
-    )
+    log_own, base, known = (np.concatenate([x, np.zeros(FREQUENT - len(own)), pad]) for x in (np.log10(own), np.log10(learned + 0.1) - floor, (learned > 0).astype(float)))
+    log_own[single["code"].to_numpy(np.int64)] += single["change"].to_numpy(float)
+    model = spark.sparkContext.broadcast((log_own, base, known))
+    lookup = spark.sparkContext.broadcast((keys, _marks(tree.select("key"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, log_own, base, known = model.value
+        log_own, base, known = model.value
         for batch in slices(batches):
             codes, starts = _joined(batch["codes"].to_pylist())
-            state = tree.longest(codes)
-            p = np.where(codes < ALPHABET, tree.log_p[state, np.minimum(codes, ALPHABET - 1)], log_own[codes] + tree.others[state])
-            p[codes == BORDER] = 0
-            total = lambda values: np.add.reduceat(values, starts[:-1])
-            yield record_batch(PARTIAL, (batch["row"], batch["doc_id"], batch["held_out"], np.diff(starts) - 1, total(known[codes]).astype(np.int64), total(base[codes]), total(p)))
+            total = lambda values: np.add.reduceat(values[codes], starts[:-1])
+            yield record_batch(PARTIAL, (batch["row"], batch["doc_id"], batch["held_out"], np.diff(starts) - 1, total(known).astype(np.int64), total(base), total(log_own)))
+
+    def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, marks = lookup.value
+        for batch in slices(batches):
+            codes, keys, starts = _keys(batch, frequent)
+            rows = np.repeat(batch["row"].to_numpy(), np.diff(starts))
+            for size, (run, whole) in zip(range(1, DEPTH + 2), _runs(codes, keys)):
+                at = np.flatnonzero(whole if size > 1 else codes == RARE)
+                at = at[_marked(marks, run[at])]
+                yield record_batch(SHARED, (rows[at], run[at]))
 
     partial = coded.select("row", "doc_id", "held_out", "codes").mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     seen = F.col("learned") > 0
-    rare = coded.select("row", F.explode("rare").alias("word")).join(types.select("word", "learned"), "word").groupBy("row").agg(
-        F.count_if(seen).alias("rare_known"),
-        F.sum(F.log10(F.col("learned") + 0.1) - floor).alias("rare_base"),
-        F.sum(F.log10(F.when(seen, (F.col("learned") - discount) / max(n, 1)).otherwise(unseen))).alias("rare_score"),
+    rare = coded.select("row", F.explode("rare").alias("key")).join(types.select("key", "learned"), "key").select(
+        "row", seen.cast("long").alias("known"), (F.log10(F.col("learned") + 0.1) - floor).alias("base"),
+        F.log10(F.when(seen, (F.col("learned") - discount) / max(n, 1)).otherwise(unseen)).alias("change"),
+    )
+    runs = coded.select("row", "codes", "rare").mapInArrow(shared_runs, "row long, key long").join(tree.select("key", "change"), "key")
+    more = rare.union(runs.select("row", F.lit(0).cast("long"), F.lit(0.0), "change")).groupBy("row").agg(
+        F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("change").alias("more_score")
     )
     plus = lambda name, more: (F.col(name) + F.coalesce(F.col(more), F.lit(0))).alias(name)
-    return partial.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", plus("n_known", "rare_known"), F.lit(int(n)).cast("long").alias("train_tokens"), plus("base_score", "rare_base"), plus("score", "rare_score")
+    return partial.join(more, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", plus("n_known", "more_known"), F.lit(int(n)).cast("long").alias("train_tokens"), plus("base_score", "more_base"), plus("score", "more_score")
     )
