@@ -20,8 +20,11 @@ VOCABULARY = "byte_bpe_50k.json"
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Drop documents in no language: null, empty, or without a letter."""
+    network = language.train(docs, F.lit(True))
+    if network is None:  # no labelled text to learn from says nothing against the texts
+        return docs.where(language.holds_letter())
     into = free_name(docs, "language")
-    found = language.identify_languages(spark, docs, F.lit(True), into)
+    found = language.with_languages(spark, docs, network, into)
     return found.where(F.col(into)["lang_pred"] != language.UNDETERMINED).drop(into)
 
 

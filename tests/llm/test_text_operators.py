@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from upkeep.llm import decontamination, language, packing, simhash, suffix_tree, surrogates, token_counts, toxicity, url_rules, vantage
 
 random.seed(5)
@@ -280,6 +281,12 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.language.lang_pred for r in language.identify_languages(spark, docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_pipeline_keeps_clean_texts_without_any_label(spark):
+    docs = spark.createDataFrame([(1, "a clean text", None), (2, None, None), (3, "12 !?", "en"), (4, "", None)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [1]
+
+
 def test_urls_get_the_longest_rule_else_the_patterns(spark):
     rules = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
     cases = {

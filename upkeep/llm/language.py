@@ -153,9 +153,18 @@ def identify_languages(spark: SparkSession, docs: DataFrame, learn: Column, into
     network = train(docs, learn)
     if network is None:
         return docs.withColumn(into, F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")))
+    return with_languages(spark, docs, network, into)
+
+
+def holds_letter() -> Column:
+    """Whether `text` holds a letter; false for null."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
+def with_languages(spark: SparkSession, docs: DataFrame, network: ByteNetwork, into: str = "language") -> DataFrame:
+    """The same with a network that is trained already."""
     shared = spark.sparkContext.broadcast(network)
     results = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
     name = free_name(docs, "predicted")
     found = annotated(docs, name, "struct<lang_pred: string, score: double>", results, lambda texts: shared.value.predict(texts))
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return found.withColumn(into, F.when(letters, F.col(name)).otherwise(F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")))).drop(name)
+    return found.withColumn(into, F.when(holds_letter(), F.col(name)).otherwise(F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")))).drop(name)
