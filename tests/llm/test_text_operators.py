@@ -301,6 +301,17 @@ def test_urls_get_the_longest_rule_else_the_patterns(spark):
     assert url_rules.judge_urls(spark, pages.where("false"), rules).count() == 0
 
 
+def test_junk_is_blocked_in_any_word_order(spark):
+    junk = [
+        "m.casino-win.example.com/", "win-casino.example.com/", "bestcasino365.example.com", "free-bets.example.com/en/1", "ads-track.example.com", "adult-x.example.com", "pills-cheap.example.com",
+        "spam-farm.example.com", "x.example.com/buy-viagra.html", "x.example.com/Ads/1.gif", "x.example.com/poker_online", "track-click.example.com",
+    ]
+    clean = ["specialist.example.com/", "essex.example.com/", "alphabets.example.com/", "adult-education.example.com/", "roads.example.com/loads/1", "news.example.com/casino-fire", "x.example.com/race-track", "m.example.com/?x=casino"]
+    pages = spark.createDataFrame([(i, f"http://{u}") for i, u in enumerate(junk + clean)], "page_id bigint, url string")
+    found = [r.verdict for r in url_rules.judge_urls(spark, pages, []).orderBy("page_id").collect()]
+    assert found == ["block"] * len(junk) + ["allow"] * len(clean)
+
+
 def test_surrogates_keep_form_identity_and_distinctness(spark):
     # Made-up personal data.
     texts = [

@@ -12,12 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORDS = "array_distinct(filter(split(lower({}), '[^0-9a-z]+'), w -> w <> ''))"
-#: Patterns that mark junk hosts and paths: a regular expression and the words that it needs, any of which may come.
+
+
+def _beside(some: str, others: str) -> str:
+    """Two words side by side in either order."""
+    return rf"(?<![a-z])(?:(?:{some})[-_.]?(?:{others})|(?:{others})[-_.]?(?:{some}))(?![a-z])"
+
+
+OFFER = "cheap|buy|discount|order|online|free|best|play|win|bonus"
+#: Patterns that mark junk, as regular expressions over the host followed by the path, both in lower case, and the words
+#: that each needs, any of which may come; without words it is tested on every URL.  Those that begin with
+#: `^[^/]*` look at the host only, as a clean site may well have a page about their subject.
 PATTERNS = [
-    (r"(^|[.-])(cheap|buy|discount)-(pills|meds|viagra)([.-]|$)", ["pills", "meds", "viagra"]),
-    (r"(^|[.-])spam(-farm)?([.-]|$)", ["spam"]),
-    (r"(^|[.-])(free|online|best)-(casino|poker|slots)([.-]|$)", ["casino", "poker", "slots"]),
-    (r"(^|[.-])(xxx|porn)([.-]|$)", ["xxx", "porn"]),
+    # gambling
+    (r"^[^/]*(?:casino|poker|jackpot|roulette|blackjack|sportsbook|gambling|(?<![a-z])(?:slots|bets?|betting|bingo)(?![a-z]))", []),
+    (_beside(OFFER, "casinos?|poker|slots|bets?|betting|jackpots?|roulette"), []),
+    # adult
+    (r"^[^/]*(?:porn|xxx|(?<![a-z])(?:adult(?!-(?:education|learning|literacy|care|health|services))|nsfw|escorts?|sexcams?)(?![a-z]))", []),
+    (r"/(?:.*[^a-z])?(?:porno?|xxx)(?![a-z])", []),
+    # advertising and tracking
+    (r"(?<![a-z])(?:ads|ad-?servers?|ad-?clicks?|doubleclick|popunders?)(?![a-z])", []),
+    (_beside("ads?|clicks?|pixels?|visitors?", "track|trackers?|tracking"), []),
+    # pharmacy
+    (r"^[^/]*(?:viagra|(?<![a-z])(?:pills|meds|cialis)(?![a-z]))", []),
+    (_beside(OFFER, "pills|meds|viagra|cialis|pharmacy|drugs"), []),
+    # spam
+    (r"^[^/]*(?<![a-z])spam(?:mers?)?(?![a-z])", []),
+    (_beside("links?|seo|spam", "farms?"), []),
 ]
 
 
@@ -33,14 +54,14 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: list[tuple[str, str
 
     A rule (verdict, host followed by a path) fits its host, all subdomains and all paths that
     start with its own; the longest that fits decides.  Without one, a URL is blocked if its host
-    matches a pattern, else allowed.  Null and malformed URLs have an empty host and path and are
+    and path match a pattern, else allowed.  Null and malformed URLs have an empty host and path and are
     allowed.  Repeated pages are judged each for itself; other columns are ignored.
     """
     urls = pages.select("page_id", "url").withColumns(split_url()).drop("url")
     urls = urls.withColumns({"row": F.monotonically_increasing_id(), "words": F.expr(WORDS.format("concat(host, ' ', path)"))})
 
     listed = [(i, verdict, rule, rule.partition("/")[0].lower(), "/" + rule.partition("/")[2], None, None) for i, (verdict, rule) in enumerate(rules)]
-    listed += [(len(rules) + i, "block", None, None, None, pattern, words) for i, (pattern, words) in enumerate(patterns)]
+    listed += [(len(rules) + i, "block", None, None, None, pattern, words) for i, (pattern, words) in enumerate(patterns) if words]
     kinds = "id int, rule_verdict string, rule string, rule_host string, rule_path string, pattern string, needs array<string>"
     every = spark.createDataFrame(listed, kinds)
     # A rule needs all words of its host, so one will do; its path may end inside a word.  A pattern is filed under each alternative.
@@ -52,9 +73,14 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: list[tuple[str, str
 
     fits = (
         "case when pattern is null then (host = rule_host or endswith(host, concat('.', rule_host))) and startswith(path, rule_path)"
-        " else host rlike pattern end"
+        " else lower(concat(host, path)) rlike pattern end"
     )
     candidates = urls.withColumn("word", F.explode_outer("words")).drop("words").join(filed, "word", "left")
     best = F.max(F.when(F.expr(fits), F.struct(F.coalesce(F.length("rule"), F.lit(0)).alias("size"), "rule", "pattern", "rule_verdict"))).alias("best")
     judged = candidates.groupBy("row").agg(*(F.first(c).alias(c) for c in ("page_id", "host", "path")), best)
-    return judged.select("page_id", "host", "path", "best.rule", "best.pattern", F.coalesce("best.rule_verdict", F.lit("allow")).alias("verdict"))
+    whole = F.lower(F.concat("host", "path"))
+    anywhere = F.coalesce(F.lit(None).cast("string"), *(F.when(whole.rlike(pattern), F.lit(pattern)) for pattern, words in patterns if not words))
+    pattern = F.when(F.col("best.rule").isNull(), F.coalesce("best.pattern", anywhere)).alias("pattern")
+    judged = judged.select("page_id", "host", "path", "best.rule", pattern, "best.rule_verdict")
+    verdict = F.coalesce("rule_verdict", F.when(F.col("pattern").isNotNull(), "block"), F.lit("allow")).alias("verdict")
+    return judged.select("page_id", "host", "path", "rule", "pattern", verdict)
