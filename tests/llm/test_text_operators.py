@@ -334,6 +334,17 @@ def test_surrogates_keep_form_identity_and_distinctness(spark):
     assert surrogates.replace_personal_data(spark, many, "key").select("text").distinct().count() == 3_000
 
 
+def test_names_are_replaced_wherever_their_text_repeats_them(spark):
+    # Made-up people.
+    texts = ["Mr Bob Stone called. Bob Stone said that Mr Stone's car is Stone red, not Stonewall.", "Mrs Stone and Mr Bob Stone", "Bob Stone without a title"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    new = [r.text for r in surrogates.replace_personal_data(spark, docs, "key").orderBy("doc_id").collect()]
+    found = re.fullmatch(r"Mr (\w+) (\w+) called\. (\w+) (\w+) said that Mr (\w+)'s car is (\w+) red, not Stonewall\.", new[0])
+    assert found and found[1] == found[3] != "Bob" and {found[2]} == {found[i] for i in (4, 5, 6)} != {"Stone"}
+    other = re.fullmatch(r"Mrs (\w+) and Mr (\w+ \w+)", new[1])
+    assert other[2] == f"{found[1]} {found[2]}" and other[1] not in (found[2], "Stone") and new[2] == texts[2]
+
+
 def test_checksum_of_ids(spark):
     ids = np.array([1, 50_000], "<u4").tobytes()
     assert spark.createDataFrame([(bytearray(ids),)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(ids)

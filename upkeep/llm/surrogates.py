@@ -3,7 +3,8 @@
 E-mail addresses, phone, card, social-security and account numbers, IP addresses, secret keys and
 names after a title are found by one pattern.  Each has an identity, the same however it is
 written, and each identity gets one surrogate from a keyed hash, so mentions of one person stay mentions of one
-person.  Surrogates that meet another identity's surrogate or any original are drawn again until
+person.  Names found after a title are looked up in the rest of their text too, whole and by family name alone,
+and a family name alone stands for the person of that text who bears it.  Surrogates that meet another identity's surrogate or any original are drawn again until
 all differ.  A surrogate takes the form of the mention it replaces: separators and country
 codes stay, card numbers keep a valid check digit, names keep title, gender and script.
 """
@@ -54,13 +55,52 @@ def _title(mention: Column) -> Column:
     return F.regexp_extract(mention, r"^(?:" + "|".join(TITLES.values()) + r")\.? ", 0)
 
 
+def _gender(mention: Column) -> Column:
+    gender = F.lit("n")
+    for g in ("f", "m"):
+        gender = F.when(_title(mention).rlike(f"^(?:{TITLES[g]})\\b"), g).otherwise(gender)
+    return gender
+
+
+def _ending(mention: Column) -> Column:
+    """What follows a name within its last word, such as a genitive."""
+    return F.regexp_extract(mention, "(?:'s|['-]+)$", 0)
+
+
+def _bare(mention: Column) -> Column:
+    """A name without title and ending."""
+    start = F.length(_title(mention))
+    return F.substr(mention, start + 1, F.length(mention) - start - F.length(_ending(mention)))
+
+
+def _family(name: Column) -> Column:
+    return F.substring_index(name, " ", -1)
+
+
+def _pattern(titled: Column) -> Column:
+    """ANY, and the names among a text's titled mentions wherever they stand, whole names first."""
+    names = F.transform(titled, _bare)
+    names = F.array_distinct(F.concat(F.filter(names, lambda n: n.contains(" ")), F.transform(names, _family)))
+    again = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(titled) > 0, again).otherwise(ANY)
+
+
+def _person(mention: Column, titled: Column) -> Column:
+    """The whole name that a family name alone stands for in its text; null if there is none."""
+    bearers = F.filter(titled, lambda t: _bare(t).contains(" ") & (_family(_bare(t)) == _bare(mention)))
+    same = F.filter(bearers, lambda t: _gender(t) == _gender(mention))
+    # Mrs Stone is not Mr Bob Stone, but Dr Stone may be.
+    open_ = F.filter(bearers, lambda t: (_gender(t) == "n") | (_gender(mention) == "n"))
+    return _bare(F.coalesce(F.get(same, F.lit(0)), F.get(open_, F.lit(0))))
+
+
 def identity_of(kind: Column, mention: Column) -> Column:
     """What all ways to write a mention share: digits without country code, lower case, a name without its title."""
     digits = F.regexp_replace(mention, "[^0-9]", "")
     return (
         F.when(kind == "phone", F.right(digits, F.lit(10)))
         .when(kind.isin("card", "ssn"), digits)
-        .when(kind == "name", F.substr(mention, F.length(_title(mention)) + 1))
+        .when(kind == "name", _bare(mention))
         .when(kind == "iban", F.replace(mention, F.lit(" "), F.lit("")))
         .otherwise(F.lower(mention))
     )
@@ -140,7 +180,7 @@ def _written() -> Column:
     spaced = F.trim(F.regexp_replace("surrogate", "(.{4})", "$1 "))
     return (
         F.when(kind.isin(*DIGITS), F.expr(digits))
-        .when(kind == "name", F.concat(_title(mention), F.col("surrogate")))
+        .when(kind == "name", F.concat(_title(mention), F.when(_bare(mention).contains(" "), F.col("surrogate")).otherwise(_family(F.col("surrogate"))), _ending(mention)))
         .when((kind == "iban") & mention.contains(" "), spaced)
         .when(kind.isin("email", "secret") & (mention == F.upper(mention)), F.upper("surrogate"))
         .otherwise(F.col("surrogate"))
@@ -154,22 +194,22 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, count:
     `count` names a further column for the number of mentions.  Null texts stay null and empty
     ones empty.  Repeated rows change alike.
     """
-    row, mentions = free_name(docs, "row"), free_name(docs, "mentions")
-    marked = docs.withColumns({row: F.monotonically_increasing_id(), mentions: F.coalesce(F.regexp_extract_all("text", F.lit(ANY), 0), F.array().cast("array<string>"))})
-    marked = stored(spark, marked, "marked-texts")
-    found = marked.where(F.size(mentions) > 0).select(F.col(row).alias("row"), F.posexplode(mentions).alias("place", "mention"))
+    row, mentions, titled = (free_name(docs, name) for name in ("row", "mentions", "titled"))
+    every = lambda pattern: F.coalesce(F.regexp_extract_all("text", pattern, 0), F.array().cast("array<string>"))
+    marked = docs.withColumns({row: F.monotonically_increasing_id(), titled: F.array_distinct(every(F.lit(PATTERNS["name"])))})
+    marked = stored(spark, marked.withColumn(mentions, every(_pattern(F.col(titled)))), "marked-texts")
+    found = marked.where(F.size(mentions) > 0).select(F.col(row).alias("row"), F.col(titled).alias("titled"), F.posexplode(mentions).alias("place", "mention"))
     found = found.withColumn("kind", kind_of(F.col("mention")))
-    found = found.withColumn("identity", identity_of(F.col("kind"), F.col("mention")))
-    gender = F.lit("n")
-    for g in ("f", "m"):
-        gender = F.when(_title(F.col("mention")).rlike(f"^(?:{TITLES[g]})\\b"), g).otherwise(gender)
-    found = stored(spark, found.withColumn("gender", gender), "mentions")
+    identity = identity_of(F.col("kind"), F.col("mention"))
+    alone = (F.col("kind") == "name") & ~_bare(F.col("mention")).contains(" ")
+    found = found.withColumn("identity", F.when(alone, F.coalesce(_person(F.col("mention"), F.col("titled")), identity)).otherwise(identity))
+    found = stored(spark, found.withColumn("gender", _gender(F.col("mention"))).drop("titled"), "mentions")
     surrogates = assign(spark, found.where("kind is not null").groupBy("kind", "identity").agg(F.min("gender").alias("gender")), key)
     written = found.join(surrogates, ["kind", "identity"], "left").select("row", F.struct("place", F.coalesce(_written(), "mention").alias("text"), "kind").alias("new"))
     new, replaced = free_name(marked, "new"), free_name(marked, "replaced")
     written = written.groupBy(F.col("row").alias(row)).agg(F.array_sort(F.collect_list("new")).alias(new), F.count("new.kind").alias(replaced))
     # Pieces between the mentions and their surrogates alternate.
-    pieces = F.split("text", ANY, -1)
+    pieces = F.split("text", _pattern(F.col(titled)), -1)
     text = F.when(F.col(new).isNull(), F.col("text")).otherwise(F.array_join(F.zip_with(pieces, F.col(new)["text"], lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""))
     done = marked.join(written, row, "left").withColumn("text", text)
     return done.select(*docs.columns, *([F.coalesce(replaced, F.lit(0)).alias(count)] if count else []))
