@@ -7,22 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm import decontamination, language, packing, simhash, suffix_tree, surrogates, token_counts, toxicity, url_rules, vantage
+from upkeep.llm import alignment, decontamination, language, mixing, packing, ranked_search, simhash, suffix_tree, surrogates, token_counts, toxicity, url_rules, vantage
 from upkeep.llm.texts import bucket
 
 VOCABULARY = "byte_bpe_50k.json"
+OTHER_VOCABULARY = "piece_bpe_32k.model"
 #: The longest text, in tokens, that fits a context of this length.
 TOKEN_LIMIT = 1024
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 SURROGATE_KEY = "surrogates-1"
+#: Weights of the sources in order of their names, repeated, and the mix's size against that of all documents.
+SOURCE_WEIGHTS, MIX_SHARE = (5, 2, 1), 1.5
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{table}.parquet")
 
 
-def _vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def _vocabulary(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def score_language_model(spark: SparkSession, path: str) -> DataFrame:
@@ -88,3 +91,26 @@ def document_languages(spark: SparkSession, path: str) -> DataFrame:
     docs = _read(spark, path, "documents").select("doc_id", "text", "lang")
     found = language.identify_languages(spark, docs, bucket("doc_id", 4) != 2)
     return found.select("doc_id", (bucket("doc_id", 4) == 2).alias("held_out"), "language.lang_pred", "language.score")
+
+
+def source_mix(spark: SparkSession, path: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes, with its source's target."""
+    docs = _read(spark, path, "documents").select("doc_id", "text", "source")
+    return mixing.taken_words(mixing.mix_sources(spark, docs, SOURCE_WEIGHTS, MIX_SHARE))
+
+
+def vocabulary_alignment(spark: SparkSession, path: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how usual its links are in the corpus."""
+    docs = _read(spark, path, "documents").select("doc_id", "text")
+    aligned = alignment.align_texts(spark, docs, _vocabulary(), _vocabulary(OTHER_VOCABULARY))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    counted = aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"))
+    strength = alignment.link_strength(spark, aligned, _vocabulary(OTHER_VOCABULARY))
+    return counted.join(strength, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum")], "groups_sha256")
+
+
+def benchmark_search(spark: SparkSession, path: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    docs = _read(spark, path, "documents").select("doc_id", "text")
+    return ranked_search.rank_documents(spark, docs, _read(spark, path, "benchmark").select("item_id", "text"), k=10)
