@@ -61,7 +61,8 @@ class TokenPair:
 
     def _encode_b(self, spaced: str) -> bytes:
         """The ids of a word with its space, as 32-bit integers; none where they stand for other bytes than the word's."""
-        ids = self.model.encode(spaced[1:], add_bos=False, add_eos=False)
+        # The library gives an empty text no space of its own.
+        ids = self.model.encode(spaced[1:], add_bos=False, add_eos=False) if spaced != " " else [self.model.piece_to_id("▁")]
         return np.array(ids, "<u4").tobytes() if b"".join(self.bytes_b[i] for i in ids) == spaced.encode() else b""
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -109,7 +109,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: Sequence[int], sh
     streams = running_total(documents.where("size > 0").select("row", "doc_id", "number", "size"), ["number"], shuffled, "size", "before")
     schedule = slot_schedule(spark, sources)
     widths = schedule.groupBy("number").agg(F.first("width").alias("width"))
-    rounds = streams.join(sources.select("number", "source_size", "words").join(widths, "number"), "number").select(
+    # Written, so that Spark knows its size and need not shuffle the documents by source.
+    plans = stored(spark, sources.select("number", "source_size", "words").join(widths, "number"), "source-plans")
+    rounds = streams.join(plans, "number").select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(most - 1))).alias("round"))
     first = F.col("before") + F.col("round") * F.col("source_size")
     spans = rounds.select("row", "doc_id", "number", "width", first.alias("first"), F.least(first + F.col("size"), "words").alias("end")).where("first < end")

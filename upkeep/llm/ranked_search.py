@@ -104,6 +104,8 @@ def search_block(block: Block, doc_ids: np.ndarray, terms: np.ndarray, k: int, b
     zero = np.zeros(len(terms), np.int64)
     first, end = block.find(terms, zero)[None], block.find(terms + 1, zero)[None]
     held = first[0] < end[0]
+    if not held.any():
+        return best
     terms, first, end = terms[held], first[:, held], end[:, held]
     low, high = np.array([0]), np.array([block.size])
     at, value = block.largest_between(first, end)
