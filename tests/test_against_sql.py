@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from upkeep.plans import enrich, quality, reports, views
+from upkeep.plans import changes, enrich, history, quality, reports, views
 
 CASES = [
     (views.users_list, views.USERS_LIST_SQL),
@@ -61,6 +61,11 @@ CASES = [
     (quality.integrity_audit, quality.INTEGRITY_AUDIT_SQL),
     (quality.apply_defaults, quality.APPLY_DEFAULTS_SQL),
     (quality.assign_ids, quality.ASSIGN_IDS_SQL),
+    (history.stage_times, history.STAGE_TIMES_SQL),
+    (history.board_history, history.BOARD_HISTORY_SQL),
+    (history.equipment_reliability, history.EQUIPMENT_RELIABILITY_SQL),
+    (history.equipment_downtime, history.EQUIPMENT_DOWNTIME_SQL),
+    (changes.merge_users, changes.MERGE_USERS_SQL),
 ]
 
 

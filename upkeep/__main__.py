@@ -14,9 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from upkeep.plans import change_log, changes, enrich, pages, quality, reports, sources, streams, views
+from upkeep.plans import change_log, changes, enrich, history, pages, quality, reports, sources, streams, views
 
-MODULES = (views, reports, enrich, quality, sources, changes, streams, pages, change_log)
+MODULES = (views, reports, enrich, quality, sources, changes, streams, pages, change_log, history)
 
 
 def jobs() -> dict[str, object]:

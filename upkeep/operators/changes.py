@@ -328,6 +328,18 @@ def decide_moves(m: Model, moves: DataFrame) -> DataFrame:
         *CHANGE_COLUMNS, F.lit(True).alias("on_board"), F.coalesce("ts", "received_at").cast("date").alias("repaired_on"))
 
 
+def with_effects(accepted: DataFrame, order: str = "seq") -> DataFrame:
+    """Add to accepted updates and moves whether they repair or scrap, and the asset that the request had before."""
+    scanned = last_before(accepted, ["request_id"], order, ["stage", "equipment_id"])
+    prev_stage = F.when(F.col("prev_stage").isNotNull(), F.col("prev_stage.v")).otherwise(F.col("_snap_stage"))
+    prev_asset = F.when(F.col("prev_equipment_id").isNotNull(), F.col("prev_equipment_id.v")).otherwise(
+        F.col("_snap_asset"))
+    return scanned.select(
+        "*", *[(F.col("stage_set") & (F.col("stage") == stage) & (F.col("on_board") | ~prev_stage.eqNullSafe(stage)))
+               .alias(name) for name, stage in (("_repairs", "repaired"), ("_scraps", "scrap"))],
+        prev_asset.alias("_prior_asset"))
+
+
 def patch_requests(m: Model, api_calls: DataFrame) -> Change:
     """Partial request updates: absent keeps, null clears, later seq wins per field."""
     change, _ = change_requests(m, decide_patches(m, api_calls))
@@ -344,16 +356,7 @@ def change_requests(m: Model, decided: DataFrame) -> tuple[Change, DataFrame]:
     rows of the same request (`last_before`), falling back to the snapshot.
     """
     d = pinned(decided)
-    acc = d.where(F.col("reason").isNull())
-    scanned = last_before(acc, ["request_id"], "seq", ["stage", "equipment_id"])
-    prev_stage = F.when(F.col("prev_stage").isNotNull(), F.col("prev_stage.v")).otherwise(F.col("_snap_stage"))
-    prev_asset = F.when(F.col("prev_equipment_id").isNotNull(), F.col("prev_equipment_id.v")).otherwise(
-        F.col("_snap_asset"))
-    scanned = scanned.select(
-        "*", *[(F.col("stage_set") & (F.col("stage") == stage) & (F.col("on_board") | ~prev_stage.eqNullSafe(stage)))
-               .alias(name) for name, stage in (("_repairs", "repaired"), ("_scraps", "scrap"))],
-        prev_asset.alias("_prior_asset"))
-    scanned = pinned(scanned)
+    scanned = pinned(with_effects(d.where(F.col("reason").isNull())))
     latest = scanned.groupBy("request_id").agg(
         *[F.max(F.when(F.col(f"{f}_set"), F.struct(F.col("seq"), F.col(f).alias("v")))).alias(f"_w_{f}")
           for f in PATCH_FIELDS],
@@ -465,17 +468,17 @@ def create_equipment(m: Model, api_calls: DataFrame) -> Change:
 
 
 def _one_claim(d: DataFrame, table: DataFrame, column: str, taken: str) -> DataFrame:
-    """Refuse rows that give one row's new `column` value to another row: the first to claim a value keeps it."""
+    """Refuse rows that give one row's new `column` value to another row: the first (by seq) to claim a value keeps it."""
     claims = (d.where(F.col("reason").isNull() & F.col(column).isNotNull()).join(table.select("id"), "id", "left_semi")
               .groupBy(column).agg(F.min(F.struct("seq", "id")).alias("_first")))
     return left_join(d, claims, column).withColumn("reason", F.coalesce(
         "reason", F.when((F.col("_first.id") != F.col("id")) & (F.col("_first.seq") < F.col("seq")), F.lit(taken))))
 
 
-def replace_equipment(m: Model, api_calls: DataFrame) -> Change:
-    """Full replacement of the 12 editable columns; absent keys become NULL."""
+def decide_replacements(m: Model, api_calls: DataFrame) -> DataFrame:
+    """Typed fields and the reject reason of each full replacement of an asset, with the sender in `actor_id`."""
     c = calls(api_calls, "PUT", "/equipment/:id").select(
-        "seq", F.col("path_id").alias("id"), "received_at", "_m")
+        "seq", F.col("path_id").alias("id"), "actor_id", "received_at", "_m")
     d = _decode_fields(c, EQUIPMENT_FIELDS, {"category": CATEGORIES, "status": STATUSES})
     holders = (m.equipment.where(F.col("serial_number").isNotNull())
                .groupBy("serial_number").agg(F.min("id").alias("_h1"), F.max("id").alias("_h2")))
@@ -485,7 +488,12 @@ def replace_equipment(m: Model, api_calls: DataFrame) -> Change:
         (F.col("_m").isNull(), "malformed"),
         (F.col("_invalid"), "invalid_value"),
         (held_by_other, "duplicate_serial")))
-    d = pinned(_one_claim(d, m.equipment, "serial_number", "duplicate_serial"))
+    return _one_claim(d, m.equipment, "serial_number", "duplicate_serial")
+
+
+def replace_equipment(m: Model, api_calls: DataFrame) -> Change:
+    """Full replacement of the 12 editable columns; absent keys become NULL."""
+    d = pinned(decide_replacements(m, api_calls))
     acc = d.where(F.col("reason").isNull()).join(m.equipment.select("id"), "id", "left_semi")
     last = last_per_key(acc, "id", [*EQUIPMENT_FIELDS, "received_at"])
     base = m.equipment.select("id", "created_at").join(last, "id", "inner")

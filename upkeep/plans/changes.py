@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from upkeep.model import Model, read_feed
 from upkeep.operators import changes as C
+from upkeep.operators import cleaning, planning
 from upkeep.session import new_folder
 
 # Base of the generated avatar address of new users.
@@ -152,3 +153,29 @@ def delete_users(spark: SparkSession, path: str, out: str | None = None) -> Data
     m = Model.load(spark, path)
     ids = C.delete_ids(_api(spark, path), "/users/:id")
     return persist(spark, C.delete_users(m, ids), "delete_users", out)
+
+
+def clean_snapshot(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Remove the rows that the schema forbids, keep them apart with their reasons, and settle the references to them."""
+    return persist(spark, cleaning.clean_snapshot(Model.load(spark, path)), "clean_snapshot", out)
+
+
+def merge_users(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Merge accounts of one e-mail address and point everything at the account that stays."""
+    return persist(spark, cleaning.merge_users(Model.load(spark, path)), "merge_users", out)
+
+
+MERGE_USERS_SQL = """
+WITH k AS (SELECT id, nullif(lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')), '') AS address FROM users),
+g AS (SELECT id, min(id) OVER (PARTITION BY address) AS keep FROM k WHERE address IS NOT NULL),
+refs AS (SELECT user_id AS id FROM team_members UNION ALL SELECT assigned_to FROM equipment
+         UNION ALL SELECT default_technician_id FROM equipment UNION ALL SELECT assigned_to FROM requests
+         UNION ALL SELECT created_by FROM requests UNION ALL SELECT user_id FROM request_notes)
+SELECT g.id AS user_id, g.keep AS merged_into, count(refs.id) AS references_moved
+FROM g LEFT JOIN refs ON refs.id = g.id WHERE g.id <> g.keep GROUP BY ALL
+"""
+
+
+def balance_assignments(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Assign the open requests that nobody has to the least loaded members of their teams."""
+    return persist(spark, planning.balance_assignments(Model.load(spark, path)), "balance_assignments", out)
