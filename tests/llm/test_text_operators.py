@@ -210,7 +210,7 @@ def next_word_model(texts: list[list[str]], discount: float):
 
     for context in sorted(nexts, key=len):
         follow, often = nexts[context], seen[len(context)][context]
-        if often < suffix_tree.CONTEXT_SEEN or (len(context) > 1 and context[1:] not in kept):
+        if often < suffix_tree.CONTEXT_SEEN:
             continue
         total = often + len(follow)
         left = (total - sum(follow.values())) / total
@@ -222,7 +222,9 @@ def next_word_model(texts: list[list[str]], discount: float):
     return p, kept
 
 
-def test_suffix_tree_equals_a_plain_one_over_the_whole_vocabulary(spark):
+@pytest.mark.parametrize("frequent_runs", [suffix_tree.FREQUENT_RUNS, 300])
+def test_suffix_tree_equals_a_plain_one_over_the_whole_vocabulary(spark, monkeypatch, frequent_runs):
+    monkeypatch.setattr(suffix_tree, "FREQUENT_RUNS", frequent_runs)
     # 1,500 words that tell the next one, all about equally frequent, and pairs of words that tell a third.
     rng = random.Random(0)
     texts = []

@@ -8,9 +8,10 @@ words seen once and twice tell.
 
 The tree is a table that grows with the texts.  It is keyed by runs of words: a context is a run, and
 so is a context with its next word.  Each run tells by how much it changes the log-probability of a
-text in which it occurs, so a text's score is a sum over the runs that it shares with the tree, found by
-a join.  Runs are known by 64-bit hashes.  Only tables of bounded size are broadcast: the most
-frequent words, and bitmaps that spare the shuffle most runs that no table holds.
+text in which it occurs, so a text's score is a sum over the runs that it shares with the tree.  The most
+frequent runs are added up where the text is read, the others found by a join.  Runs are known by
+64-bit hashes.  Only tables of bounded size are broadcast: the most frequent words and runs, and
+bitmaps that spare the shuffle most runs that no table holds.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ CONTEXT_SEEN, NEXT_SEEN = 20, 3
 GAIN = 3.0
 #: Entries of the broadcast table of frequent words.
 FREQUENT = 100_000
+#: Entries of the broadcast table of frequent runs, 16 bytes each.
+FREQUENT_RUNS = 1 << 21
 #: Distinct words that a task holds before it passes its counts on, and the same for runs of words.
 HELD, RUNS_HELD = 400_000, 1_500_000
 #: Bits of a bitmap of runs.  With more runs it lets more pass that the joins then drop.
@@ -98,6 +101,12 @@ def _runs(codes: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.
         whole = np.concatenate([[False], whole[:-1]]) & inside
 
 
+def _tree_runs(codes: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The runs that the tree may hold, as `_runs`; of single words only the rare, as frequent ones are known by number."""
+    for size, (run, whole) in zip(range(1, DEPTH + 2), _runs(codes, keys)):
+        yield run, whole if size > 1 else codes == RARE
+
+
 def longer(run: str, word: str) -> Column:
     """The hash of a run with one more word."""
     return F.expr(f"(shiftleft({run}, {TURN}) | shiftrightunsigned({run}, {64 - TURN})) ^ {word}")
@@ -151,10 +160,9 @@ def _count_runs(size: int, model: Callable[[], tuple[np.ndarray, np.ndarray, np.
 
 
 def grown_tree(spark: SparkSession, coded: DataFrame, frequent: np.ndarray, words: DataFrame) -> DataFrame:
-    """The tree as a table of runs: size, key and change, the log10 factor by which a run changes a text's probability.
+    """The tree as a table of runs: size, key, change (the log10 factor by which a run changes a text's probability) and n (how often it was seen).
 
-    `words` has key, seen and p (its own probability) of every word seen often enough to follow a
-    context.  A run can have two rows: one as a context, for whatever follows, and one as a context with its next word.
+    `words` has key, seen and p (its own probability) of every word seen often enough to follow a context.
     """
     contexts = words.where(F.col("seen") >= CONTEXT_SEEN).select(F.col("key").alias("context"), F.lit(0).cast("long").alias("suffix"), "seen")
     parents, seen, tree = words.select("key", "p"), words.select("key"), []
@@ -167,34 +175,41 @@ def grown_tree(spark: SparkSession, coded: DataFrame, frequent: np.ndarray, word
         states = counts.groupBy("context").agg(F.count("*").alias("words"), F.sum("n").alias("listed"), F.first("seen").alias("all"))
         states = states.select("context", "words", "all", ((F.col("all") - F.col("listed") + F.col("words")) / (F.col("all") + F.col("words"))).alias("left"))
         after = counts.withColumn("key", longer("suffix", "word")).join(parents.withColumnRenamed("p", "before"), "key").join(states, "context")
-        after = after.select("context", "word", "words", "all", "left", "before", (F.col("left") * F.col("before") + F.col("n") / (F.col("all") + F.col("words"))).alias("p"))
+        after = after.select("context", "word", "n", "words", "all", "left", "before", (F.col("left") * F.col("before") + F.col("n") / (F.col("all") + F.col("words"))).alias("p"))
         after = stored(spark, after, "next-words")
         gain = F.sum(F.col("p") * F.log(F.col("p") / F.col("before"))) + F.first("left") * F.log(F.first("left")) * F.greatest(F.lit(0.0), 1 - F.sum("before"))
-        kept = after.groupBy("context").agg(F.first("left").alias("left"), (F.first("all") * gain >= GAIN * F.first("words")).alias("tells")).where("tells")
-        kept = stored(spark, kept.select("context", "left"), "contexts")
-        after = after.join(kept.select("context"), "context", "left_semi").withColumn("key", longer("context", "word"))
-        after = stored(spark, after.select("key", "p", F.log10(F.col("p") / F.col("before") / F.col("left")).alias("change")), "tree")
-        tree += [kept.select(F.lit(size).alias("size"), F.col("context").alias("key"), F.log10("left").alias("change")), after.select(F.lit(size + 1).alias("size"), "key", "change")]
+        kept = after.groupBy("context").agg(F.first("left").alias("left"), F.first("all").alias("all"), (F.first("all") * gain >= GAIN * F.first("words")).alias("tells")).where("tells")
+        kept = stored(spark, kept.select("context", "left", "all", "tells"), "contexts")
+        after = after.join(kept.select("context", "tells"), "context", "left").withColumn("key", longer("context", "word"))
+        change = F.when(F.col("tells"), F.log10(F.col("p") / F.col("before") / F.col("left")))
+        # A context that is not kept predicts as its suffix does; longer ones are still tested against that.
+        after = stored(spark, after.select("key", "n", F.when(F.col("tells"), F.col("p")).otherwise(F.col("before")).alias("p"), change.alias("change")), "tree")
+        tree += [kept.select(F.lit(size).alias("size"), F.col("context").alias("key"), F.log10("left").alias("change"), F.col("all").alias("n")),
+                 after.where("change is not null").select(F.lit(size + 1).alias("size"), "key", "change", "n")]
         parents, seen = after.select("key", "p"), counts.select(longer("context", "word").alias("key"))
         contexts = counts.where(F.col("n") >= CONTEXT_SEEN).select(longer("context", "word").alias("context"), longer("suffix", "word").alias("suffix"), F.col("n").alias("seen"))
-        if kept.isEmpty():
+        if contexts.isEmpty():
             break
     whole = tree[0]
     for part in tree[1:]:
         whole = whole.union(part)
-    return whole
+    # A run can be both a context and a context with its next word.
+    return stored(spark, whole.groupBy("key").agg(F.min("size").alias("size"), F.sum("change").alias("change"), F.max("n").alias("n")), "runs-of-tree")
+
 
+def _often(count: str) -> Column:
+    return F.floor(F.log(count) * 32)
 
-def _most_frequent(types: DataFrame) -> DataFrame:
-    """At most FREQUENT words: all that occur often enough, by a threshold from a histogram of their counts."""
-    types = types.where("learned > 0").select("word", "key", "learned", F.floor(F.log("learned") * 32).alias("size"))
-    least, words = 1 << 62, 0
-    for size, n in types.groupBy("size").count().orderBy(F.desc("size")).collect():
-        words += n
-        if words > FREQUENT:
+
+def _least_frequent(rows: DataFrame, count: str, most: int) -> int:
+    """The lowest `_often` that at most `most` rows reach, from a histogram."""
+    least, reached = 1 << 62, 0
+    for often, n in rows.groupBy(_often(count).alias("often")).count().orderBy(F.desc("often")).collect():
+        reached += n
+        if reached > most:
             break
-        least = size
-    return types.where(F.col("size") >= least).select("word", "key", "learned")
+        least = often
+    return least
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataFrame:
@@ -217,7 +232,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
     unseen = discount * v / n if n else 1.0
     floor = float(np.log10(n + 0.1 * (v + 1)))
 
-    frequent = _most_frequent(types).toPandas().sort_values(["learned", "word"], ascending=[False, True], ignore_index=True)
+    seen = types.where("learned > 0").select("word", "key", "learned")
+    frequent = seen.where(_often("learned") >= _least_frequent(seen, "learned", FREQUENT)).toPandas().sort_values(["learned", "word"], ascending=[False, True], ignore_index=True)
     learned = frequent["learned"].to_numpy()
     own = np.where(learned > 0, np.maximum(learned - discount, 0.1) / max(n, 1), unseen)
     index = spark.sparkContext.broadcast({bytes(w): i for i, w in enumerate(frequent["word"])})
@@ -240,38 +256,47 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
     words = types.where(F.col("learned") >= NEXT_SEEN).select("key", F.col("learned").alias("seen"), ((F.col("learned") - discount) / max(n, 1)).alias("p"))
     tree = grown_tree(spark, coded, keys, words)
 
-    # What a frequent word changes as a context is broadcast with its own frequency; all other runs are joined.
+    # What a frequent word changes as a context is broadcast with its own frequency.
     single = spark.createDataFrame(frequent[["key"]].reset_index(names="code"), "code long, key long").join(tree.where("size = 1"), "key").select("code", "change").toPandas()
     pad = [0.0, 0.0]  # rare words get their own frequency later; borders have none
     log_own, base, known = (np.concatenate([x, np.zeros(FREQUENT - len(own)), pad]) for x in (np.log10(own), np.log10(learned + 0.1) - floor, (learned > 0).astype(float)))
     log_own[single["code"].to_numpy(np.int64)] += single["change"].to_numpy(float)
-    model = spark.sparkContext.broadcast((log_own, base, known))
-    lookup = spark.sparkContext.broadcast((keys, _marks(tree.select("key"))))
+    least = _least_frequent(tree, "n", FREQUENT_RUNS)
+    common = tree.where(_often("n") >= least).select("key", "change").toArrow().sort_by("key")
+    common_keys, common_changes = (common[c].to_numpy() for c in ("key", "change"))
+    others = tree.where(_often("n") < least)
+    model = spark.sparkContext.broadcast((log_own, base, known, keys, common_keys, common_changes))
+    lookup = spark.sparkContext.broadcast((keys, _marks(others.select("key"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_own, base, known = model.value
+        log_own, base, known, frequent, common, changes = model.value
         for batch in slices(batches):
-            codes, starts = _joined(batch["codes"].to_pylist())
-            total = lambda values: np.add.reduceat(values[codes], starts[:-1])
-            yield record_batch(PARTIAL, (batch["row"], batch["doc_id"], batch["held_out"], np.diff(starts) - 1, total(known).astype(np.int64), total(base), total(log_own)))
+            codes, keys, starts = _keys(batch, frequent)
+            change = log_own[codes]
+            for run, whole in _tree_runs(codes, keys) if len(common) else ():
+                at = np.flatnonzero(whole)
+                place = np.minimum(np.searchsorted(common, run[at]), len(common) - 1)
+                change[at] += np.where(common[place] == run[at], changes[place], 0)
+            total = lambda values: np.add.reduceat(values, starts[:-1])
+            yield record_batch(PARTIAL, (batch["row"], batch["doc_id"], batch["held_out"], np.diff(starts) - 1, total(known[codes]).astype(np.int64), total(base[codes]), total(change)))
 
     def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, marks = lookup.value
         for batch in slices(batches):
             codes, keys, starts = _keys(batch, frequent)
             rows = np.repeat(batch["row"].to_numpy(), np.diff(starts))
-            for size, (run, whole) in zip(range(1, DEPTH + 2), _runs(codes, keys)):
-                at = np.flatnonzero(whole if size > 1 else codes == RARE)
+            for run, whole in _tree_runs(codes, keys):
+                at = np.flatnonzero(whole)
                 at = at[_marked(marks, run[at])]
                 yield record_batch(SHARED, (rows[at], run[at]))
 
-    partial = coded.select("row", "doc_id", "held_out", "codes").mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    seen = F.col("learned") > 0
+    partial = coded.mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    learned_word = F.col("learned") > 0
     rare = coded.select("row", F.explode("rare").alias("key")).join(types.select("key", "learned"), "key").select(
-        "row", seen.cast("long").alias("known"), (F.log10(F.col("learned") + 0.1) - floor).alias("base"),
-        F.log10(F.when(seen, (F.col("learned") - discount) / max(n, 1)).otherwise(unseen)).alias("change"),
+        "row", learned_word.cast("long").alias("known"), (F.log10(F.col("learned") + 0.1) - floor).alias("base"),
+        F.log10(F.when(learned_word, (F.col("learned") - discount) / max(n, 1)).otherwise(unseen)).alias("change"),
     )
-    runs = coded.select("row", "codes", "rare").mapInArrow(shared_runs, "row long, key long").join(tree.select("key", "change"), "key")
+    runs = coded.select("row", "codes", "rare").mapInArrow(shared_runs, "row long, key long").join(others.select("key", "change"), "key")
     more = rare.union(runs.select("row", F.lit(0).cast("long"), F.lit(0.0), "change")).groupBy("row").agg(
         F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("change").alias("more_score")
     )
