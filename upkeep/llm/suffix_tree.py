@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm.texts import record_batch, row_numbers, slices, stored, utf8
+from upkeep.llm.texts import discard, record_batch, row_numbers, slices, stored, utf8
 
 DEPTH = 3
 #: Occurrences that a context needs, and that a context with its next word needs.
@@ -35,9 +35,9 @@ GAIN = 3.0
 #: Entries of the broadcast table of frequent words.
 FREQUENT = 100_000
 #: Entries of the broadcast table of frequent runs, 16 bytes each.
-FREQUENT_RUNS = 1 << 21
+FREQUENT_RUNS = 1 << 20
 #: Distinct words that a task holds before it passes its counts on, and the same for runs of words.
-HELD, RUNS_HELD = 400_000, 1_500_000
+HELD, RUNS_HELD = 250_000, 1_000_000
 #: Bits of a bitmap of runs.  With more runs it lets more pass that the joins then drop.
 MARKS = 1 << 26
 #: By how many bits a run's hash turns for each further word.
@@ -166,17 +166,20 @@ def grown_tree(spark: SparkSession, coded: DataFrame, frequent: np.ndarray, word
     """
     contexts = words.where(F.col("seen") >= CONTEXT_SEEN).select(F.col("key").alias("context"), F.lit(0).cast("long").alias("suffix"), "seen")
     parents, seen, tree = words.select("key", "p"), words.select("key"), []
+    # Stored tables that shorter runs left: `needed` until the tree is whole, `shorter` until the next counts are.
+    needed, shorter = [], []
     for size in range(1, DEPTH + 1):
         shared = spark.sparkContext.broadcast((frequent, _marks(contexts.select(F.col("context").alias("key"))), _marks(seen)))
         counts = coded.where("not held_out").select("codes", "rare").mapInArrow(_count_runs(size, lambda shared=shared: shared.value), "context long, word long, n long")
         counts = counts.groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= NEXT_SEEN)
         counts = stored(spark, counts.join(contexts, "context"), "runs")
+        discard(*shorter)
         # What the next words listed leave over goes to all words, as the context's suffix has them.
         states = counts.groupBy("context").agg(F.count("*").alias("words"), F.sum("n").alias("listed"), F.first("seen").alias("all"))
         states = states.select("context", "words", "all", ((F.col("all") - F.col("listed") + F.col("words")) / (F.col("all") + F.col("words"))).alias("left"))
         after = counts.withColumn("key", longer("suffix", "word")).join(parents.withColumnRenamed("p", "before"), "key").join(states, "context")
         after = after.select("context", "word", "n", "words", "all", "left", "before", (F.col("left") * F.col("before") + F.col("n") / (F.col("all") + F.col("words"))).alias("p"))
-        after = stored(spark, after, "next-words")
+        after = told = stored(spark, after, "next-words")
         gain = F.sum(F.col("p") * F.log(F.col("p") / F.col("before"))) + F.first("left") * F.log(F.first("left")) * F.greatest(F.lit(0.0), 1 - F.sum("before"))
         kept = after.groupBy("context").agg(F.first("left").alias("left"), F.first("all").alias("all"), (F.first("all") * gain >= GAIN * F.first("words")).alias("tells")).where("tells")
         kept = stored(spark, kept.select("context", "left", "all", "tells"), "contexts")
@@ -184,6 +187,9 @@ def grown_tree(spark: SparkSession, coded: DataFrame, frequent: np.ndarray, word
         change = F.when(F.col("tells"), F.log10(F.col("p") / F.col("before") / F.col("left")))
         # A context that is not kept predicts as its suffix does; longer ones are still tested against that.
         after = stored(spark, after.select("key", "n", F.when(F.col("tells"), F.col("p")).otherwise(F.col("before")).alias("p"), change.alias("change")), "tree")
+        discard(told)
+        needed += [kept, after]
+        shorter = [counts]
         tree += [kept.select(F.lit(size).alias("size"), F.col("context").alias("key"), F.log10("left").alias("change"), F.col("all").alias("n")),
                  after.where("change is not null").select(F.lit(size + 1).alias("size"), "key", "change", "n")]
         parents, seen = after.select("key", "p"), counts.select(longer("context", "word").alias("key"))
@@ -194,7 +200,9 @@ def grown_tree(spark: SparkSession, coded: DataFrame, frequent: np.ndarray, word
     for part in tree[1:]:
         whole = whole.union(part)
     # A run can be both a context and a context with its next word.
-    return stored(spark, whole.groupBy("key").agg(F.min("size").alias("size"), F.sum("change").alias("change"), F.max("n").alias("n")), "runs-of-tree")
+    whole = stored(spark, whole.groupBy("key").agg(F.min("size").alias("size"), F.sum("change").alias("change"), F.max("n").alias("n")), "runs-of-tree")
+    discard(*needed, *shorter)
+    return whole
 
 
 def _often(count: str) -> Column:

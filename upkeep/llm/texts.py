@@ -28,7 +28,17 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write `df` to a new shared folder and read it back, so that lost executors cost no recomputation."""
     folder = new_folder(spark, label)
     df.write.option("compression", "zstd").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    table.stored_in = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that `stored` wrote in this run.  Nothing may read them any more."""
+    for table in tables:
+        session = table.sparkSession
+        folder = session._jvm.org.apache.hadoop.fs.Path(table.stored_in)
+        folder.getFileSystem(session._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def free_name(df: DataFrame, name: str) -> str:
