@@ -169,7 +169,7 @@ def test_relaxed_search_visits_less_and_still_finds_most():
     points = rng.standard_normal((4_000, 6))
     points /= np.linalg.norm(points, axis=1)[:, None]
     tree = vantage.VantageTree(points)
-    exact, relaxed = tree.search(points[:200], 5), tree.search(points[:200], 5, relax=0.6)
+    exact, relaxed = (tree.search(points[:200], 5, relax)[0] for relax in (1.0, 0.6))
     assert np.mean([len(set(a) & set(b)) / 5 for a, b in zip(exact.tolist(), relaxed.tolist())]) >= 0.9
 
 
@@ -350,3 +350,32 @@ def test_names_are_replaced_wherever_their_text_repeats_them(spark):
 def test_checksum_of_ids(spark):
     ids = np.array([1, 50_000], "<u4").tobytes()
     assert spark.createDataFrame([(bytearray(ids),)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(ids)
+
+
+def test_nearest_vectors_with_repeated_rows_and_many_ties(spark, monkeypatch):
+    monkeypatch.setattr(vantage, "LEAF", 8)
+    rng = np.random.default_rng(11)
+    # Multiples by powers of two have exactly the same cosine to everything.
+    base = rng.normal(size=16)
+    rows = [(i, (base * 2.0 ** (i % 40 - 20)).tolist()) for i in range(1, 101)] + [(i, rng.normal(size=16).tolist()) for i in range(101, 300)]
+    every = rows * 3
+    rng.shuffle(every)
+    vectors = spark.createDataFrame([(int(i), [float(x) for x in v]) for i, v in every], "vec_id bigint, embedding array<double>").withColumn("rank", F.lit("clash"))
+    found: dict[int, list] = {}
+    for r in vantage.nearest_vectors(spark, vectors, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    matrix = np.array([v for _, v in rows])
+    norms = np.sqrt((matrix * matrix).sum(1))
+    for query in range(10, 300, 10):
+        scores = (matrix * matrix[query - 1]).sum(1) / (norms * norms[query - 1])
+        want = sorted((-s, i) for s, (i, _) in zip(scores.tolist(), rows) if i != query)[:5]
+        assert found[query] == [i for _, i in want], query
+
+
+def test_a_language_is_learned_from_many_copies_of_one_text(spark):
+    rows = [(i, "der die und nicht auch für über schön ist ein", "de") for i in range(300)] + [(i, f"the of and to in is that {i}", "en") for i in range(300, 330)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").withColumn("predicted", F.lit("clash"))
+    assert language.train(docs, F.lit(True)).languages == ["de", "en"]
+    only = docs.where("lang = 'de'")
+    assert {r.language.lang_pred for r in language.identify_languages(spark, only, F.lit(True)).collect()} == {"de"}
+    assert language.identify_languages(spark, docs.where("false"), F.lit(True)).count() == 0

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from upkeep.llm.texts import parts_for, record_batch
 
 PER_SHARD, LEAF = 50_000, 128
-#: Neighbours fetched beyond those asked for, so that rounding on unit vectors cannot decide a rank.
-SPARE = 4
+#: Neighbours fetched at first beyond those asked for, and the distance by which the last must be farther than the k-th.
+SPARE, CLEARLY = 4, 1e-6
 
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -53,12 +53,12 @@ class VantageTree:
             return Branch(leaf=at)
         return Branch(point, radius, self._grow(at[inside]), self._grow(at[~inside]))
 
-    def search(self, queries: np.ndarray, k: int, relax: float = 1.0) -> np.ndarray:
-        """Row numbers of the k nearest points of each query, nearest first; -1 where there are fewer."""
+    def search(self, queries: np.ndarray, k: int, relax: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and distances of the k nearest points of each query, nearest first; -1 where there are fewer."""
         best = np.full((len(queries), k), np.inf)
         rows = np.full((len(queries), k), -1)
         self._visit(self.top, queries, np.arange(len(queries)), best, rows, relax)
-        return rows
+        return rows, best
 
     def _visit(self, branch: Branch, queries: np.ndarray, at: np.ndarray, best: np.ndarray, rows: np.ndarray, relax: float) -> None:
         if not len(at):
@@ -83,6 +83,10 @@ class Shard:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         order = np.argsort(ids, kind="stable")
+        if (np.diff(ids[order]) == 0).any():
+            # Of rows with the same id, the smallest vector stays.
+            order = np.lexsort((*vectors.T[::-1], ids))
+            order = order[np.concatenate([[True], np.diff(ids[order]) != 0])]
         ids, vectors = ids[order], vectors[order]
         self.vectors, which = np.unique(vectors, axis=0, return_inverse=True)
         which = which.reshape(-1)
@@ -92,13 +96,19 @@ class Shard:
         self.tree = VantageTree(self.vectors / self.norms[:, None])
 
     def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, relax: float) -> Iterator[tuple[int, int, float]]:
+        """The k nearest others of each query, ties by id; searches on until the next point is clearly farther than the k-th."""
         norms = np.sqrt((queries * queries).sum(1))
-        rows = self.tree.search(queries / norms[:, None], min(k + 1 + SPARE, len(self.vectors)), relax)
-        for query_id, query, norm, found in zip(ids.tolist(), queries, norms, rows):
-            found = found[found >= 0]
-            scores = (self.vectors[found] * query).sum(1) / (self.norms[found] * norm)
-            every = [(-s, i) for s, r in zip(scores.tolist(), found) for i in self.ids[r].tolist() if i != query_id]
-            yield from ((query_id, i, -s) for s, i in sorted(every)[:k])
+        units, open_, most = queries / norms[:, None], np.arange(len(queries)), k + 1 + SPARE
+        while len(open_):
+            rows, distances = self.tree.search(units[open_], min(most, len(self.vectors)), relax)
+            # The query itself may be one of the k + 1 nearest.
+            done = (distances[:, -1] > distances[:, min(k, len(self.vectors) - 1)] + CLEARLY) | (most >= len(self.vectors))
+            for at, found in zip(open_[done].tolist(), rows[done]):
+                found = found[found >= 0]
+                scores = (self.vectors[found] * queries[at]).sum(1) / (self.norms[found] * norms[at])
+                every = [(-s, i) for s, r in zip(scores.tolist(), found) for i in self.ids[r].tolist() if i != ids[at]]
+                yield from ((int(ids[at]), i, -s) for s, i in sorted(every)[:k])
+            open_, most = open_[~done], 4 * most
 
 
 def nearest_vectors(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 5, relax: float = 1.0) -> DataFrame:
@@ -106,15 +116,16 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, is_query: Column, k
 
     `vectors` needs vec_id and embedding.  Null, empty and zero vectors, and those with null or
     non-finite components, take no part, nor do rows without an id.  Vectors are only compared
-    with others of their length.  Ties go to the smaller vec_id; rows that repeat an id count
-    once.  Fewer than k candidates are all returned.
+    with others of their length.  Ties go to the smaller vec_id; of rows that repeat an id,
+    the one with the smallest vector counts.  Fewer than k candidates are all returned.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("is_query"))
     usable = "vec_id is not null and exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     rows = rows.where(usable)
     shards = parts_for(rows.count(), PER_SHARD, 2 * spark.sparkContext.defaultParallelism)
     members = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "vec_id", "vector")
-    queries = rows.where("is_query").select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "vec_id", "vector")
+    asked = rows.where("is_query").groupBy("vec_id", F.size("vector").alias("length")).agg(F.min("vector").alias("vector"))
+    queries = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "vec_id", "vector")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by shard and vector length, the members of each first."""
