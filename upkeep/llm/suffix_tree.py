@@ -113,7 +113,8 @@ def longer(run: str, word: str) -> Column:
 
 
 def _marks(keys: DataFrame) -> np.ndarray:
-    """A bitmap of the column `key`."""
+    """A bitmap of the column `key`: two bits for each, chosen by its lower and its upper half."""
+    keys = keys.select(F.explode(F.array("key", F.expr("shiftrightunsigned(key, 32)"))).alias("key"))
     bits = keys.groupBy(F.expr(f"shiftright(key & {MARKS - 1}L, 6)").alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
     marks = np.zeros(MARKS // 64, np.int64)
     marks[bits["place"].to_numpy()] = bits["bits"].to_numpy()
@@ -121,7 +122,10 @@ def _marks(keys: DataFrame) -> np.ndarray:
 
 
 def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return (marks[(keys & (MARKS - 1)) >> 6] >> (keys & 63) & 1).astype(bool)
+    found = (marks[(keys & (MARKS - 1)) >> 6] >> (keys & 63) & 1).astype(bool)
+    upper = keys[found] >> 32 & 0xFFFFFFFF
+    found[found] = marks[(upper & (MARKS - 1)) >> 6] >> (upper & 63) & 1
+    return found
 
 
 def _count_runs(size: int, model: Callable[[], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Callable:
