@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from upkeep.functions.text import trim_ws
 from upkeep.model import Model
 from upkeep.operators.changes import Change, first_reason, rows_of
 from upkeep.operators.views import left_join
@@ -109,7 +110,7 @@ def clean_snapshot(m: Model) -> Change:
 
 def address_key(email: str = "email") -> Column:
     """An e-mail address without white space around it, in lower case; NULL if nothing is left."""
-    return F.nullif(F.lower(F.regexp_replace(email, r"(?U)^\s+|\s+$", "")), F.lit(""))
+    return F.nullif(F.lower(trim_ws(email)), F.lit(""))
 
 
 USER_REFERENCES = tuple(fk for fk in FOREIGN_KEYS if fk.parent == "users")

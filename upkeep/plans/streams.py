@@ -45,3 +45,13 @@ def stream_kanban_counts(spark: SparkSession, path: str, out: str | None = None,
     S.stream_kanban_counts(spark, feed_location(path, "stage_moves"), m.requests, root,
                            f"{root}/checkpoint", files_per_trigger).awaitTermination()
     return S.lane_counts(spark, root, m.requests)
+
+
+def compact_stage_log(spark: SparkSession, path: str, out: str | None = None,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """The board moves that still have an effect on the tables."""
+    root = out or new_folder(spark, "compact_stage_log")
+    m = Model.load(spark, path)
+    S.stream_move_log(spark, feed_location(path, "stage_moves"), m.requests, f"{root}/log",
+                      f"{root}/checkpoint", files_per_trigger).awaitTermination()
+    return S.move_log(f"{root}/log").read(spark)

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from upkeep.functions.predicates import blank_to_null, zero_to_null
@@ -33,6 +32,7 @@ from upkeep.operators.changes import MOVED, first_reason, kind, latest_moves, ro
 from upkeep.operators.reports import kanban_counts
 from upkeep.operators.views import left_join
 from upkeep.schema import SCHEMAS, STAGES
+from upkeep.streaming.folding import FoldedTable, batch_folder, written
 
 
 def feed_stream(spark: SparkSession, location: str, feed: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -81,20 +81,6 @@ def intake_results(spark: SparkSession, out: str) -> DataFrame:
 
 # --- stage changes -----------------------------------------------------------------
 
-def batch_folder(out: str, table: str, batch_id: int) -> str:
-    return f"{out}/{table}/batch_id={batch_id}"
-
-
-def _written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All batches' rows of one table; none before the first batch."""
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _decide_moves(moves: DataFrame, requests: DataFrame) -> DataFrame:
     known = requests.select(F.col("id").alias("request_id"), F.col("equipment_id").alias("_asset"),
                             F.col("completed_date").alias("_completed"), F.lit(True).alias("_known"))
@@ -138,7 +124,7 @@ def stream_stage_changes(spark: SparkSession, source: str, requests: DataFrame,
 def _merged_requests(spark: SparkSession, out: str) -> DataFrame:
     """Each changed request after all batches: per value, the batch whose deciding seq is the largest."""
     stamp = F.when(F.col("repaired_seq").isNotNull(), F.struct("repaired_seq", "completed_date"))
-    return _written(spark, f"{out}/requests", CHANGED).groupBy("request_id").agg(
+    return written(spark, f"{out}/requests", CHANGED).groupBy("request_id").agg(
         F.max(F.struct("moved_seq", "stage", "updated_at")).alias("_last"), F.max(stamp).alias("_stamp"),
         F.max("completed_date").alias("_stored"), F.max("equipment_id").alias("equipment_id")).select(
         "request_id", "equipment_id", "_last.stage", "_last.updated_at",
@@ -149,10 +135,10 @@ def _merged_requests(spark: SparkSession, out: str) -> DataFrame:
 def stage_change_results(spark: SparkSession, out: str) -> DataFrame:
     """Per request with an accepted move: the same result as the batch board job."""
     # A redelivered move may be in several batches.
-    counts = (_written(spark, f"{out}/moves", DECIDED).where(F.col("reason").isNull()).dropDuplicates(["seq"])
+    counts = (written(spark, f"{out}/moves", DECIDED).where(F.col("reason").isNull()).dropDuplicates(["seq"])
               .groupBy("request_id").agg(F.count(F.lit(1)).alias("accepted_moves"),
                                          F.count(F.when(F.col("stage") == "scrap", 1)).alias("scrap_notes")))
-    scrapped = _written(spark, f"{out}/equipment", SCRAPPED).select(
+    scrapped = written(spark, f"{out}/equipment", SCRAPPED).select(
         F.col("id").alias("equipment_id"), F.lit(True).alias("_hit")).distinct()
     return left_join(_merged_requests(spark, out), scrapped, "equipment_id", "request_id").join(
         counts, "request_id").select("request_id", "stage", "completed_date", "accepted_moves", "scrap_notes",
@@ -163,24 +149,30 @@ def stage_change_tables(spark: SparkSession, out: str, model: Model) -> Model:
     """`model` with the changes of all batches merged in; equals the batch board job's tables."""
     moved = _merged_requests(spark, out).select(F.col("request_id").alias("id"),
                                                 *[F.col(c).alias(f"_{c}") for c in MOVED])
-    notes = scrap_notes(_written(spark, f"{out}/request_notes", NOTED).dropDuplicates(["seq"]), model.request_notes)
+    notes = scrap_notes(written(spark, f"{out}/request_notes", NOTED).dropDuplicates(["seq"]), model.request_notes)
     return model.with_tables(
         requests=with_changes("requests", model.requests, moved, **{c: F.col(f"_{c}") for c in MOVED}),
-        equipment=scrap_assets(model.equipment, _written(spark, f"{out}/equipment", SCRAPPED).select("id")),
+        equipment=scrap_assets(model.equipment, written(spark, f"{out}/equipment", SCRAPPED).select("id")),
         request_notes=rows_of("request_notes", model.request_notes).unionByName(rows_of("request_notes", notes)))
 
 
 def stage_change_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return (_written(spark, f"{out}/moves", DECIDED).where(F.col("reason").isNotNull())
+    return (written(spark, f"{out}/moves", DECIDED).where(F.col("reason").isNotNull())
             .dropDuplicates(["seq"]).select("seq", "reason"))
 
 
 # --- lane counts ---------------------------------------------------------------------
 
-LATEST = "request_id long, seq long, stage string"
+# A request's latest move and the stage that it left, as after one batch.
+LATEST = "request_id long, seq long, stage string, left_stage string"
 COUNTS = "stage string, count long, batch_id long"
 
 
+def _latest_moves(rows: DataFrame) -> DataFrame:
+    """One row for each request, whatever number of batches moved it."""
+    return rows.groupBy("request_id").agg(F.max(F.struct("seq", "stage", "left_stage")).alias("m")).select("request_id", "m.*")
+
+
 def stream_kanban_counts(spark: SparkSession, source: str, requests: DataFrame, out: str, checkpoint: str,
                          files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Four lane counts, written after every micro-batch to a folder named by batch id, overwritten on retry.
@@ -188,24 +180,23 @@ def stream_kanban_counts(spark: SparkSession, source: str, requests: DataFrame,
     A micro-batch first shrinks to one row per request, its latest valid move, so a
     request with many moves costs one row per task.  That row counts where its seq is
     above those of all earlier batches; the lane it leaves is the one known before it.
+    What earlier batches left is folded, so a micro-batch reads about as much after a thousand others as after ten.
     """
     moves = feed_stream(spark, source, "stage_moves", files_per_trigger)
     stored = requests.select(F.col("id").alias("request_id"), F.col("stage").alias("_stored"))
+    moved = FoldedTable(f"{out}/latest", LATEST, _latest_moves)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         latest = (batch.where(F.col("stage").isin(*STAGES)).groupBy("request_id")
                   .agg(F.max(F.struct("seq", "stage")).alias("_new")).join(stored, "request_id"))
         # A retried batch must not see what its first try wrote.
-        known = (_written(session, f"{out}/latest", f"{LATEST}, batch_id long").where(F.col("batch_id") < batch_id)
-                 .groupBy("request_id").agg(F.max(F.struct("seq", "stage")).alias("_old")))
-        folder = batch_folder(out, "latest", batch_id)
-        (latest.join(known, "request_id", "left")
-         .where(F.col("_old").isNull() | (F.col("_new.seq") > F.col("_old.seq")))
-         .select("request_id", "_new.seq", "_new.stage",
-                 F.when(F.col("_old").isNull(), F.col("_stored")).otherwise(F.col("_old.stage")).alias("left_stage"))
-         .write.mode("overwrite").parquet(folder))
-        changes = session.read.parquet(folder)
+        known = moved.read(session, below=batch_id).select("request_id", F.struct("seq", "stage").alias("_old"))
+        changes = moved.add(
+            latest.join(known, "request_id", "left")
+            .where(F.col("_old").isNull() | (F.col("_new.seq") > F.col("_old.seq")))
+            .select("request_id", "_new.seq", "_new.stage",
+                    F.when(F.col("_old").isNull(), F.col("_stored")).otherwise(F.col("_old.stage")).alias("left_stage")), batch_id)
         steps = changes.select("stage", F.lit(1).alias("n")).union(
             changes.select("left_stage", F.lit(-1))).groupBy("stage").agg(F.sum("n").alias("_change"))
         before = (session.read.parquet(batch_folder(out, "counts", batch_id - 1)) if batch_id
@@ -220,8 +211,45 @@ def stream_kanban_counts(spark: SparkSession, source: str, requests: DataFrame,
 
 def lane_counts(spark: SparkSession, out: str, requests: DataFrame) -> DataFrame:
     """The counts after the last finished micro-batch (the stored stages before any)."""
-    written = _written(spark, f"{out}/counts", COUNTS)
-    last = written.agg(F.max("batch_id")).first()[0]
+    counts = written(spark, f"{out}/counts", COUNTS)
+    last = counts.agg(F.max("batch_id")).first()[0]
     if last is None:
         return kanban_counts(requests).select("stage", "count")
-    return written.where(F.col("batch_id") == last).select("stage", "count")
+    return counts.where(F.col("batch_id") == last).select("stage", "count")
+
+
+# --- compacted move log ------------------------------------------------------------------
+
+def effective_moves(moves: DataFrame) -> DataFrame:
+    """The moves that still have an effect: of each request the last, the last to 'repaired' and all to 'scrap'."""
+    row = F.struct(*MOVE_COLUMNS)
+    last = moves.groupBy("request_id").agg(F.array_compact(F.array(
+        F.max(row), F.max(F.when(F.col("stage") == "repaired", row)))).alias("rows")).select(F.inline("rows"))
+    return last.union(moves.where(F.col("stage") == "scrap").select(*MOVE_COLUMNS)).dropDuplicates(["seq"])
+
+
+MOVE_COLUMNS = [f.name for f in SCHEMAS["stage_moves"].fields]
+
+
+def move_log(out: str) -> FoldedTable:
+    """The compacted log of board moves below `out`."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["stage_moves"].fields)
+    return FoldedTable(out, columns, effective_moves)
+
+
+def stream_move_log(spark: SparkSession, source: str, requests: DataFrame, out: str, checkpoint: str,
+                    files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Fold board moves as they arrive into a log that holds only those with an effect.
+
+    The log changes the tables in the same way as all moves would, however the stream is cut and in whatever order it comes.
+    """
+    known = requests.select(F.col("id").alias("request_id"))
+    log = move_log(out)
+
+    def fold_batch(batch: DataFrame, batch_id: int) -> None:
+        valid = batch.where(F.col("stage").isin(*STAGES)).join(known, "request_id", "left_semi").select(*MOVE_COLUMNS)
+        log.add(effective_moves(valid), batch_id)
+
+    writer = feed_stream(spark, source, "stage_moves", files_per_trigger).writeStream.foreachBatch(fold_batch)
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
