@@ -8,6 +8,7 @@ over sorted parts (`last_before`).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from upkeep.functions.predicates import is_board_stage
 from upkeep.model import Model
 from upkeep.operators.changes import decide_moves, decide_patches, decide_replacements, with_effects
 from upkeep.operators.ranking import last_before, positions
+from upkeep.operators.views import left_join
 from upkeep.schema import STAGES
 from upkeep.session import pinned
 
@@ -100,6 +102,53 @@ def board_history(requests: DataFrame, moves: DataFrame, first: dt.date, last: d
     return net.select("day", "stage", F.sum("n").over(Window.partitionBy("stage").orderBy("day")).alias("requests"))
 
 
+# --- events of both feeds ------------------------------------------------------------------
+
+def _at(source: str) -> Column:
+    """An event's place in the order of all: by arrival, then seq, board moves first."""
+    return F.struct("received_at", "seq", F.lit(source != "stage_moves").alias("later"))
+
+
+def _in_order(decided: DataFrame, source: str) -> DataFrame:
+    """The accepted rows with their feed and place."""
+    return decided.where(F.col("reason").isNull()).select("*", F.lit(source).alias("source"), _at(source).alias("at"))
+
+
+def _edits(m: Model, moves: DataFrame, api_calls: DataFrame) -> DataFrame:
+    """Accepted board moves and request updates in one shape."""
+    return _in_order(decide_moves(m, moves), "stage_moves").unionByName(_in_order(decide_patches(m, api_calls), "api_calls"))
+
+
+# --- versions of requests --------------------------------------------------------------------
+
+VERSIONED = ("equipment_id", "team_id", "assigned_to", "stage", "priority", "scheduled_date")
+
+
+def request_versions(m: Model, moves: DataFrame, api_calls: DataFrame) -> DataFrame:
+    """Every version of every request, with the time from which and to which it was valid.
+
+    The first is the snapshot's.  Each accepted move or update that changes one of the versioned columns
+    makes the next; a deletion ends the request for good.
+    """
+    deleted = api_calls.where((F.col("method") == "DELETE") & (F.col("route") == "/requests/:id")).groupBy(
+        F.col("path_id").alias("request_id")).agg(F.min(_at("api_calls")).alias("_gone"))
+    edits = left_join(_edits(m, moves, api_calls), deleted, "request_id").where(F.col("_gone").isNull() | (F.col("at") < F.col("_gone")))
+    scanned = last_before(edits.select("request_id", "at", *VERSIONED, *[f"{c}_set" for c in VERSIONED]), ["request_id"], "at", VERSIONED)
+    stored = m.requests.select(F.col("id").alias("request_id"), *[F.col(c).alias(f"_stored_{c}") for c in VERSIONED])
+    before = {c: F.when(F.col(f"prev_{c}").isNull(), F.col(f"_stored_{c}")).otherwise(F.col(f"prev_{c}.v")) for c in VERSIONED}
+    after = {c: F.when(F.col(f"{c}_set"), F.col(c)).otherwise(before[c]) for c in VERSIONED}
+    changes = reduce(lambda a, b: a | b, [~after[c].eqNullSafe(before[c]) for c in VERSIONED])
+    made = scanned.join(stored, "request_id").where(changes).select("request_id", "at", *[v.alias(c) for c, v in after.items()])
+    numbered = positions(made, ["request_id"], [F.col("at")], name="version", start=2).select(
+        "request_id", "version", F.col("at.received_at").alias("valid_from"), *VERSIONED)
+    first = m.requests.select(F.col("id").alias("request_id"), F.lit(1).cast("bigint").alias("version"),
+                              F.lit(None).cast("timestamp_ntz").alias("valid_from"), *VERSIONED)
+    following = numbered.select("request_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("_next"))
+    versions = first.unionByName(numbered).join(following, ["request_id", "version"], "left")
+    return left_join(versions, deleted, "request_id").select(
+        "request_id", "version", "valid_from", F.coalesce("_next", "_gone.received_at").alias("valid_to"), *VERSIONED)
+
+
 # --- asset statuses ----------------------------------------------------------------------
 
 def equipment_status_history(m: Model, moves: DataFrame, api_calls: DataFrame) -> DataFrame:
@@ -108,14 +157,10 @@ def equipment_status_history(m: Model, moves: DataFrame, api_calls: DataFrame) -
     Events follow each other by arrival, then seq, moves first.  A request scraps the asset that it has at
     that moment.  Rows that the change jobs would refuse change nothing.
     """
-    def in_order(df: DataFrame, source: str, rank: int) -> DataFrame:
-        return df.where(F.col("reason").isNull()).select(
-            "*", F.lit(source).alias("source"), F.struct("received_at", "seq", F.lit(rank).alias("feed")).alias("at"))
-
-    edits = in_order(decide_moves(m, moves), "stage_moves", 0).unionByName(in_order(decide_patches(m, api_calls), "api_calls", 1))
+    edits = _edits(m, moves, api_calls)
     scraps = with_effects(edits, "at").where("_scraps").select(
         "source", "seq", F.col("_prior_asset").alias("equipment_id"), "at", F.lit("scrapped").alias("status"), "request_id", "actor_id")
-    replaced = in_order(decide_replacements(m, api_calls), "api_calls", 1).select(
+    replaced = _in_order(decide_replacements(m, api_calls), "api_calls").select(
         "source", "seq", F.col("id").alias("equipment_id"), "at", "status", F.lit(None).cast("bigint").alias("request_id"), "actor_id")
     stored = m.equipment.select(F.col("id").alias("equipment_id"), F.col("status").alias("_stored"))
     events = scraps.unionByName(replaced).join(stored, "equipment_id").withColumn("status_set", F.lit(True))

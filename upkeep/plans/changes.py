@@ -8,14 +8,16 @@ session's checkpoint root; pass `out` to choose it.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.model import Model, read_feed
+from upkeep.clock import NOW
+from upkeep.model import Model, read_feed, read_table
 from upkeep.operators import changes as C
-from upkeep.operators import cleaning, planning
+from upkeep.operators import cleaning, planning, register
 from upkeep.session import new_folder
 
 # Base of the generated avatar address of new users.
@@ -179,3 +181,9 @@ FROM g LEFT JOIN refs ON refs.id = g.id WHERE g.id <> g.keep GROUP BY ALL
 def balance_assignments(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Assign the open requests that nobody has to the least loaded members of their teams."""
     return persist(spark, planning.balance_assignments(Model.load(spark, path)), "balance_assignments", out)
+
+
+def sync_asset_register(spark: SparkSession, path: str, out: str | None = None, now: dt.datetime = NOW) -> DataFrame:
+    """Bring the assets in line with an outside register that knows names instead of ids."""
+    change = register.sync_asset_register(Model.load(spark, path), read_table(spark, path, "asset_register"), now)
+    return persist(spark, change, "sync_asset_register", out)

@@ -10,6 +10,7 @@ from upkeep.clock import AS_OF
 from upkeep.model import Model, read_feed
 from upkeep.operators import history as H
 from upkeep.operators import reliability as R
+from upkeep.session import new_folder
 
 # The first day of the shipped history.
 FIRST_DAY = dt.date(2023, 1, 1)
@@ -64,6 +65,14 @@ def equipment_status_history(spark: SparkSession, path: str) -> DataFrame:
     return H.equipment_status_history(Model.load(spark, path), read_feed(spark, path, "stage_moves"), read_feed(spark, path, "api_calls"))
 
 
+def request_versions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Every version of every request, written as a table."""
+    versions = H.request_versions(Model.load(spark, path), read_feed(spark, path, "stage_moves"), read_feed(spark, path, "api_calls"))
+    folder = out or new_folder(spark, "request_versions")
+    versions.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def equipment_reliability(spark: SparkSession, path: str) -> DataFrame:
     """Failures and repairs of every asset, with the mean time between and per repair."""
     return R.equipment_reliability(Model.load(spark, path))

@@ -64,10 +64,19 @@ FEED_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
     ],
 }
 
+# Loads from outside, whose rows know no ids.
+BULK_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
+    "asset_register": [
+        ("line", LONG), ("name", STRING), ("serial_number", STRING), ("category", STRING), ("department", STRING),
+        ("team", STRING), ("technician_email", STRING), ("purchase_date", DATE), ("warranty_expiry", DATE),
+        ("location", STRING), ("status", STRING),
+    ],
+}
+
 TABLES: tuple[str, ...] = tuple(COLUMNS)
 FEEDS: tuple[str, ...] = tuple(FEED_COLUMNS)
 
-SCHEMAS: dict[str, T.StructType] = {t: _struct(c) for t, c in {**COLUMNS, **FEED_COLUMNS}.items()}
+SCHEMAS: dict[str, T.StructType] = {t: _struct(c) for t, c in {**COLUMNS, **FEED_COLUMNS, **BULK_COLUMNS}.items()}
 
 # Allowed values of the six enum columns, and the default used on insert.
 ROLES = ("admin", "manager", "technician", "user")
@@ -162,4 +171,4 @@ SCRAP_NOTE = "Equipment marked as scrapped - no longer usable"
 
 
 def column_names(table: str) -> list[str]:
-    return [n for n, _ in {**COLUMNS, **FEED_COLUMNS}[table]]
+    return SCHEMAS[table].fieldNames()
