@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.llm.texts import annotated, free_name, utf8
-from upkeep.operators.ranking import top_n
 
 WINDOW = 256
 WIDTHS, FILTERS, EMBEDDING = (2, 3, 4), 8, 8
@@ -127,16 +126,16 @@ def train(docs: DataFrame, learn: Column, seed: int = 0) -> ByteNetwork | None:
     Copies of a text count once, so no group of copies can crowd out a language or be left out with it.
     """
     labelled = docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("hash"))
-    languages = labelled.select("lang").distinct().count()
-    if not languages:
+    distinct = {r["lang"]: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
+    if not distinct:
         return None
-    lowest = top_n(labelled.select("lang", "hash").distinct(), ["lang"], [F.col("hash")], SAMPLED // languages + 1)
-    chosen = F.lit(False)
-    for language, last in lowest.groupBy("lang").agg(F.max("hash")).collect():
-        chosen = chosen | ((F.col("lang") == language) & (F.col("hash") <= last))
+    each = SAMPLED // len(distinct) + 1
+    share = F.lit(0.0)
+    for language, n in distinct.items():
+        share = F.when(F.col("lang") == language, F.lit(min(1.0, each / n))).otherwise(share)
     # From each text a few windows at places that its hash decides.
     places = [F.pmod(F.xxhash64("text", F.lit(i)), F.greatest(F.lit(1), F.length("bytes") - WINDOW)).cast("int") + 1 for i in range(WINDOWS_EACH)]
-    sample = labelled.where(chosen).withColumn("bytes", utf8()).select("lang", "hash", F.array(*(F.substring("bytes", p, WINDOW) for p in places)).alias("windows"))
+    sample = labelled.where(F.pmod("hash", F.lit(1 << 30)) < share * (1 << 30)).withColumn("bytes", utf8()).select("lang", "hash", F.array(*(F.substring("bytes", p, WINDOW) for p in places)).alias("windows"))
     sample = sorted(sample.dropDuplicates(["lang", "hash"]).collect(), key=lambda r: (r["lang"], r["hash"]))
     rng = np.random.default_rng(seed)
     languages = sorted({r["lang"] for r in sample})
