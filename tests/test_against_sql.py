@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from upkeep.plans import changes, enrich, history, quality, reports, views
+from upkeep.plans import changes, enrich, history, quality, reports, streams, views
 
 CASES = [
     (views.users_list, views.USERS_LIST_SQL),
@@ -66,6 +66,7 @@ CASES = [
     (history.equipment_reliability, history.EQUIPMENT_RELIABILITY_SQL),
     (history.equipment_downtime, history.EQUIPMENT_DOWNTIME_SQL),
     (changes.merge_users, changes.MERGE_USERS_SQL),
+    (streams.overdue_alerts, streams.OVERDUE_ALERTS_SQL),
 ]
 
 

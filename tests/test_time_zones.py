@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import canonical_rows, data_dir
-from upkeep.plans import enrich, reports, views
+from upkeep.plans import enrich, reports, streams, views
 
 JOBS = [enrich.activity_feed, enrich.equipment_warranty, reports.kanban_lanes, reports.dashboard,
-        views.calendar_month, enrich.calendar_labels]
+        views.calendar_month, enrich.calendar_labels, streams.overdue_alerts]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])

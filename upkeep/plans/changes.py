@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.clock import NOW
+from upkeep.clock import AS_OF, NOW
 from upkeep.model import Model, read_feed, read_table
 from upkeep.operators import changes as C
 from upkeep.operators import cleaning, planning, register
@@ -183,6 +183,11 @@ def balance_assignments(spark: SparkSession, path: str, out: str | None = None)
     return persist(spark, planning.balance_assignments(Model.load(spark, path)), "balance_assignments", out)
 
 
+def plan_preventive(spark: SparkSession, path: str, out: str | None = None, as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> DataFrame:
+    """Plan the next preventive check-up of every asset in service, on days when its team has room."""
+    return persist(spark, planning.plan_preventive(Model.load(spark, path), as_of, now), "plan_preventive", out)
+
+
 def sync_asset_register(spark: SparkSession, path: str, out: str | None = None, now: dt.datetime = NOW) -> DataFrame:
     """Bring the assets in line with an outside register that knows names instead of ids."""
     change = register.sync_asset_register(Model.load(spark, path), read_table(spark, path, "asset_register"), now)

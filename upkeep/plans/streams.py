@@ -8,10 +8,14 @@ caps the files per micro-batch, which bounds the work of each batch.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from upkeep.clock import NOW
 from upkeep.model import Model
 from upkeep.session import new_folder
+from upkeep.streaming import alerts
 from upkeep.streaming import jobs as S
 
 
@@ -55,3 +59,27 @@ def compact_stage_log(spark: SparkSession, path: str, out: str | None = None,
     S.stream_move_log(spark, feed_location(path, "stage_moves"), m.requests, f"{root}/log",
                       f"{root}/checkpoint", files_per_trigger).awaitTermination()
     return S.move_log(f"{root}/log").read(spark)
+
+
+def overdue_alerts(spark: SparkSession, path: str, out: str | None = None, files_per_trigger: int | None = None,
+                   now: dt.datetime = NOW) -> DataFrame:
+    """One alert for every request that was open after its scheduled date, at the first such moment."""
+    root = out or new_folder(spark, "overdue_alerts")
+    requests = Model.load(spark, path).requests
+    alerts.stream_overdue_alerts(spark, feed_location(path, "stage_moves"), requests, root, f"{root}/checkpoint",
+                                 files_per_trigger).awaitTermination()
+    return alerts.overdue_alerts(spark, root, requests, now)
+
+
+OVERDUE_ALERTS_SQL = f"""
+WITH r AS (SELECT id, stage, assigned_to, greatest(created_at, scheduled_date + INTERVAL 1 DAY) AS late
+           FROM requests WHERE scheduled_date IS NOT NULL),
+e AS (SELECT id, late AS moment, -1 AS seq, stage FROM r
+      UNION ALL SELECT r.id, greatest(m.received_at, r.late), m.seq, m.stage
+      FROM (SELECT DISTINCT seq, request_id, stage, received_at FROM stage_moves
+            WHERE stage IN ('new', 'in_progress', 'repaired', 'scrap')) m JOIN r ON r.id = m.request_id),
+s AS (SELECT id, moment, arg_max(stage, seq) OVER (PARTITION BY id ORDER BY moment RANGE UNBOUNDED PRECEDING) AS stage FROM e),
+f AS (SELECT id, min(moment) AS moment, arg_min(stage, moment) AS stage FROM s
+      WHERE stage NOT IN ('repaired', 'scrap') AND moment <= TIMESTAMP '{NOW}' GROUP BY id)
+SELECT f.id AS request_id, f.moment AS alerted_at, f.stage, r.assigned_to FROM f JOIN r ON r.id = f.id
+"""
