@@ -314,6 +314,25 @@ def test_junk_is_blocked_in_any_word_order(spark):
     assert found == ["block"] * len(junk) + ["allow"] * len(clean)
 
 
+def test_indexed_patterns_find_what_testing_all_of_them_finds(spark):
+    words = sorted({w for _, needed in url_rules.PATTERNS for w in needed} | {"ad", "best", "buy", "links", "a1", "Education", "Ünder", "news"})
+    chance = random.Random(4)
+    urls = ["http://" + "".join(chance.choice(words) + chance.choice(["", "s", "-", "_", ".", "/", "7"]) for _ in range(chance.randint(1, 4))) for _ in range(2_000)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://" + "a" * 200_000 + "casino"])), "page_id bigint, url string")
+    indexed, tested = (url_rules.judge_urls(spark, pages, [], patterns).select("page_id", "verdict").collect() for patterns in (url_rules.PATTERNS, [(p, []) for p, _ in url_rules.PATTERNS]))
+    assert sorted(indexed) == sorted(tested) and {r.verdict for r in tested} == {"allow", "block"}
+
+
+def test_only_fetched_patterns_are_tested(spark):
+    # The expression fits every URL, but is tested only where its word stands.
+    pages = spark.createDataFrame([(1, "http://xcasinox.com"), (2, "http://cas.ino.com")], "page_id bigint, url string")
+    assert {r.page_id: r.verdict for r in url_rules.judge_urls(spark, pages, [], [("", ["casino"])]).collect()}[1] == "block"
+    none = url_rules.judge_urls(spark, pages, [], [("", ["poker"])])
+    assert [r.verdict for r in none.collect()] == ["allow", "allow"]
+    with pytest.raises(ValueError):
+        url_rules.judge_urls(spark, pages, [], [("", ["ad"])])
+
+
 def test_surrogates_keep_form_identity_and_distinctness(spark):
     # Made-up personal data.
     texts = [
@@ -336,6 +355,18 @@ def test_surrogates_keep_form_identity_and_distinctness(spark):
     assert surrogates.replace_personal_data(spark, many, "key").select("text").distinct().count() == 3_000
 
 
+def test_people_keep_different_family_names_and_long_secrets_go(spark):
+    # Made-up people, address and key.
+    name = "translate(string(id), '0123456789', 'abcdefghij')"
+    many = spark.range(20_000).selectExpr("id as doc_id", f"concat('Mr Bob Q', {name}, ' and Mr Q', {name}) as text")
+    new = surrogates.replace_personal_data(spark, many, "key").selectExpr("split(text, ' ') as w").selectExpr("w[2] as family", "w[5] as alone").distinct().collect()
+    assert len({r.family for r in new}) == 20_000 and all(r.family == r.alone for r in new)
+    docs = spark.createDataFrame([(1, "to " + "a1" * 90 + "@mail.example.com now"), (2, "key " + "0f" * 150 + " end")], "doc_id bigint, text string")
+    mail, key = (r.text for r in surrogates.replace_personal_data(spark, docs, "key").orderBy("doc_id").collect())
+    assert "a1a1" not in mail and re.fullmatch(r"to \S+@\S+ now", mail)
+    assert re.fullmatch("key [0-9a-f]{300} end", key) and "0f0f0f" not in key
+
+
 def test_names_are_replaced_wherever_their_text_repeats_them(spark):
     # Made-up people.
     texts = ["Mr Bob Stone called. Bob Stone said that Mr Stone's car is Stone red, not Stonewall.", "Mrs Stone and Mr Bob Stone", "Bob Stone without a title"]

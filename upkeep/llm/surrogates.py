@@ -23,8 +23,8 @@ TITLES = {
 }
 #: Java patterns, tried in this order at each place.
 PATTERNS = {
-    "email": r"(?<![\w.+%-])[\w.+%-]{1,64}@[A-Za-z0-9](?:[A-Za-z0-9-]{0,62}\.)+[A-Za-z]{2,24}\b",
-    "secret": r"(?<![A-Za-z0-9])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
+    "email": r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9](?:[A-Za-z0-9-]{0,62}\.)+[A-Za-z]{2,24}\b",
+    "secret": r"(?<![A-Za-z0-9])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9])",
     "card": r"(?<![0-9A-Za-z])[3-6][0-9]{3}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])",
@@ -128,7 +128,9 @@ def _draw(key: str) -> Column:
     sound = lambda script, i: F.element_at(F.array(*map(F.lit, SYLLABLES[script])), byte(i) % 16 + 1)
 
     def name(script: str) -> Column:
-        family = F.initcap(F.concat(*(sound(script, i) for i in range(1, 7))))
+        # Each further attempt has a longer name, so there are always enough.
+        more = (F.when(F.col("attempt") > i - 7, sound(script, i)).otherwise("") for i in range(7, 13))
+        family = F.initcap(F.concat(*(sound(script, i) for i in range(1, 7)), *more))
         female = (F.col("gender") == "f") | ((F.col("gender") == "n") & (byte(20) % 2 == 0))
         given = F.when(female, pick(script, "f")).otherwise(pick(script, "m"))
         return F.when(F.col("identity").contains(" "), F.concat_ws(" ", given, family)).otherwise(family)
@@ -136,7 +138,7 @@ def _draw(key: str) -> Column:
     kind = F.col("kind")
     chosen = (
         F.when(kind == "email", email)
-        .when(kind == "secret", F.expr("substr(repeat(drawn, 1), 1, length(identity))"))
+        .when(kind == "secret", F.expr("left(repeat(drawn, 1 + length(identity) div 128), length(identity))"))
         .when(kind == "iban", F.expr(f"concat(left(identity, 2), substr({digits}, 1, length(identity) - 2))"))
         # 240.0.0.0/4 is reserved and never routed.
         .when(kind == "ip", F.concat_ws(".", *((240 + byte(0) % 15).cast("string"), *(byte(i).cast("string") for i in (1, 2, 3)))))
@@ -150,18 +152,22 @@ def _draw(key: str) -> Column:
 
 
 def assign(spark: SparkSession, identities: DataFrame, key: str) -> DataFrame:
-    """One surrogate for each row of kind, identity and gender, unlike all other surrogates and all identities."""
+    """One surrogate for each row of kind, identity and gender, unlike all other surrogates and all identities.
+
+    Names differ in their family names, which may stand alone.
+    """
     drawn, chosen = _draw(key)
-    taken = identities.select("kind", F.col("identity").alias("surrogate"), F.lit(-1).alias("attempt"), F.lit(None).cast("string").alias("identity"), F.lit(None).cast("string").alias("gender"))
+    sign = lambda c: F.when(F.col("kind") == "name", _family(F.col(c))).otherwise(F.col(c)).alias("sign")
+    taken = identities.select("kind", sign("identity"), F.lit(None).cast("string").alias("surrogate"), F.lit(-1).alias("attempt"), F.lit(None).cast("string").alias("identity"), F.lit(None).cast("string").alias("gender"))
     settled = None
     open_ = identities.withColumn("attempt", F.lit(0))
     while True:
-        made = open_.withColumn("drawn", drawn).withColumn("surrogate", chosen).select("kind", "surrogate", "attempt", "identity", "gender")
+        made = open_.withColumn("drawn", drawn).withColumn("surrogate", chosen).select("kind", sign("surrogate"), "surrogate", "attempt", "identity", "gender")
         every = made.union(taken) if settled is None else made.union(taken).union(settled.withColumn("attempt", F.lit(-1)))
         # An original or an earlier surrogate keeps its value, then the smallest identity does.
-        first = every.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "identity")).alias("first"), F.count("*").alias("n"))
-        alone = made.join(first, ["kind", "surrogate"]).withColumn("wins", (F.col("first.attempt") >= 0) & (F.col("first.identity") == F.col("identity")))
-        alone = stored(spark, alone.select("kind", "surrogate", "attempt", "identity", "gender", "wins"), "surrogates")
+        first = every.groupBy("kind", "sign").agg(F.min(F.struct("attempt", "identity")).alias("first"), F.count("*").alias("n"))
+        alone = made.join(first, ["kind", "sign"]).withColumn("wins", (F.col("first.attempt") >= 0) & (F.col("first.identity") == F.col("identity")))
+        alone = stored(spark, alone.select("kind", "sign", "surrogate", "attempt", "identity", "gender", "wins"), "surrogates")
         won = alone.where("wins").drop("wins")
         settled = won if settled is None else settled.union(won)
         open_ = alone.where("not wins").select("kind", "identity", "gender", (F.col("attempt") + 1).alias("attempt"))
