@@ -378,6 +378,16 @@ def test_names_are_replaced_wherever_their_text_repeats_them(spark):
     assert other[2] == f"{found[1]} {found[2]}" and other[1] not in (found[2], "Stone") and new[2] == texts[2]
 
 
+def test_thousands_of_names_in_one_text(spark):
+    # Made-up people: each comes after a title once, and by family name alone once.
+    name = "initcap(translate(string(id), '0123456789', 'abcdefghij'))"
+    people = spark.range(1_000, 4_000).selectExpr(f"concat('Ms Eve Q', {name}) as titled", f"concat('Q', {name}) as alone")
+    docs = people.selectExpr("1L as doc_id", "titled", "alone").groupBy("doc_id").agg(F.expr("array_join(collect_list(titled || ' saw ' || alone), '. ') as text"))
+    new = surrogates.replace_personal_data(spark, docs, "key").first()["text"].split(". ")
+    pairs = [re.fullmatch(r"Ms \w+ (\w+) saw (\w+)", sentence) for sentence in new]
+    assert all(p and p[1] == p[2] for p in pairs) and len({p[1] for p in pairs}) == 3_000
+
+
 def test_checksum_of_ids(spark):
     ids = np.array([1, 50_000], "<u4").tobytes()
     assert spark.createDataFrame([(bytearray(ids),)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(ids)

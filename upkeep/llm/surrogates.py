@@ -32,7 +32,10 @@ PATTERNS = {
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?![0-9A-Za-z])",
     "name": r"(?<![\p{L}\p{N}])(?:" + "|".join(TITLES.values()) + r")\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: All patterns as one.  Most places in a text are ruled out by the letters around them, before any pattern is tried.
+_STARTS = r"(?<![A-Za-z0-9])(?=[\p{Lu}0-9+(]|[a-f]*[0-9])"
+_OTHERS = "|".join(pattern for name, pattern in PATTERNS.items() if name not in ("email", "ip"))
+ANY = rf"{PATTERNS['email']}|{_STARTS}(?:{_OTHERS})|(?=[0-9]{{1,3}}\.){PATTERNS['ip']}"
 #: Syllables that surrogate names are made of, and given names by gender, for Latin and Cyrillic script.
 SYLLABLES = {"latin": "ba de fi go lu ma ne ri so tu va ke li mo na re".split(), "cyrillic": "ба де фи го лу ма не ри со ту ва ке ли мо на ре".split()}
 GIVEN = {
@@ -78,20 +81,34 @@ def _family(name: Column) -> Column:
 
 
 def _pattern(titled: Column) -> Column:
-    """ANY, and the names among a text's titled mentions wherever they stand, whole names first."""
+    """ANY, and the names among a text's titled mentions wherever they stand, whole names first.
+
+    Names are listed under their first two letters, so that a word is compared with few of them.
+    """
     names = F.transform(titled, _bare)
     names = F.array_distinct(F.concat(F.filter(names, lambda n: n.contains(" ")), F.transform(names, _family)))
-    again = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    start = lambda name: F.left(name, F.lit(2))
+    rest = lambda two: F.array_join(F.transform(F.filter(names, lambda n: start(n) == two), lambda n: F.substr(n, F.lit(3))), "|")
+    listed = F.transform(F.array_distinct(F.transform(names, start)), lambda two: F.concat(two, F.lit("(?:"), rest(two), F.lit(")")))
+    again = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?:"), F.array_join(listed, "|"), F.lit(r")(?![\p{L}\p{N}])"))
     return F.when(F.size(titled) > 0, again).otherwise(ANY)
 
 
-def _person(mention: Column, titled: Column) -> Column:
-    """The whole name that a family name alone stands for in its text; null if there is none."""
-    bearers = F.filter(titled, lambda t: _bare(t).contains(" ") & (_family(_bare(t)) == _bare(mention)))
-    same = F.filter(bearers, lambda t: _gender(t) == _gender(mention))
-    # Mrs Stone is not Mr Bob Stone, but Dr Stone may be.
-    open_ = F.filter(bearers, lambda t: (_gender(t) == "n") | (_gender(mention) == "n"))
-    return _bare(F.coalesce(F.get(same, F.lit(0)), F.get(open_, F.lit(0))))
+def _bearers(titled: DataFrame) -> DataFrame:
+    """For each row and family name, the whole names that a family name alone may stand for: the first of each gender and of all.
+
+    `titled` has row, place and mention of the names found after a title.
+    """
+    whole = titled.select("row", "place", _gender(F.col("mention")).alias("g"), _bare(F.col("mention")).alias("whole")).where(F.col("whole").contains(" "))
+    first = lambda g: F.min(F.when(F.col("g") == g, F.struct("place", "whole")))["whole"].alias(g)
+    return whole.groupBy("row", _family(F.col("whole")).alias("identity")).agg(*map(first, "fmn"), F.min(F.struct("place", "whole"))["whole"].alias("any"))
+
+
+def _person() -> Column:
+    """The bearer meant by a family name alone: Mrs Stone is not Mr Bob Stone, but Dr Stone may be."""
+    gender = F.col("gender")
+    same = F.when(gender == "f", F.col("f")).when(gender == "m", F.col("m")).otherwise(F.col("n"))
+    return F.coalesce(same, F.when(gender == "n", F.col("any")).otherwise(F.col("n")))
 
 
 def identity_of(kind: Column, mention: Column) -> Column:
@@ -204,12 +221,13 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, count:
     every = lambda pattern: F.coalesce(F.regexp_extract_all("text", pattern, 0), F.array().cast("array<string>"))
     marked = docs.withColumns({row: F.monotonically_increasing_id(), titled: F.array_distinct(every(F.lit(PATTERNS["name"])))})
     marked = stored(spark, marked.withColumn(mentions, every(_pattern(F.col(titled)))), "marked-texts")
-    found = marked.where(F.size(mentions) > 0).select(F.col(row).alias("row"), F.col(titled).alias("titled"), F.posexplode(mentions).alias("place", "mention"))
+    found = marked.where(F.size(mentions) > 0).select(F.col(row).alias("row"), F.posexplode(mentions).alias("place", "mention"))
     found = found.withColumn("kind", kind_of(F.col("mention")))
-    identity = identity_of(F.col("kind"), F.col("mention"))
-    alone = (F.col("kind") == "name") & ~_bare(F.col("mention")).contains(" ")
-    found = found.withColumn("identity", F.when(alone, F.coalesce(_person(F.col("mention"), F.col("titled")), identity)).otherwise(identity))
-    found = stored(spark, found.withColumn("gender", _gender(F.col("mention"))).drop("titled"), "mentions")
+    found = found.withColumns({"identity": identity_of(F.col("kind"), F.col("mention")), "gender": _gender(F.col("mention"))})
+    bearers = _bearers(marked.select(F.col(row).alias("row"), F.posexplode(titled).alias("place", "mention")))
+    person = F.when((F.col("kind") == "name") & ~F.col("identity").contains(" "), _person())
+    found = found.join(bearers, ["row", "identity"], "left").withColumn("identity", F.coalesce(person, "identity"))
+    found = stored(spark, found.select("row", "place", "mention", "kind", "identity", "gender"), "mentions")
     surrogates = assign(spark, found.where("kind is not null").groupBy("kind", "identity").agg(F.min("gender").alias("gender")), key)
     written = found.join(surrogates, ["kind", "identity"], "left").select("row", F.struct("place", F.coalesce(_written(), "mention").alias("text"), "kind").alias("new"))
     new, replaced = free_name(marked, "new"), free_name(marked, "replaced")
