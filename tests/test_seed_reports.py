@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.seed import AS_OF, seed_model
+from tests.seed import AS_OF, T0, seed_model, seed_rows
 from upkeep.operators import enrich as E
 from upkeep.operators import reports as R
 from upkeep.operators import views as V
@@ -144,3 +144,37 @@ def test_overdue_band_and_month_edges(spark, m):
     assert bands == {1: (3, "medium"), 2: (3, "medium"), 3: (6, "high")}
     kpis = R.kpis(model, AS_OF).first()
     assert (kpis.overdue_requests, kpis.completed_this_month) == (1, 1)
+
+
+def test_lists_of_departments_assets_and_open_requests(m):
+    assert [tuple(r) for r in V.departments_list(m).where("id > 3").orderBy("id").collect()] == [(4, "Logistics", T0), (5, "Maintenance", T0)]
+    assert sorted(r.id for r in V.equipment_selectable(m.equipment).collect()) == [1, 2, 3, 4]
+    assert sorted(r.id for r in V.requests_open(m.requests).collect()) == [1, 2]
+
+
+def test_team_member_counts_skip_unknown_and_repeated_members(spark):
+    rows = seed_rows()
+    rows["team_members"] += [(4, 1, 3, T0), (5, 1, 3, T0), (6, 1, 99, T0), (7, 99, 2, T0)]
+    rows["teams"].append((4, "Nobody", None, T0))
+    got = {r.id: r.member_count for r in R.team_member_counts(seed_model(spark, rows)).collect()}
+    assert got == {1: 2, 2: 1, 3: 1, 4: 0}
+
+
+def test_day_preview_ranks_by_priority_text(spark):
+    rows = seed_rows()
+    day = rows["requests"][1][9]
+    rows["requests"] = [(i, "Check", None, "corrective", 3, 3, 4, stage, priority, day, None, None, 5, T0, T0)
+                        for i, (stage, priority) in enumerate([("new", "critical"), ("new", "medium"), ("repaired", None), ("new", "low"), ("scrap", "medium")])]
+    rows["requests"].append((9, "No day", None, "corrective", 3, 3, 4, "new", None, None, None, None, 5, T0, T0))
+    got = R.calendar_day_preview(seed_model(spark, rows).requests, AS_OF).orderBy("rank").collect()
+    # No priority comes first, then "medium" twice, then "low" and "critical", which are cut off.
+    assert [(r.rank, r.request_id, r.is_overdue) for r in got] == [(1, 2, False), (2, 1, True), (3, 4, False)]
+
+
+def test_user_profiles_fall_back(spark):
+    rows = seed_rows()
+    rows["users"] += [(6, "", "", "hash-6", "user", None, T0, T0), (7, "élan", None, "hash-7", "user", None, T0, T0)]
+    got = {r.id: (r.display_name, r.initial, r.avatar_url) for r in E.user_profiles(seed_model(spark, rows).users, "https://img.test/u/").collect()}
+    assert got[3] == ("Ada  Rusk", "A", "https://img.test/u/3") and got[4] == ("Tom", "T", "https://img.test/4.png")
+    assert got[5] == ("eve@example.test", "E", "https://img.test/u/5")
+    assert got[6] == ("User", "U", "https://img.test/u/6") and got[7][:2] == ("élan", "É")
