@@ -86,3 +86,29 @@ def test_a_request_without_a_creation_time_comes_last_in_its_lane(spark):
     rows = [(1, "new", dt.datetime(2025, 1, 1)), (2, "new", None), (3, "new", dt.datetime(2025, 2, 1)), (4, "new", None)]
     lanes = kanban_lanes(spark.createDataFrame(rows, "id bigint, stage string, created_at timestamp_ntz"))
     assert [r.request_id for r in lanes.orderBy("position").collect()] == [3, 1, 4, 2]
+
+
+def test_deleting_users_counts_all_references_at_once_and_shuffles_no_whole_table(spark, monkeypatch):
+    from upkeep import session
+    from upkeep.model import Model
+    from upkeep.operators import changes
+    from upkeep.schema import TABLES
+
+    m = Model.load(spark, data_dir("sf0.001"))
+    ids = m.users.where("id % 7 = 0").select("id")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = changes.delete_users(m, ids)
+        assert plan_text(few.summary).count("SortMergeJoin") == 1
+        for t in few.changed:
+            assert "hashpartitioning" not in plan_text(few.model.table(t)), t
+        monkeypatch.setattr(session, "SMALL_ROWS", 0)
+        many = changes.delete_users(m, ids)
+        assert "SortMergeJoin" in plan_text(many.model.requests)
+        assert few.summary.exceptAll(many.summary).isEmpty() and few.summary.count() == many.summary.count() > 0
+        for t in TABLES:
+            a, b = few.model.table(t), many.model.table(t)
+            assert a.exceptAll(b).isEmpty() and a.count() == b.count(), t
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
