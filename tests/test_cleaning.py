@@ -122,3 +122,22 @@ def test_no_reference_to_a_merged_account_is_left(spark, scale):
             assert before.keys() == after.keys()
     pairs = [(r["team_id"], r["user_id"]) for r in rows_by_id(change.model, "team_members").values() if r["user_id"] in into.values()]
     assert len(pairs) == len(set(pairs))
+
+
+def test_cleaning_shuffles_no_whole_table_for_few_broken_rows(spark, monkeypatch):
+    from upkeep import session
+
+    m = Model.load(spark, data_dir("sf0.001"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = cleaning.clean_snapshot(m)
+        for t in TABLES:
+            assert "hashpartitioning" not in few.model.table(t)._jdf.queryExecution().executedPlan().toString(), t
+        monkeypatch.setattr(session, "SMALL_ROWS", 0)
+        many = cleaning.clean_snapshot(m)
+        pairs = [(few.summary, many.summary), (few.rejects, many.rejects), *[(few.model.table(t), many.model.table(t)) for t in TABLES]]
+        for a, b in pairs:
+            assert a.exceptAll(b).isEmpty() and a.count() == b.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -18,7 +18,7 @@ from upkeep.model import Model
 from upkeep.operators.changes import Change, first_reason, rows_of
 from upkeep.operators.views import left_join
 from upkeep.schema import COLUMNS, ENUMS, FOREIGN_KEYS, MAX_LENGTH, REQUIRED, UNIQUE, ForeignKey
-from upkeep.session import pinned
+from upkeep.session import is_small, pinned, sent_if_small
 
 # Parents come before the tables whose rows fall with them.
 CLEANING_ORDER = ("departments", "teams", "users", "equipment", "team_members", "requests", "request_notes")
@@ -38,42 +38,51 @@ def _own_reason(table: str) -> Column:
         (_any([~F.col(c).isin(*values) for c, values in domains.items()]), "domain"))
 
 
-def _drop_repeats(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Mark rows without a reason that share the key with one of a lower id as 'unique'."""
+def _drop_repeats(rows: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, bool]:
+    """Mark rows without a reason that share the key with one of a lower id as 'unique'; also whether few keys repeat."""
     k = list(key)
-    first = (rows.where(F.col("reason").isNull() & ~_any([F.col(c).isNull() for c in k])).groupBy(*k)
-             .agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
-    return left_join(rows, first, k, "id").withColumn(
+    first = pinned(rows.where(F.col("reason").isNull() & ~_any([F.col(c).isNull() for c in k])).groupBy(*k)
+                   .agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
+    marked = left_join(rows, sent_if_small(first), k, "id").withColumn(
         "reason", F.coalesce("reason", F.when(F.col("_first") < F.col("id"), F.lit("unique")))).drop("_first")
+    return marked, is_small(first)
 
 
-def _broken_references(rows: DataFrame, keys: list[ForeignKey], parents: dict[str, DataFrame]) -> DataFrame:
-    """For each row with references to missing parents: id and the columns that hold them."""
-    pairs = F.array(*[F.struct(F.lit(fk.column).alias("column"), F.lit(fk.parent).alias("parent"), F.col(fk.column).alias("ref"))
-                      for fk in keys])
-    refs = rows.select("id", F.inline(pairs)).where(F.col("ref").isNotNull())
+def _missing_parents(rows: DataFrame, keys: list[ForeignKey], parents: dict[str, DataFrame]) -> DataFrame:
+    """Each (parent, ref) that `rows` point to and that is not there."""
+    pairs = F.array(*[F.struct(F.lit(fk.parent).alias("parent"), F.col(fk.column).alias("ref")) for fk in keys])
+    refs = rows.select(F.inline(pairs)).where(F.col("ref").isNotNull()).distinct()
     known = reduce(DataFrame.union, [parents[p].select(F.lit(p).alias("parent"), F.col("id").alias("ref"))
                                      for p in sorted({fk.parent for fk in keys})])
-    missing = refs.select("parent", "ref").distinct().join(known, ["parent", "ref"], "left_anti")
-    return refs.join(missing, ["parent", "ref"]).groupBy("id").agg(F.collect_set("column").alias("broken"))
+    return pinned(refs.join(known, ["parent", "ref"], "left_anti"))
 
 
-def _judge(m: Model, table: str, parents: dict[str, DataFrame]) -> DataFrame:
-    """The rows to remove (id, reason) or to clear (id, cleared: the columns that lose their value)."""
+def _judged(m: Model, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """The table's rows with the reason to remove them, or the columns that lose their value (`cleared`).
+
+    What decides about a row beside the row itself is little as a rule: keys that repeat and
+    parents that are missing.  So these are sent to the rows; where they are
+    many, the rows are shuffled and kept, for all who read them.
+    """
     keys = [fk for fk in FOREIGN_KEYS if fk.table == table]
-    columns = dict.fromkeys(["id", *[fk.column for fk in keys], *[c for key in UNIQUE.get(table, ()) for c in key]])
-    rows = m.table(table).select(*columns, _own_reason(table).alias("reason"))
+    rows, light = m.table(table).withColumn("reason", _own_reason(table)), True
     for key in UNIQUE.get(table, ()):
-        rows = _drop_repeats(rows, key)
+        rows, few = _drop_repeats(rows, key)
+        light = light and few
+    broken = []
     if keys:
-        rows = left_join(rows, _broken_references(rows.where(F.col("reason").isNull()), keys, parents), "id")
-        owners = F.array(*[F.lit(fk.column) for fk in keys if fk.on_delete == "cascade"]).cast("array<string>")
-        orphan = F.when(F.arrays_overlap("broken", owners), F.lit("reference"))
-        rows = rows.withColumn("reason", F.coalesce("reason", orphan))
-    else:
-        rows = rows.withColumn("broken", F.lit(None).cast("array<string>"))
-    cleared = F.when(F.col("reason").isNull(), F.col("broken"))
-    return pinned(rows.select("id", "reason", cleared.alias("cleared")).where("reason is not null or cleared is not null"))
+        missing = _missing_parents(rows.where(F.col("reason").isNull()), keys, parents)
+        light = light and is_small(missing)
+        for fk in keys:
+            lost = missing.where(F.col("parent") == fk.parent).select(F.col("ref").alias(fk.column), F.lit(True).alias(f"_lost_{fk.column}"))
+            rows = left_join(rows, sent_if_small(lost), fk.column, "id")
+            broken.append((fk, F.col(f"_lost_{fk.column}").isNotNull()))
+    orphan = _any([lost for fk, lost in broken if fk.on_delete == "cascade"])
+    rows = rows.withColumn("reason", F.coalesce("reason", F.when(orphan, F.lit("reference"))))
+    cleared = F.array_compact(F.array(*[F.when(F.col("reason").isNull() & lost, F.lit(fk.column)) for fk, lost in broken])
+                              .cast("array<string>"))
+    rows = rows.select(*[c for c, _ in COLUMNS[table]], "reason", cleared.alias("cleared"))
+    return rows if light else pinned(rows)
 
 
 def clean_snapshot(m: Model) -> Change:
@@ -87,20 +96,19 @@ def clean_snapshot(m: Model) -> Change:
     """
     parents, clean, summaries, removed = {}, {}, [], []
     for table in CLEANING_ORDER:
-        rows = m.table(table)
-        judged = _judge(m, table, parents)
-        gone = judged.where(F.col("reason").isNotNull())
-        parents[table] = rows.select("id").join(gone, "id", "left_anti")
-        summaries.append(judged.select(
+        judged = _judged(m, table, parents)
+        stays = judged.where(F.col("reason").isNull())
+        parents[table] = stays.select("id")
+        found = pinned(judged.where((F.size("cleared") > 0) | F.col("reason").isNotNull()))
+        summaries.append(found.select(
             F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
             F.when(F.col("reason").isNull(), F.lit("cleared")).otherwise(F.lit("removed")).alias("action"),
             F.coalesce("reason", F.lit("reference")).alias("reason"),
-            F.coalesce(F.size("cleared"), F.lit(0)).cast("bigint").alias("cleared_columns")))
-        removed.append(rows.join(gone.select("id", "reason"), "id").select(
+            F.size("cleared").cast("bigint").alias("cleared_columns")))
+        removed.append(found.where(F.col("reason").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col("id").alias("row_id"), "reason",
             F.to_json(F.struct(*[c for c, _ in COLUMNS[table]]), {"ignoreNullFields": "false"}).alias("row")))
-        settled = rows.join(judged, "id", "left").where(F.col("reason").isNull())
-        clean[table] = rows_of(table, settled.withColumns({
+        clean[table] = rows_of(table, stays.withColumns({
             fk.column: F.when(F.array_contains("cleared", fk.column), F.lit(None)).otherwise(F.col(fk.column))
             for fk in FOREIGN_KEYS if fk.table == table and fk.on_delete == "set_null"}))
     return Change(m.with_tables(**clean), reduce(DataFrame.union, summaries), reduce(DataFrame.union, removed), CLEANING_ORDER)
