@@ -116,7 +116,7 @@ def _in_order(decided: DataFrame, source: str) -> DataFrame:
 
 def _edits(m: Model, moves: DataFrame, api_calls: DataFrame) -> DataFrame:
     """Accepted board moves and request updates in one shape."""
-    return _in_order(decide_moves(m, moves), "stage_moves").unionByName(_in_order(decide_patches(m, api_calls), "api_calls"))
+    return _in_order(decide_moves(m, moves.dropDuplicates(["seq"])), "stage_moves").unionByName(_in_order(decide_patches(m, api_calls), "api_calls"))
 
 
 # --- versions of requests --------------------------------------------------------------------
