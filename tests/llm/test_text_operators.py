@@ -251,6 +251,19 @@ def test_suffix_tree_equals_a_plain_one_over_the_whole_vocabulary(spark, monkeyp
         assert found[i] == pytest.approx(sum(math.log10(p(tuple(words[max(0, j - suffix_tree.DEPTH) : j]), w)) for j, w in enumerate(words)), rel=1e-6)
 
 
+def test_language_model_is_the_same_in_many_parts_and_with_rare_words(spark, docs, monkeypatch):
+    scored = lambda: sorted(tuple(r) for r in suffix_tree.score_texts(spark, docs, F.coalesce(F.col("doc_id") % 5 == 0, F.lit(True))).fillna(-1, "doc_id").collect())
+    expected = scored()
+    least = suffix_tree._least_frequent
+    monkeypatch.setattr(suffix_tree, "PART_TOKENS", 5_000)
+    monkeypatch.setattr(suffix_tree, "SPREAD_SEEN", 500)
+    # Only a few words and runs are broadcast; all others are looked up in their parts.
+    monkeypatch.setattr(suffix_tree, "_least_frequent", lambda rows, count, most: least(rows, count, 10))
+    found = scored()
+    assert [r[:5] for r in found] == [r[:5] for r in expected]
+    assert np.array([r[5:] for r in found]) == pytest.approx(np.array([r[5:] for r in expected]), rel=1e-9)
+
+
 def test_toxicity_is_learned_and_calibrated(spark):
     # Made-up texts; "grumpf..." stands for an insult that no list holds.
     rng = random.Random(3)

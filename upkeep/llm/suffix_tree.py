@@ -9,9 +9,10 @@ words seen once and twice tell.
 The tree is a table that grows with the texts.  It is keyed by runs of words: a context is a run, and
 so is a context with its next word.  Each run tells by how much it changes the log-probability of a
 text in which it occurs, so a text's score is a sum over the runs that it shares with the tree.  The most
-frequent runs are added up where the text is read, the others found by a join.  Runs are known by
-64-bit hashes.  Only tables of bounded size are broadcast: the most frequent words and runs, and
-bitmaps that spare the shuffle most runs that no table holds.
+frequent runs are added up where the text is read.  The others are looked up where their part of the
+tree is: a text's runs travel there in arrays, one for each part, and only sums come back.  Runs are
+known by 64-bit hashes, which also deal them to the parts.  Only tables of bounded size are broadcast:
+the most frequent words and runs, and bitmaps that spare the shuffle most runs that no table holds.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm.texts import discard, record_batch, row_numbers, slices, stored, utf8
+from upkeep.llm.texts import discard, parts_for, record_batch, row_numbers, slices, stored, utf8
 
 DEPTH = 3
 #: Occurrences that a context needs, and that a context with its next word needs.
@@ -40,6 +41,10 @@ FREQUENT_RUNS = 1 << 20
 HELD, RUNS_HELD = 250_000, 1_000_000
 #: Bits of a bitmap of runs.  With more runs it lets more pass that the joins then drop.
 MARKS = 1 << 26
+#: Tokens of the texts for each part of the tree, and how often a context is seen whose next words are dealt to all parts.
+PART_TOKENS, SPREAD_SEEN = 1 << 22, 1 << 18
+#: Texts whose sums come back together, as a power of two.
+BLOCK = 12
 #: By how many bits a run's hash turns for each further word.
 TURN = 13
 #: The token that closes every text; no word holds white space.
@@ -49,7 +54,11 @@ RARE, BORDER = FREQUENT, FREQUENT + 1
 COUNTS = pa.schema([("word", pa.binary()), ("learned", pa.int64()), ("total", pa.int64())])
 CODED = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("codes", pa.binary()), ("rare", pa.list_(pa.int64()))])
 RUNS = pa.schema([("context", pa.int64()), ("word", pa.int64()), ("n", pa.int64())])
-SHARED = pa.schema([("row", pa.int64()), ("key", pa.int64())])
+#: Arrays of runs for one part: contexts with the numbers of their next words, the hashes of the rare ones, and counts.
+PACKED = pa.schema([("part", pa.int64()), ("contexts", pa.binary()), ("codes", pa.binary()), ("rare", pa.binary()), ("n", pa.binary())])
+WANTED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("texts", pa.binary()), ("keys", pa.binary())])
+SUMS = pa.schema([("block", pa.int64()), ("texts", pa.binary()), ("known", pa.binary()), ("base", pa.binary()), ("change", pa.binary())])
+MORE = pa.schema([("row", pa.int64()), ("more_known", pa.int64()), ("more_base", pa.float64()), ("more_score", pa.float64())])
 PARTIAL = pa.schema(
     [("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
 )
@@ -90,14 +99,19 @@ def _keys(batch: pa.RecordBatch, frequent: np.ndarray) -> tuple[np.ndarray, np.n
     return codes, keys, starts
 
 
+def _longer(run: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """As `longer`, for arrays."""
+    run = run.view(np.uint64)
+    return (run << np.uint64(TURN) | run >> np.uint64(64 - TURN)).view(np.int64) ^ word
+
+
 def _runs(codes: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For 1, 2, ... words: the hash of the run that ends at each word, and whether the run lies in one text."""
     inside = codes != BORDER
     run, whole = keys, inside
     while True:
         yield run, whole
-        before = run[:-1].view(np.uint64)
-        run = np.concatenate([keys[:1], (before << np.uint64(TURN) | before >> np.uint64(64 - TURN)).view(np.int64) ^ keys[1:]])
+        run = np.concatenate([keys[:1], _longer(run[:-1], keys[1:])])
         whole = np.concatenate([[False], whole[:-1]]) & inside
 
 
@@ -112,6 +126,28 @@ def longer(run: str, word: str) -> Column:
     return F.expr(f"(shiftleft({run}, {TURN}) | shiftrightunsigned({run}, {64 - TURN})) ^ {word}")
 
 
+def part_of(key: str, parts: int) -> Column:
+    """The part of the tree to which a hash belongs; hashes in unsigned order are in the order of their parts."""
+    return F.expr(f"shiftrightunsigned(shiftrightunsigned({key}, 32) * {parts}L, 32)")
+
+
+def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    return (keys >> 32 & 0xFFFFFFFF) * parts >> 32
+
+
+def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Where a new value begins in any of the columns."""
+    return np.flatnonzero(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in sorted_columns], axis=0)]))
+
+
+def _pieces(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    return [values[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(values)])]
+
+
+def _unpacked(table: pa.Table, column: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(table[column].to_pylist()), kind)
+
+
 def _marks(keys: DataFrame) -> np.ndarray:
     """A bitmap of the column `key`: two bits for each, chosen by its lower and its upper half."""
     keys = keys.select(F.explode(F.array("key", F.expr("shiftrightunsigned(key, 32)"))).alias("key"))
@@ -121,6 +157,14 @@ def _marks(keys: DataFrame) -> np.ndarray:
     return marks
 
 
+def _marks_of(keys: np.ndarray) -> np.ndarray:
+    """The same bitmap of an array."""
+    marks = np.zeros(MARKS // 64, np.int64)
+    for half in (keys, keys >> 32 & 0xFFFFFFFF):
+        np.bitwise_or.at(marks, (half & (MARKS - 1)) >> 6, np.int64(1) << (half & 63))
+    return marks
+
+
 def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     found = (marks[(keys & (MARKS - 1)) >> 6] >> (keys & 63) & 1).astype(bool)
     upper = keys[found] >> 32 & 0xFFFFFFFF
@@ -128,19 +172,28 @@ def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def _count_runs(size: int, model: Callable[[], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Callable:
-    """Counts of contexts of `size` words with their next words, by task, where both may be frequent enough."""
+def _count_runs(size: int, parts: int, model: Callable[[], tuple[np.ndarray, ...]]) -> Callable:
+    """Counts of contexts of `size` words with their next words, by task and part, where both may be frequent enough."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, contexts, suffixes = model()
+        frequent, contexts, suffixes, spread = model()
         held, rows = [], 0
 
         def flush() -> pa.RecordBatch:
-            context, word = (np.concatenate(c) for c in zip(*held))
-            order = np.lexsort((word, context))
-            context, word = context[order], word[order]
-            first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])]))
-            return record_batch(RUNS, (context[first], word[first], np.diff(np.append(first, len(order)))))
+            context, word, code = (np.concatenate(c) for c in zip(*held))
+            place = context
+            if len(spread):
+                wide = spread[np.minimum(np.searchsorted(spread, context), len(spread) - 1)] == context
+                place = np.where(wide, _longer(context, word), context)
+            # By part, then context, then word.  Runs that this leaves apart are added up later.
+            order = np.argsort((place & ~0xFFFF | word & 0xFFFF).view(np.uint64))
+            context, word, code, part = context[order], word[order], code[order], _part_of(place[order], parts)
+            first = _starts(context, word)
+            n = np.diff(np.append(first, len(order))).astype("<i4")
+            context, word, code, part = context[first], word[first], code[first], part[first]
+            cut = _starts(part)
+            rare = [w[c == RARE].tobytes() for w, c in zip(np.split(word, cut[1:]), np.split(code, cut[1:]))]
+            return record_batch(PACKED, (part[cut], _pieces(context, cut), _pieces(code.astype("<i4"), cut), rare, _pieces(n, cut)))
 
         for batch in slices(batches):
             codes, keys, _ = _keys(batch, frequent)
@@ -152,7 +205,7 @@ def _count_runs(size: int, model: Callable[[], tuple[np.ndarray, np.ndarray, np.
             at = np.flatnonzero(whole)
             at = at[_marked(contexts, run[at - 1])]
             at = at[_marked(suffixes, run[at])]
-            held.append((run[at - 1], keys[at]))
+            held.append((run[at - 1], keys[at], codes[at]))
             rows += len(at)
             if rows > RUNS_HELD:
                 yield flush()
@@ -163,7 +216,25 @@ def _count_runs(size: int, model: Callable[[], tuple[np.ndarray, np.ndarray, np.
     return count
 
 
-def grown_tree(spark: SparkSession, coded: DataFrame, frequent: np.ndarray, words: DataFrame) -> DataFrame:
+def _add_counts(model: Callable[[], tuple[np.ndarray, ...]]) -> Callable:
+    """The runs of one part that all tasks together saw often enough."""
+
+    def add(runs: pa.Table) -> pa.Table:
+        codes, context = _unpacked(runs, "codes", "<i4"), _unpacked(runs, "contexts", "<i8")
+        word = model()[0][codes]
+        word[codes == RARE] = _unpacked(runs, "rare", "<i8")
+        key = _longer(context, word)
+        order = np.argsort(key)
+        first = _starts(key[order])
+        n = np.add.reduceat(_unpacked(runs, "n", "<i4")[order], first, dtype=np.int64)
+        often = n >= NEXT_SEEN
+        at = order[first[often]]
+        return pa.Table.from_batches([record_batch(RUNS, (context[at], word[at], n[often]))])
+
+    return add
+
+
+def grown_tree(spark: SparkSession, coded: DataFrame, frequent: np.ndarray, words: DataFrame, parts: int) -> DataFrame:
     """The tree as a table of runs: size, key, change (the log10 factor by which a run changes a text's probability) and n (how often it was seen).
 
     `words` has key, seen and p (its own probability) of every word seen often enough to follow a context.
@@ -173,9 +244,11 @@ def grown_tree(spark: SparkSession, coded: DataFrame, frequent: np.ndarray, word
     # Stored tables that shorter runs left: `needed` until the tree is whole, `shorter` until the next counts are.
     needed, shorter = [], []
     for size in range(1, DEPTH + 1):
-        shared = spark.sparkContext.broadcast((frequent, _marks(contexts.select(F.col("context").alias("key"))), _marks(seen)))
-        counts = coded.where("not held_out").select("codes", "rare").mapInArrow(_count_runs(size, lambda shared=shared: shared.value), "context long, word long, n long")
-        counts = counts.groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= NEXT_SEEN)
+        spread = np.sort(contexts.where(F.col("seen") >= SPREAD_SEEN).select("context").toArrow()["context"].to_numpy())
+        shared = spark.sparkContext.broadcast((frequent, _marks(contexts.select(F.col("context").alias("key"))), _marks(seen), spread))
+        model = lambda shared=shared: shared.value
+        counts = coded.where("not held_out").select("codes", "rare").mapInArrow(_count_runs(size, parts, model), "part long, contexts binary, codes binary, rare binary, n binary")
+        counts = counts.repartition(2 * parts, "part").groupBy("part").applyInArrow(_add_counts(model), "context long, word long, n long")
         counts = stored(spark, counts.join(contexts, "context"), "runs")
         discard(*shorter)
         # What the next words listed leave over goes to all words, as the context's suffix has them.
@@ -238,14 +311,16 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
     types = counts.groupBy("word").agg(F.sum("learned").alias("learned"), F.sum("total").alias("total")).withColumn("key", F.xxhash64("word"))
     types = stored(spark, types, "word-counts")
     times = lambda k: F.count_if(F.col("learned") == k)
-    n, v, once, twice = types.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0), times(1), times(2)).first()
+    n, v, once, twice, tokens = types.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0), times(1), times(2), F.coalesce(F.sum("total"), F.lit(0))).first()
+    parts = parts_for(tokens, PART_TOKENS, 1)
     # What is taken off every word's count makes room for unseen words.
     discount = once / (once + 2 * twice) if once and twice else 0.5
     unseen = discount * v / n if n else 1.0
     floor = float(np.log10(n + 0.1 * (v + 1)))
 
     seen = types.where("learned > 0").select("word", "key", "learned")
-    frequent = seen.where(_often("learned") >= _least_frequent(seen, "learned", FREQUENT)).toPandas().sort_values(["learned", "word"], ascending=[False, True], ignore_index=True)
+    least_word = _least_frequent(seen, "learned", FREQUENT)
+    frequent = seen.where(_often("learned") >= least_word).toPandas().sort_values(["learned", "word"], ascending=[False, True], ignore_index=True)
     learned = frequent["learned"].to_numpy()
     own = np.where(learned > 0, np.maximum(learned - discount, 0.1) / max(n, 1), unseen)
     index = spark.sparkContext.broadcast({bytes(w): i for i, w in enumerate(frequent["word"])})
@@ -266,7 +341,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
     coded = stored(spark, rows.mapInArrow(encode, "row long, doc_id long, held_out boolean, codes binary, rare array<long>"), "coded-texts")
     keys = np.concatenate([frequent["key"].to_numpy(np.int64), np.zeros(FREQUENT + 2 - len(frequent), np.int64)])
     words = types.where(F.col("learned") >= NEXT_SEEN).select("key", F.col("learned").alias("seen"), ((F.col("learned") - discount) / max(n, 1)).alias("p"))
-    tree = grown_tree(spark, coded, keys, words)
+    tree = grown_tree(spark, coded, keys, words, parts)
 
     # What a frequent word changes as a context is broadcast with its own frequency.
     single = spark.createDataFrame(frequent[["key"]].reset_index(names="code"), "code long, key long").join(tree.where("size = 1"), "key").select("code", "change").toPandas()
@@ -277,41 +352,86 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
     common = tree.where(_often("n") >= least).select("key", "change").toArrow().sort_by("key")
     common_keys, common_changes = (common[c].to_numpy() for c in ("key", "change"))
     others = tree.where(_often("n") < least)
-    model = spark.sparkContext.broadcast((log_own, base, known, keys, common_keys, common_changes))
+    common_marks = _marks_of(common_keys)
+    model = spark.sparkContext.broadcast((log_own, base, known, keys, common_keys, common_changes, common_marks))
     lookup = spark.sparkContext.broadcast((keys, _marks(others.select("key"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_own, base, known, frequent, common, changes = model.value
+        log_own, base, known, frequent, common, changes, marks = model.value
         for batch in slices(batches):
             codes, keys, starts = _keys(batch, frequent)
             change = log_own[codes]
             for run, whole in _tree_runs(codes, keys) if len(common) else ():
                 at = np.flatnonzero(whole)
+                at = at[_marked(marks, run[at])]
                 place = np.minimum(np.searchsorted(common, run[at]), len(common) - 1)
                 change[at] += np.where(common[place] == run[at], changes[place], 0)
             total = lambda values: np.add.reduceat(values, starts[:-1])
             yield record_batch(PARTIAL, (batch["row"], batch["doc_id"], batch["held_out"], np.diff(starts) - 1, total(known[codes]).astype(np.int64), total(base[codes]), total(change)))
 
-    def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rare words and the runs of every text that the parts of the tree may hold."""
         frequent, marks = lookup.value
+        held, found = [], 0
+
+        def flush() -> pa.RecordBatch:
+            row, key = (np.concatenate(c) for c in zip(*held))
+            part, block = _part_of(key, parts), row >> BLOCK
+            order = np.lexsort((row, part.astype(np.min_scalar_type(parts)), block))
+            row, key, part, block = row[order], key[order], part[order], block[order]
+            cut = _starts(part, block)
+            return record_batch(WANTED, (part[cut], block[cut], _pieces((row & (1 << BLOCK) - 1).astype("<u2"), cut), _pieces(key, cut)))
+
         for batch in slices(batches):
             codes, keys, starts = _keys(batch, frequent)
             rows = np.repeat(batch["row"].to_numpy(), np.diff(starts))
-            for run, whole in _tree_runs(codes, keys):
+            for size, (run, whole) in enumerate(_tree_runs(codes, keys), 1):
                 at = np.flatnonzero(whole)
-                at = at[_marked(marks, run[at])]
-                yield record_batch(SHARED, (rows[at], run[at]))
+                if size > 1:
+                    at = at[_marked(marks, run[at])]
+                held.append((rows[at], run[at]))
+                found += len(at)
+            if found > RUNS_HELD:
+                yield flush()
+                held, found = [], 0
+        if found:
+            yield flush()
+
+    def look_up(texts: pa.Table, table: pa.Table) -> pa.Table:
+        """What the runs and rare words in one part of the tree add to each text."""
+        key, learned, change = (table[c].to_numpy() for c in ("key", "learned", "change"))
+        out = []
+        if len(key):
+            order = np.argsort(key)
+            first = _starts(key[order])
+            key, learned, change = key[order][first], np.maximum.reduceat(learned[order], first), np.add.reduceat(change[order], first)
+            word, seen = learned >= 0, learned > 0  # a run of several words has -1
+            known, base = seen.astype("<i4"), np.where(word, np.log10(np.maximum(learned, 0) + 0.1) - floor, 0)
+            change = change + np.where(seen, np.log10(np.maximum(learned - discount, 0.1) / max(n, 1)), np.where(word, np.log10(unseen), 0))
+            for block, text, run in zip(texts["block"].to_pylist(), texts["texts"].to_pylist(), texts["keys"].to_pylist()):
+                text, run = np.frombuffer(text, "<u2"), np.frombuffer(run, "<i8")
+                place = np.minimum(np.searchsorted(key, run), len(key) - 1)
+                hit = key[place] == run
+                text, place = text[hit], place[hit]
+                if len(text):
+                    first = _starts(text)
+                    out.append((block, text[first].tobytes(), *(np.add.reduceat(x[place], first).astype(x.dtype).tobytes() for x in (known, base, change))))
+        return pa.Table.from_batches([record_batch(SUMS, zip(*out))] if out else [], SUMS)
+
+    def total_by_text(sums: pa.Table) -> pa.Table:
+        text = _unpacked(sums, "texts", "<u2")
+        known, base, change = (np.bincount(text, _unpacked(sums, c, kind), 1 << BLOCK) for c, kind in (("known", "<i4"), ("base", "<f8"), ("change", "<f8")))
+        at = np.unique(text).astype(np.int64)
+        return pa.Table.from_batches([record_batch(MORE, ((sums["block"][0].as_py() << BLOCK) + at, known[at].astype(np.int64), base[at], change[at]))])
 
     partial = coded.mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    learned_word = F.col("learned") > 0
-    rare = coded.select("row", F.explode("rare").alias("key")).join(types.select("key", "learned"), "key").select(
-        "row", learned_word.cast("long").alias("known"), (F.log10(F.col("learned") + 0.1) - floor).alias("base"),
-        F.log10(F.when(learned_word, (F.col("learned") - discount) / max(n, 1)).otherwise(unseen)).alias("change"),
-    )
-    runs = coded.select("row", "codes", "rare").mapInArrow(shared_runs, "row long, key long").join(others.select("key", "change"), "key")
-    more = rare.union(runs.select("row", F.lit(0).cast("long"), F.lit(0.0), "change")).groupBy("row").agg(
-        F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("change").alias("more_score")
-    )
+    # Rare words and the runs that are not broadcast, dealt to the parts as the texts' runs are.
+    rare = types.where((F.col("learned") == 0) | (_often("learned") < least_word)).select("key", "learned", F.lit(0.0).alias("change"))
+    table = rare.union(others.select("key", F.lit(-1).cast("long"), "change")).select(part_of("key", parts).alias("part"), "key", "learned", "change")
+    runs = coded.select("row", "codes", "rare").mapInArrow(wanted, "part long, block long, texts binary, keys binary")
+    by_part = lambda df: df.repartition(2 * parts, "part").groupBy("part")
+    sums = by_part(runs).cogroup(by_part(table)).applyInArrow(look_up, "block long, texts binary, known binary, base binary, change binary")
+    more = sums.groupBy("block").applyInArrow(total_by_text, "row long, more_known long, more_base double, more_score double")
     plus = lambda name, more: (F.col(name) + F.coalesce(F.col(more), F.lit(0))).alias(name)
     return partial.join(more, "row", "left").select(
         "doc_id", "held_out", "n_tokens", plus("n_known", "more_known"), F.lit(int(n)).cast("long").alias("train_tokens"), plus("base_score", "more_base"), plus("score", "more_score")
