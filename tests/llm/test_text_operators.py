@@ -264,6 +264,17 @@ def test_language_model_is_the_same_in_many_parts_and_with_rare_words(spark, doc
     assert np.array([r[5:] for r in found]) == pytest.approx(np.array([r[5:] for r in expected]), rel=1e-9)
 
 
+def test_runs_travel_packed(spark):
+    rng = np.random.default_rng(0)
+    codes = rng.zipf(1.3, 20_000).clip(max=suffix_tree.RARE).astype("<i4")
+    packed = suffix_tree._packed(codes)
+    assert len(packed) < codes.nbytes / 2 and (suffix_tree._unpacked(packed, "<i4") == codes).all()
+    assert len(suffix_tree._unpacked(suffix_tree._packed(codes[:0]), "<i4")) == 0
+    keys = rng.integers(-(1 << 63), (1 << 63) - 1, 5_000)
+    marks = suffix_tree._marks(spark.createDataFrame([(int(k),) for k in keys], "key bigint").repartition(3))
+    assert (marks == suffix_tree._add_marks(suffix_tree._no_marks(), keys)).all() and suffix_tree._marked(marks, keys).all()
+
+
 def test_toxicity_is_learned_and_calibrated(spark):
     # Made-up texts; "grumpf..." stands for an insult that no list holds.
     rng = random.Random(3)

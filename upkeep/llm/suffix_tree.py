@@ -11,8 +11,9 @@ so is a context with its next word.  Each run tells by how much it changes the l
 text in which it occurs, so a text's score is a sum over the runs that it shares with the tree.  The most
 frequent runs are added up where the text is read.  The others are looked up where their part of the
 tree is: a text's runs travel there in arrays, one for each part, and only sums come back.  Runs are
-known by 64-bit hashes, which also deal them to the parts.  Only tables of bounded size are broadcast:
-the most frequent words and runs, and bitmaps that spare the shuffle most runs that no table holds.
+known by 64-bit hashes, which also deal them to the parts; they travel as the numbers of their words,
+which pack better.  Only tables of bounded size are broadcast: the most frequent words and runs, and
+bitmaps that spare the shuffle most runs that no table holds.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ HELD, RUNS_HELD = 250_000, 1_000_000
 MARKS = 1 << 26
 #: Tokens of the texts for each part of the tree, and how often a context is seen whose next words are dealt to all parts.
 PART_TOKENS, SPREAD_SEEN = 1 << 22, 1 << 18
+#: The same for looking up: a text's sums come back once from each part, so these parts are larger.
+LOOK_UP_TOKENS = 1 << 23
 #: Texts whose sums come back together, as a power of two.
 BLOCK = 12
 #: By how many bits a run's hash turns for each further word.
@@ -56,7 +59,9 @@ CODED = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.
 RUNS = pa.schema([("context", pa.int64()), ("word", pa.int64()), ("n", pa.int64())])
 #: Arrays of runs for one part: contexts with the numbers of their next words, the hashes of the rare ones, and counts.
 PACKED = pa.schema([("part", pa.int64()), ("contexts", pa.binary()), ("codes", pa.binary()), ("rare", pa.binary()), ("n", pa.binary())])
-WANTED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("texts", pa.binary()), ("keys", pa.binary())])
+#: Arrays of runs of `size` words in the texts of a block: their texts, the numbers of their words and the hashes of the rare ones.
+WANTED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("size", pa.int64()), ("texts", pa.binary()), ("codes", pa.binary()), ("rare", pa.binary())])
+MARKED = pa.schema([("piece", pa.int64()), ("bits", pa.binary())])
 SUMS = pa.schema([("block", pa.int64()), ("texts", pa.binary()), ("known", pa.binary()), ("base", pa.binary()), ("change", pa.binary())])
 MORE = pa.schema([("row", pa.int64()), ("more_known", pa.int64()), ("more_base", pa.float64()), ("more_score", pa.float64())])
 PARTIAL = pa.schema(
@@ -140,31 +145,64 @@ def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in sorted_columns], axis=0)]))
 
 
-def _pieces(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
-    return [values[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(values)])]
+def _pieces(values: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    return [values[a:b] for a, b in zip(starts, [*starts[1:], len(values)])]
 
 
-def _unpacked(table: pa.Table, column: str, kind: str) -> np.ndarray:
+def _packed(values: np.ndarray) -> bytes:
+    """An array in few bytes: the lowest bytes of all values, then the next ones, which are mostly equal, compressed."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: str) -> np.ndarray:
+    planes = pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
+    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.tobytes(), kind)
+
+
+def _column(table: pa.Table, column: str, kind: str) -> np.ndarray:
+    """All arrays of a column in one; their bytes are as they were."""
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
 
-def _marks(keys: DataFrame) -> np.ndarray:
-    """A bitmap of the column `key`: two bits for each, chosen by its lower and its upper half."""
-    keys = keys.select(F.explode(F.array("key", F.expr("shiftrightunsigned(key, 32)"))).alias("key"))
-    bits = keys.groupBy(F.expr(f"shiftright(key & {MARKS - 1}L, 6)").alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
-    marks = np.zeros(MARKS // 64, np.int64)
-    marks[bits["place"].to_numpy()] = bits["bits"].to_numpy()
-    return marks
+def _packed_column(table: pa.Table, column: str, kind: str) -> np.ndarray:
+    return np.concatenate([_unpacked(p, kind) for p in table[column].to_pylist()])
 
 
-def _marks_of(keys: np.ndarray) -> np.ndarray:
-    """The same bitmap of an array."""
-    marks = np.zeros(MARKS // 64, np.int64)
+def _add_marks(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Set two bits for each key in a bitmap, chosen by its lower and its upper half."""
     for half in (keys, keys >> 32 & 0xFFFFFFFF):
         np.bitwise_or.at(marks, (half & (MARKS - 1)) >> 6, np.int64(1) << (half & 63))
     return marks
 
 
+def _no_marks() -> np.ndarray:
+    return np.zeros(MARKS // 64, np.int64)
+
+
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A bitmap of the column `key`.  Every task packs its own; they are put together piece by piece."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = None
+        for batch in batches:
+            marks = _add_marks(_no_marks() if marks is None else marks, batch["key"].to_numpy())
+        if marks is not None:
+            yield record_batch(MARKED, (range(64), [_packed(piece) for piece in marks.reshape(64, -1)]))
+
+    def unite(found: pa.Table) -> pa.Table:
+        marks = np.zeros(MARKS // 64 // 64, np.int64)
+        for bits in found["bits"]:
+            marks |= _unpacked(bits.as_py(), "<i8")
+        return pa.Table.from_batches([record_batch(MARKED, (found["piece"][:1].to_pylist(), [marks.tobytes()]))])
+
+    pieces = keys.select("key").mapInArrow(mark, "piece long, bits binary").groupBy("piece").applyInArrow(unite, "piece long, bits binary").toArrow()
+    marks = _no_marks()
+    for piece, bits in zip(pieces["piece"].to_pylist(), pieces["bits"].to_pylist()):
+        marks.reshape(64, -1)[piece] = np.frombuffer(bits, "<i8")
+    return marks
+
+
 def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     found = (marks[(keys & (MARKS - 1)) >> 6] >> (keys & 63) & 1).astype(bool)
     upper = keys[found] >> 32 & 0xFFFFFFFF
@@ -186,14 +224,15 @@ def _count_runs(size: int, parts: int, model: Callable[[], tuple[np.ndarray, ...
                 wide = spread[np.minimum(np.searchsorted(spread, context), len(spread) - 1)] == context
                 place = np.where(wide, _longer(context, word), context)
             # By part, then context, then word.  Runs that this leaves apart are added up later.
-            order = np.argsort((place & ~0xFFFF | word & 0xFFFF).view(np.uint64))
+            order = np.argsort((place & ~0xFFFF | np.where(code == RARE, word, code) & 0xFFFF).view(np.uint64))
             context, word, code, part = context[order], word[order], code[order], _part_of(place[order], parts)
             first = _starts(context, word)
             n = np.diff(np.append(first, len(order))).astype("<i4")
             context, word, code, part = context[first], word[first], code[first], part[first]
             cut = _starts(part)
-            rare = [w[c == RARE].tobytes() for w, c in zip(np.split(word, cut[1:]), np.split(code, cut[1:]))]
-            return record_batch(PACKED, (part[cut], _pieces(context, cut), _pieces(code.astype("<i4"), cut), rare, _pieces(n, cut)))
+            rare = [w[c == RARE].tobytes() for w, c in zip(_pieces(word, cut), _pieces(code, cut))]
+            contexts = [c.tobytes() for c in _pieces(context, cut)]
+            return record_batch(PACKED, (part[cut], contexts, map(_packed, _pieces(code.astype("<i4"), cut)), rare, map(_packed, _pieces(n, cut))))
 
         for batch in slices(batches):
             codes, keys, _ = _keys(batch, frequent)
@@ -220,13 +259,13 @@ def _add_counts(model: Callable[[], tuple[np.ndarray, ...]]) -> Callable:
     """The runs of one part that all tasks together saw often enough."""
 
     def add(runs: pa.Table) -> pa.Table:
-        codes, context = _unpacked(runs, "codes", "<i4"), _unpacked(runs, "contexts", "<i8")
+        codes, context = _packed_column(runs, "codes", "<i4"), _column(runs, "contexts", "<i8")
         word = model()[0][codes]
-        word[codes == RARE] = _unpacked(runs, "rare", "<i8")
+        word[codes == RARE] = _column(runs, "rare", "<i8")
         key = _longer(context, word)
         order = np.argsort(key)
         first = _starts(key[order])
-        n = np.add.reduceat(_unpacked(runs, "n", "<i4")[order], first, dtype=np.int64)
+        n = np.add.reduceat(_packed_column(runs, "n", "<i4")[order], first, dtype=np.int64)
         often = n >= NEXT_SEEN
         at = order[first[often]]
         return pa.Table.from_batches([record_batch(RUNS, (context[at], word[at], n[often]))])
@@ -235,7 +274,9 @@ def _add_counts(model: Callable[[], tuple[np.ndarray, ...]]) -> Callable:
 
 
 def grown_tree(spark: SparkSession, coded: DataFrame, frequent: np.ndarray, words: DataFrame, parts: int) -> DataFrame:
-    """The tree as a table of runs: size, key, change (the log10 factor by which a run changes a text's probability) and n (how often it was seen).
+    """The tree as a table of runs: size, key, change (the log10 factor by which a run changes a text's probability), n (how often it was seen) and is_context.
+
+    A run that is both a context and a context with its next word has two rows, whose changes add up.
 
     `words` has key, seen and p (its own probability) of every word seen often enough to follow a context.
     """
@@ -267,8 +308,8 @@ def grown_tree(spark: SparkSession, coded: DataFrame, frequent: np.ndarray, word
         discard(told)
         needed += [kept, after]
         shorter = [counts]
-        tree += [kept.select(F.lit(size).alias("size"), F.col("context").alias("key"), F.log10("left").alias("change"), F.col("all").alias("n")),
-                 after.where("change is not null").select(F.lit(size + 1).alias("size"), "key", "change", "n")]
+        tree += [kept.select(F.lit(size).alias("size"), F.col("context").alias("key"), F.log10("left").alias("change"), F.col("all").alias("n"), F.lit(True).alias("is_context")),
+                 after.where("change is not null").select(F.lit(size + 1).alias("size"), "key", "change", "n", F.lit(False).alias("is_context"))]
         parents, seen = after.select("key", "p"), counts.select(longer("context", "word").alias("key"))
         contexts = counts.where(F.col("n") >= CONTEXT_SEEN).select(longer("context", "word").alias("context"), longer("suffix", "word").alias("suffix"), F.col("n").alias("seen"))
         if contexts.isEmpty():
@@ -276,8 +317,7 @@ def grown_tree(spark: SparkSession, coded: DataFrame, frequent: np.ndarray, word
     whole = tree[0]
     for part in tree[1:]:
         whole = whole.union(part)
-    # A run can be both a context and a context with its next word.
-    whole = stored(spark, whole.groupBy("key").agg(F.min("size").alias("size"), F.sum("change").alias("change"), F.max("n").alias("n")), "runs-of-tree")
+    whole = stored(spark, whole, "runs-of-tree")
     discard(*needed, *shorter)
     return whole
 
@@ -351,10 +391,14 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
     least = _least_frequent(tree, "n", FREQUENT_RUNS)
     common = tree.where(_often("n") >= least).select("key", "change").toArrow().sort_by("key")
     common_keys, common_changes = (common[c].to_numpy() for c in ("key", "change"))
+    if len(common_keys):
+        first = _starts(common_keys)
+        common_keys, common_changes = common_keys[first], np.add.reduceat(common_changes, first)
     others = tree.where(_often("n") < least)
-    common_marks = _marks_of(common_keys)
+    common_marks = _add_marks(_no_marks(), common_keys)
     model = spark.sparkContext.broadcast((log_own, base, known, keys, common_keys, common_changes, common_marks))
-    lookup = spark.sparkContext.broadcast((keys, _marks(others.select("key"))))
+    lookup = spark.sparkContext.broadcast((keys, _marks(others), _marks(tree.where("is_context"))))
+    shelves = parts_for(tokens, LOOK_UP_TOKENS, 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_own, base, known, frequent, common, changes, marks = model.value
@@ -371,65 +415,89 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rare words and the runs of every text that the parts of the tree may hold."""
-        frequent, marks = lookup.value
-        held, found = [], 0
-
-        def flush() -> pa.RecordBatch:
-            row, key = (np.concatenate(c) for c in zip(*held))
-            part, block = _part_of(key, parts), row >> BLOCK
-            order = np.lexsort((row, part.astype(np.min_scalar_type(parts)), block))
-            row, key, part, block = row[order], key[order], part[order], block[order]
-            cut = _starts(part, block)
-            return record_batch(WANTED, (part[cut], block[cut], _pieces((row & (1 << BLOCK) - 1).astype("<u2"), cut), _pieces(key, cut)))
+        frequent, marks, contexts = lookup.value
+        held, found = {}, 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for size, runs in held.items():
+                row, part, code, word = (np.concatenate(c, axis=-1) for c in zip(*runs))
+                block = row >> BLOCK
+                order = np.lexsort((row, part.astype(np.min_scalar_type(shelves)), block))
+                row, part, block, code, word = row[order], part[order], block[order], code[:, order], word[:, order]
+                if len(order):
+                    cut = _starts(part, block)
+                    ends = [*cut[1:], len(order)]
+                    texts = [_packed(np.diff(t, prepend=t.dtype.type(0))) for t in _pieces((row & (1 << BLOCK) - 1).astype("<u2"), cut)]
+                    codes = [_packed(code[:, a:b].ravel()) for a, b in zip(cut, ends)]
+                    rare = [word[:, a:b][code[:, a:b] == RARE].tobytes() for a, b in zip(cut, ends)]
+                    yield record_batch(WANTED, (part[cut], block[cut], [size] * len(cut), texts, codes, rare))
 
         for batch in slices(batches):
             codes, keys, starts = _keys(batch, frequent)
             rows = np.repeat(batch["row"].to_numpy(), np.diff(starts))
+            context = keys
             for size, (run, whole) in enumerate(_tree_runs(codes, keys), 1):
                 at = np.flatnonzero(whole)
                 if size > 1:
                     at = at[_marked(marks, run[at])]
-                held.append((rows[at], run[at]))
-                found += len(at)
+                    # All that the tree holds is a context or follows one; this drops most runs that the first bitmap lets pass in error.
+                    at = at[_marked(contexts, context[at - 1]) | _marked(contexts, run[at])]
+                words = at - np.arange(size)[::-1, None]
+                held.setdefault(size, []).append((rows[at], _part_of(run[at], shelves), codes[words].astype("<i4"), keys[words]))
+                found += words.size
+                context = run
             if found > RUNS_HELD:
-                yield flush()
-                held, found = [], 0
-        if found:
-            yield flush()
+                yield from flush()
+                held, found = {}, 0
+        yield from flush()
 
     def look_up(texts: pa.Table, table: pa.Table) -> pa.Table:
         """What the runs and rare words in one part of the tree add to each text."""
         key, learned, change = (table[c].to_numpy() for c in ("key", "learned", "change"))
         out = []
-        if len(key):
+        if len(key) and len(texts):
             order = np.argsort(key)
             first = _starts(key[order])
             key, learned, change = key[order][first], np.maximum.reduceat(learned[order], first), np.add.reduceat(change[order], first)
             word, seen = learned >= 0, learned > 0  # a run of several words has -1
             known, base = seen.astype("<i4"), np.where(word, np.log10(np.maximum(learned, 0) + 0.1) - floor, 0)
             change = change + np.where(seen, np.log10(np.maximum(learned - discount, 0.1) / max(n, 1)), np.where(word, np.log10(unseen), 0))
-            for block, text, run in zip(texts["block"].to_pylist(), texts["texts"].to_pylist(), texts["keys"].to_pylist()):
-                text, run = np.frombuffer(text, "<u2"), np.frombuffer(run, "<i8")
-                place = np.minimum(np.searchsorted(key, run), len(key) - 1)
-                hit = key[place] == run
-                text, place = text[hit], place[hit]
+            # Each text of a block gets one sum, over runs of all sizes.
+            blocks = texts["block"].to_numpy()
+            order = np.argsort(blocks, kind="stable")
+            for rows in np.split(order, _starts(blocks[order])[1:]):
+                hits = []
+                for i in rows.tolist():
+                    size, text, codes, rare = (texts[c][i].as_py() for c in ("size", "texts", "codes", "rare"))
+                    text, codes = np.cumsum(_unpacked(text, "<u2"), dtype="<u2"), _unpacked(codes, "<i4")
+                    words = lookup.value[0][codes]
+                    words[codes == RARE] = np.frombuffer(rare, "<i8")
+                    run, *words = words.reshape(size, -1)
+                    for word in words:
+                        run = _longer(run, word)
+                    place = np.minimum(np.searchsorted(key, run), len(key) - 1)
+                    hit = key[place] == run
+                    hits.append((text[hit], place[hit]))
+                text, place = (np.concatenate(c) for c in zip(*hits))
                 if len(text):
+                    by_text = np.argsort(text, kind="stable")
+                    text, place = text[by_text], place[by_text]
                     first = _starts(text)
-                    out.append((block, text[first].tobytes(), *(np.add.reduceat(x[place], first).astype(x.dtype).tobytes() for x in (known, base, change))))
+                    out.append((int(blocks[rows[0]]), text[first].tobytes(), *(np.add.reduceat(x[place], first).astype(x.dtype).tobytes() for x in (known, base, change))))
         return pa.Table.from_batches([record_batch(SUMS, zip(*out))] if out else [], SUMS)
 
     def total_by_text(sums: pa.Table) -> pa.Table:
-        text = _unpacked(sums, "texts", "<u2")
-        known, base, change = (np.bincount(text, _unpacked(sums, c, kind), 1 << BLOCK) for c, kind in (("known", "<i4"), ("base", "<f8"), ("change", "<f8")))
+        text = _column(sums, "texts", "<u2")
+        known, base, change = (np.bincount(text, _column(sums, c, kind), 1 << BLOCK) for c, kind in (("known", "<i4"), ("base", "<f8"), ("change", "<f8")))
         at = np.unique(text).astype(np.int64)
         return pa.Table.from_batches([record_batch(MORE, ((sums["block"][0].as_py() << BLOCK) + at, known[at].astype(np.int64), base[at], change[at]))])
 
     partial = coded.mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     # Rare words and the runs that are not broadcast, dealt to the parts as the texts' runs are.
     rare = types.where((F.col("learned") == 0) | (_often("learned") < least_word)).select("key", "learned", F.lit(0.0).alias("change"))
-    table = rare.union(others.select("key", F.lit(-1).cast("long"), "change")).select(part_of("key", parts).alias("part"), "key", "learned", "change")
-    runs = coded.select("row", "codes", "rare").mapInArrow(wanted, "part long, block long, texts binary, keys binary")
-    by_part = lambda df: df.repartition(2 * parts, "part").groupBy("part")
+    table = rare.union(others.select("key", F.lit(-1).cast("long"), "change")).select(part_of("key", shelves).alias("part"), "key", "learned", "change")
+    runs = coded.select("row", "codes", "rare").mapInArrow(wanted, "part long, block long, size long, texts binary, codes binary, rare binary")
+    by_part = lambda df: df.repartition(2 * shelves, "part").groupBy("part")
     sums = by_part(runs).cogroup(by_part(table)).applyInArrow(look_up, "block long, texts binary, known binary, base binary, change binary")
     more = sums.groupBy("block").applyInArrow(total_by_text, "row long, more_known long, more_base double, more_score double")
     plus = lambda name, more: (F.col(name) + F.coalesce(F.col(more), F.lit(0))).alias(name)
